@@ -208,3 +208,177 @@ def stale_rival_codes(spark: SparkSession, folder: str) -> DataFrame:
 def crosswalk_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Products tied together by shared foreign keys."""
     return crosswalk.crosswalk_clusters(_t(spark, folder, "rivalcodes"), _t(spark, folder, "platformcodes"))
+
+
+# ------------------------------------------------------------ deliveries and feeds
+
+def _store(spark: SparkSession, folder: str):
+    from pricelens.plans.run import Store
+
+    return Store(
+        products=_t(spark, folder, "db1_product"), costs=_t(spark, folder, "svss"),
+        formats=_t(spark, folder, "rivalformats"), links=_t(spark, folder, "rivalconnections"),
+        rivals=_t(spark, folder, "rivalnames"), platforms=_t(spark, folder, "platforms"),
+        rivalcodes=_t(spark, folder, "rivalcodes"), platformcodes=_t(spark, folder, "platformcodes"),
+        prices=_t(spark, folder, "prices_storage"),
+    )
+
+
+def _settings():
+    from pricelens.plans.run import Settings
+
+    return Settings(run_date=RUN_DATE, now=NOW)
+
+
+def _batch(spark: SparkSession, folder: str):
+    from pricelens.plans.run import route_batch
+
+    store = _store(spark, folder)
+    return route_batch(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store), store
+
+
+def route_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files and directories assigned to one configured layout."""
+    batch, _ = _batch(spark, folder)
+    return batch.routed
+
+
+def route_mapping_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-mapping workbooks assigned to their competitor."""
+    batch, _ = _batch(spark, folder)
+    return batch.mapping
+
+
+def pending_deliveries(spark: SparkSession, folder: str, consumed_before: dt.datetime = dt.datetime(2026, 12, 1)) -> DataFrame:
+    """Deliveries not yet consumed, given a ledger of everything delivered
+    before ``consumed_before`` (built here from the deliveries themselves)."""
+    from pricelens.sources.routing import delivery_sizes, pending_deliveries as pending
+
+    sizes = delivery_sizes(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"))
+    ledger = sizes.where(F.col("modified") < F.lit(consumed_before)).select("path", "modified")
+    return pending(sizes, ledger)
+
+
+def numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number cell of every delivered sheet, with its column header."""
+    from pricelens.sources.sheet_feeds import numeric_cells as cells
+
+    return cells(_t(spark, folder, "sheet_rows"))
+
+
+def _feed(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
+    from pricelens.plans.run import FEEDS, apply_mapping_files
+
+    batch, store = _batch(spark, folder)
+    store, _ = apply_mapping_files(batch, store, _settings())
+    return FEEDS[fmt](batch, store, _settings()).offers.select(*tables.OFFER_NAMES)
+
+
+def feed_iacsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform price-list CSV files with a varying header."""
+    return _feed(spark, folder, "iacsv")
+
+
+def feed_eprica(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-column competitor CSV files."""
+    return _feed(spark, folder, "eprica")
+
+
+def feed_mapteka(spark: SparkSession, folder: str) -> DataFrame:
+    """Directories of branch CSV files."""
+    return _feed(spark, folder, "mapteka")
+
+
+def feed_april_krdcsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional CSV price lists with banner lines."""
+    return _feed(spark, folder, "april_krdcsv")
+
+
+def feed_iaprotek(spark: SparkSession, folder: str) -> DataFrame:
+    """Wholesaler workbooks, one source per sheet."""
+    return _feed(spark, folder, "iaprotek")
+
+
+def feed_katrenvrn(spark: SparkSession, folder: str) -> DataFrame:
+    """Single-table workbooks with a warehouse column."""
+    return _feed(spark, folder, "katrenvrn")
+
+
+def feed_april(spark: SparkSession, folder: str) -> DataFrame:
+    """Barcode-keyed pharmacy workbooks."""
+    return _feed(spark, folder, "april")
+
+
+def feed_april_krd(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional workbooks with date serials."""
+    return _feed(spark, folder, "april_krd")
+
+
+def feed_top1000(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-seller matrices with configured price columns."""
+    return _feed(spark, folder, "top1000")
+
+
+def feed_iafivemin(spark: SparkSession, folder: str) -> DataFrame:
+    """Report matrices with configured price columns and a banner date."""
+    return _feed(spark, folder, "iafivemin")
+
+
+def feed_iametr(spark: SparkSession, folder: str) -> DataFrame:
+    """Matrices with a source and timestamp per price column."""
+    return _feed(spark, folder, "iametr")
+
+
+def feed_yugfarm(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor workbooks keyed by competitor codes."""
+    return _feed(spark, folder, "yugfarm")
+
+
+def feed_manuscript(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor code workbooks paired with every configured source."""
+    return _feed(spark, folder, "manuscript")
+
+
+def feed_pharmmarket(spark: SparkSession, folder: str) -> DataFrame:
+    """Pharmacy-chain matrices with two header rows."""
+    return _feed(spark, folder, "pharmmarket")
+
+
+def feed_farmnet(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform matrices resolved by platform code."""
+    return _feed(spark, folder, "farmnet")
+
+
+def feed_tsk(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor crosswalk after this run's code-mapping workbooks."""
+    from pricelens.plans.run import apply_mapping_files
+
+    batch, store = _batch(spark, folder)
+    store, _ = apply_mapping_files(batch, store, _settings())
+    return store.rivalcodes
+
+
+def apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """All routed deliveries through their feeds, appended into one staged set."""
+    from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files
+
+    batch, store = _batch(spark, folder)
+    store, _ = apply_mapping_files(batch, store, _settings())
+    return run_feeds(batch, store, _settings()).offers.select(*tables.OFFER_NAMES)
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows staged per routed delivery, zero included."""
+    from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files, ingest_report as report
+
+    batch, store = _batch(spark, folder)
+    store, _ = apply_mapping_files(batch, store, _settings())
+    return report(batch, run_feeds(batch, store, _settings()))
+
+
+def run_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run over the delivered rows; returns the merged price history."""
+    from pricelens.plans.run import run_batch as run
+
+    res = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), _store(spark, folder), _settings())
+    return res.prices

@@ -12,29 +12,35 @@ from pricelens.operators.dims import bounded_broadcast, platform_ids
 from pricelens.session import checkpoint_dir
 
 
+def resolve_through_source(df: DataFrame, links: DataFrame, rivalcodes: DataFrame, products: DataFrame) -> DataFrame:
+    """Translate ``extcode`` of rows that already carry their source ``kodpost``:
+    the source's competitor, the crosswalk by ``(idrival, extcode)`` compared
+    exactly, then the catalogue. Misses drop out and several hits fan out; the
+    output adds ``idrival, product_id`` and the product's code as ``_p_code``."""
+    l = bounded_broadcast(links.select("kodpost", "idrival"))
+    with_rival = df.join(l, "kodpost", "inner")
+    rc = rivalcodes.select(F.col("extcode").alias("_rc_ext"), F.col("idrival").alias("_rc_rival"), F.col("id").alias("product_id"))
+    hits = with_rival.join(rc, (with_rival["extcode"] == rc["_rc_ext"]) & (with_rival["idrival"] == rc["_rc_rival"]), "inner")
+    prod = products.select(F.col("id").alias("_p_id"), F.col("code").alias("_p_code"))
+    out = hits.join(prod, hits["product_id"] == prod["_p_id"], "inner")
+    return out.drop("_rc_ext", "_rc_rival", "_p_id")
+
+
 def resolve_rival_codes(df: DataFrame, formats: DataFrame, links: DataFrame, rivalcodes: DataFrame,
                         products: DataFrame, match_id1: bool) -> DataFrame:
     """Translate ``extcode`` through the competitor of the row's source.
 
     Sources are configuration rows with the row's ``mask`` (and, when
-    ``match_id1``, the same ``id1`` exactly); ``kodpost`` leads to the
-    competitor, the crosswalk gives products by ``(idrival, extcode)`` compared
-    exactly, and the catalogue gives each product's ``code``. Misses drop out
-    and several hits fan out; the output adds ``idrival, product_id, code``.
+    ``match_id1``, the same ``id1`` exactly); see :func:`resolve_through_source`.
     """
     keys = ["mask", "id1"] if match_id1 else ["mask"]
-    f = formats.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "kodpost")
-    comp = bounded_broadcast(f.join(links.select("kodpost", "idrival"), "kodpost", "inner").drop("kodpost"))
+    f = bounded_broadcast(formats.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "kodpost"))
     cond = None
     for k in keys:
-        c = df[k] == comp[f"_f_{k}"]
+        c = df[k] == f[f"_f_{k}"]
         cond = c if cond is None else cond & c
-    with_rival = df.join(comp, cond, "inner").drop(*[f"_f_{k}" for k in keys])
-    rc = rivalcodes.select(F.col("extcode").alias("_rc_ext"), F.col("idrival").alias("_rc_rival"), F.col("id").alias("product_id"))
-    hits = with_rival.join(rc, (with_rival["extcode"] == rc["_rc_ext"]) & (with_rival["idrival"] == rc["_rc_rival"]), "inner")
-    prod = products.select(F.col("id").alias("_p_id"), F.col("code").alias("_p_code"))
-    out = hits.join(prod, hits["product_id"] == prod["_p_id"], "inner")
-    return out.drop("_rc_ext", "_rc_rival", "_p_id")
+    sourced = df.join(f, cond, "inner").drop(*[f"_f_{k}" for k in keys])
+    return resolve_through_source(sourced, links, rivalcodes, products)
 
 
 def resolve_extcodes(offers: DataFrame, formats: DataFrame, links: DataFrame, rivalcodes: DataFrame,

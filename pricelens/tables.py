@@ -40,12 +40,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def conform_offers(df: DataFrame) -> DataFrame:
-    """Project any feed output onto the staged-offer shape; absent columns are null."""
+def conform_offers(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project any feed output onto the staged-offer shape; absent columns are
+    null. Columns named in ``keep`` that exist are carried along at the end."""
     cols = []
     for name, dtype in OFFER_COLUMNS:
         if name in df.columns:
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
+    cols += [F.col(k) for k in keep if k in df.columns]
     return df.select(*cols)
