@@ -382,3 +382,26 @@ def run_batch(spark: SparkSession, folder: str) -> DataFrame:
 
     res = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), _store(spark, folder), _settings())
     return res.prices
+
+
+def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged offers folded into the price history as a stream, every
+    delivered file its own batch; returns the final history.
+
+    The store and the stream's progress live in a fresh folder under the
+    shared ``spark.checkpoint.dir``.
+    """
+    import uuid
+
+    from pricelens.session import checkpoint_dir
+    from pricelens.streaming import prices as stream
+
+    root = f"{checkpoint_dir(spark).rstrip('/')}/price-stream-{uuid.uuid4().hex}"
+    store_path, progress = f"{root}/prices_storage", f"{root}/progress"
+    stream.seed_history(_t(spark, folder, "prices_storage"), store_path)
+    query = stream.start_price_stream(
+        spark, f"{folder.rstrip('/')}/offers*.parquet", store_path, progress,
+        _t(spark, folder, "db1_product"), _t(spark, folder, "svss"), _t(spark, folder, "rivalformats"),
+    )
+    query.awaitTermination()
+    return stream.read_history(spark, store_path)

@@ -13,13 +13,22 @@ from pricelens.tables import BARCODE_CLASS, BARCODE_TYPE, GOODS
 CONFIG_ROW_LIMIT = 100_000
 
 
+# Row counts already proven, by plan: configuration does not change within a run.
+_PROVEN_ROWS: dict[int, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = CONFIG_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
 
     Larger inputs are returned as they are, so the optimizer falls back to a
     shuffle join instead of shipping an unbounded table to every executor.
+    The count of a plan is taken once per process and reused.
     """
-    n = df.limit(max_rows + 1).count()
+    key = df.semanticHash()
+    n = _PROVEN_ROWS.get(key)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        _PROVEN_ROWS[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -29,7 +29,8 @@ RIVAL_KEY = ["id", "extcode", "idrival"]
 PLATFORM_KEY = ["id", "pid", "ext_prodid", "ext_mfid"]
 
 
-def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, formats: DataFrame) -> DataFrame:
+def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, formats: DataFrame,
+                     within: tuple[str, ...] = ()) -> DataFrame:
     """Lowest plausible price per ``(dateprice, kodpost, product_id)`` of one batch.
 
     Level preference first (before any price check), then the lenient source
@@ -37,8 +38,12 @@ def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, f
     The two shuffles are the level step and the final minimum; both aggregate
     partially before shuffling, so a hot product code does not pile up in one
     task. Dimension joins are broadcast when their size allows it.
+
+    ``within`` splits the offers into independent batches (see
+    :func:`prefer_level_one`); the minimum is still taken over all of them,
+    which equals merging each batch's minimum one after the other.
     """
-    counted = prefer_level_one(offers).where(F.col("price") > 0)
+    counted = prefer_level_one(offers, within).where(F.col("price") > 0)
     sourced = join_source_lenient(counted, formats)
     g = goods_with_cost(products, costs).select(F.col("id").alias("product_id"), F.col("code").alias("_gcode"), "cost")
     matched = sourced.join(g, pad_code("code") == g["_gcode"], "inner")

@@ -83,8 +83,10 @@ FEEDS: dict[str, FeedFn] = {
 def route_batch(lines: DataFrame, sheets: DataFrame, store: Store) -> Batch:
     """Route every delivery of the batch; mapping workbooks first."""
     dels = deliveries(lines, sheets)
-    mapping = route_mapping_files(dels, store.rivals)
-    routed = route_files(dels, store.formats, mapping)
+    # One row per delivery: small next to the delivered rows, and read by every
+    # feed, so it is computed once and kept.
+    mapping = route_mapping_files(dels, store.rivals).persist()
+    routed = route_files(dels, store.formats, mapping).persist()
     return Batch(lines, sheets, routed, mapping, unrouted(dels, routed, mapping))
 
 
