@@ -349,6 +349,16 @@ def feed_farmnet(spark: SparkSession, folder: str) -> DataFrame:
     return _feed(spark, folder, "farmnet")
 
 
+def feed_fefivemin(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional report matrices captioned by a minimum-price heading."""
+    return _feed(spark, folder, "fefivemin")
+
+
+def feed_medlineklg(spark: SparkSession, folder: str) -> DataFrame:
+    """Dealer offers from platform workbooks, after learning both crosswalks."""
+    return _feed(spark, folder, "medlineklg")
+
+
 def feed_tsk(spark: SparkSession, folder: str) -> DataFrame:
     """Competitor crosswalk after this run's code-mapping workbooks."""
     from pricelens.plans.run import apply_mapping_files

@@ -56,10 +56,10 @@ def merge_blend(old: DataFrame, new: DataFrame, keys: list[str], value: str) ->
     return j.select(*keys, out.cast(dtype).alias(value))
 
 
-def merge_touch(old: DataFrame, new: DataFrame, keys: list[str], now: Column | str, stamp: str = "lastupd") -> DataFrame:
+def merge_touch(old: DataFrame, new: DataFrame, keys: list[str], now, stamp: str = "lastupd") -> DataFrame:
     """Upsert by key: learned keys get ``stamp = now`` whether new or already
     present; untouched old rows keep theirs. ``new`` holds keys only."""
-    now_col = F.lit(now) if isinstance(now, str) else now
+    now_col = now if isinstance(now, Column) else F.lit(now)
     ts_type = dict(old.dtypes).get(stamp, "timestamp")
     learned = new.select(*keys).distinct()
     kept = old.select(*keys, stamp).join(learned, keys, "left_anti")

@@ -77,6 +77,9 @@ FEEDS: dict[str, FeedFn] = {
     "manuscript": lambda b, s, c: sheet_feeds.feed_manuscript(b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "katrenvrn": lambda b, s, c: sheet_feeds.feed_katrenvrn(b.sheets, b.routed, c.run_date),
     "april_krd": lambda b, s, c: sheet_feeds.feed_april_krd(b.sheets, b.routed, c.run_date),
+    "fefivemin": lambda b, s, c: sheet_feeds.feed_fefivemin(b.sheets, b.routed, s.platformcodes, s.products, c.now)[0],
+    "medlineklg": lambda b, s, c: sheet_feeds.feed_medlineklg(
+        b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.run_date, c.now)[0],
 }
 
 

@@ -329,3 +329,131 @@ def feed_farmnet(sheets, routed, platforms, platformcodes, products, run_date, n
                 F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"))
     )
     return FeedOutput(staged(out)), new_codes
+
+
+# Platform id under which regional report matrices record learned keys.
+REPORT_PLATFORM_ID = 4
+
+
+def feed_fefivemin(sheets, routed, platformcodes, products, now) -> tuple[FeedOutput, DataFrame]:
+    """Regional report matrices: price columns are those whose row-4 caption
+    contains ``Мин цена``; the cell to the right of a price names its source
+    (``id2``). Row fields: name (column 0), own codes (column 1, a number is
+    zero-padded to its last 6 digits, text is split on ``,``) and maker
+    (column 2). The sheet's region (``id1``) is the stripped text after ``:``
+    at (3, 0); the date is the third space-separated token of (0, 0).
+
+    Codes only teach the platform crosswalk (name and maker under the report
+    platform id, unseen keys only); offers resolve by (name, maker) against
+    the crosswalk of any platform as it was before the batch, one staged row
+    per listed code. Returns the feed output and the new crosswalk.
+    """
+    from pricelens.operators.merge import merge_insert_new
+
+    rows = routed_rows(sheets, routed, "fefivemin")
+    banner = rows.where(F.col("row") == 0).select(
+        *SHEET_KEY, parse_date(F.split_part(cell_text(0), F.lit(" "), F.lit(3)), "d.M.yyyy").alias("dateprice"))
+    region = rows.where(F.col("row") == 3).select(
+        *SHEET_KEY, strip_unicode(F.split_part(cell_text(0), F.lit(":"), F.lit(2))).alias("id1"))
+    caps = rows.where(F.col("row") == 4).select(*SHEET_KEY, F.posexplode("cells").alias("col", "h")).where(
+        F.col("h.text").contains(MIN_PRICE_CAPTION)).select(*SHEET_KEY, "col")
+    data = rows.where(F.col("row") >= 5)
+    cells = data.select("*", F.posexplode("cells").alias("col", "c")).where(F.col("c.kind") == "number")
+    cells = cells.join(caps, [*SHEET_KEY, "col"], "left_semi").join(banner, SHEET_KEY, "left").join(region, SHEET_KEY, "left")
+    codes = F.when(cell_kind(1) == "number",
+                   F.array(F.substring(F.concat(F.lit("000000"), numeric_code(cell(1).getField("num"))), -6, 6))
+                   ).otherwise(F.split(strip_unicode(cell_text(1)), ",", -1))
+    base = cells.select(
+        "path", "modified", "mask", "id1", "dateprice",
+        strip_unicode(cell_text(0)).alias("_name"), strip_unicode(cell_text(2)).alias("_maker"),
+        F.col("c.num").alias("_num"), strip_unicode(cell(F.col("col") + 1).getField("text")).alias("id2"),
+        F.explode(codes).alias("_code"),
+    ).withColumn("_code", strip_unicode("_code"))
+    bad = base.where(F.col("dateprice").isNull() | F.col("id1").isNull()).select(
+        "path", "modified", F.lit(0).alias("position"), F.lit("bad_banner").alias("reason")).distinct()
+    ok = base.where(F.col("dateprice").isNotNull() & F.col("id1").isNotNull())
+    prod = products.select(F.col("id"), F.col("code").alias("_code"))
+    learned = ok.where(F.col("_code") != "").join(prod, "_code", "inner").select(
+        "id", F.lit(REPORT_PLATFORM_ID).cast("bigint").alias("pid"),
+        F.col("_name").alias("ext_prodid"), F.col("_maker").alias("ext_mfid")).distinct()
+    new_codes = merge_insert_new(platformcodes.select("id", "pid", "ext_prodid", "ext_mfid", "lastupd"), learned,
+                                 ["id", "pid", "ext_prodid", "ext_mfid"], F.lit(now))
+    pc = platformcodes.select(F.col("ext_prodid").alias("_name"), F.col("ext_mfid").alias("_maker"), F.col("id").alias("_pid"))
+    names = products.select(F.col("id").alias("_pid"), F.col("code").alias("code"))
+    out = ok.join(pc, ["_name", "_maker"], "inner").join(names, "_pid", "inner").select(
+        "code", to_money(F.col("_num")).alias("price"), "id1", "id2", "mask", "dateprice", F.lit(1).alias("lvl"),
+        "path", "modified")
+    return FeedOutput(staged(out), bad), new_codes
+
+
+# The owner's dealer name in platform workbooks that list every dealer's offers.
+OWN_DEALER = "Гранд Капитал Клд"
+MEDLINE_PLATFORM = "медлайн"
+
+
+def feed_medlineklg(sheets, routed, formats, links, rivalcodes, platforms, platformcodes, products, run_date, now,
+                    own_dealer: str = OWN_DEALER) -> tuple[FeedOutput, DataFrame, DataFrame]:
+    """Platform workbooks listing every dealer's offers (from row 1): price in
+    column 1, dealer in column 4, barcode 18, dealer code 28, platform product
+    37 and maker 38. Rows of configured dealers (stripped name) and the owner
+    are read.
+
+    First both crosswalks learn: the owner's rows whose code is catalogued
+    are linked, within the same file, to configured dealers' rows with the
+    same platform product and maker, or the same non-blank barcode; the links
+    give the owner's platform key and the dealer's code (unseen keys only).
+    Then offers resolve through the updated crosswalks, by dealer code and by
+    platform key, and the distinct union is staged. Returns the feed output
+    and the new competitor and platform crosswalks.
+    """
+    from pricelens.operators.dims import platform_ids
+    from pricelens.operators.merge import merge_insert_new
+
+    rows = _rows(sheets, routed, "medlineklg", 1)
+    dealers = formats.where(F.col("format") == "medlineklg").select("mask", F.col("id1").alias("_dealer")).unionByName(
+        routed.where(F.col("format") == "medlineklg").select("mask").distinct().withColumn("_dealer", F.lit(own_dealer)))
+    t = rows.select(
+        "path", "modified", "mask", _position().alias("_pos"), F.col("cells"),
+        cell_price(1).alias("_num"), cell_text(4).alias("id1"), strip_unicode(cell_text(4)).alias("_dealer"),
+        cell_text(18).alias("ean"), cell_text(28).alias("extcode"),
+        numeric_code(cell(37).getField("num")).alias("product_id"), numeric_code(cell(38).getField("num")).alias("producer_id"),
+    ).join(bounded_broadcast(dealers.distinct()), ["mask", "_dealer"], "left_semi")
+    good, bad = split_outcome(t, F.when(F.col("product_id").isNull() | F.col("producer_id").isNull(), "bad_platform_ids"), "_pos")
+    pids = platform_ids(platforms, MEDLINE_PLATFORM)
+    pid_col = F.explode(F.array(*[F.lit(p).cast("bigint") for p in pids]))
+    prod = products.select(F.col("id"), F.col("code").alias("extcode"))
+    us = good.where(F.col("id1") == own_dealer).join(prod, "extcode", "inner").select(
+        F.col("path").alias("u_path"), "id", F.col("product_id").alias("u_prod"),
+        F.col("producer_id").alias("u_mf"), F.col("ean").alias("u_ean"))
+    f = bounded_broadcast(formats.select(F.col("id1"), "mask", "kodpost"))
+    configured = good.join(f, ["id1", "mask"], "inner").select(
+        F.col("path").alias("c_path"), F.col("product_id").alias("c_prod"), F.col("producer_id").alias("c_mf"),
+        F.col("ean").alias("c_ean"), F.col("extcode").alias("c_ext"), "kodpost")
+    # Two equi-joins within the same file, unioned (never one join on an OR).
+    by_key = us.join(configured, (F.col("u_path") == F.col("c_path")) & (F.col("u_prod") == F.col("c_prod"))
+                     & (F.col("u_mf") == F.col("c_mf")), "inner")
+    by_ean = us.where(F.coalesce(F.trim("u_ean"), F.lit("")) != "").join(
+        configured, (F.col("u_path") == F.col("c_path")) & (F.col("u_ean") == F.col("c_ean")), "inner")
+    pick = ["id", "u_prod", "u_mf", F.col("c_ext").alias("extcode"), "kodpost"]
+    by_key, by_ean = by_key.select(*pick), by_ean.select(*pick)
+    linked = by_key.unionByName(by_ean)
+    new_platform = merge_insert_new(
+        platformcodes.select("id", "pid", "ext_prodid", "ext_mfid", "lastupd"),
+        linked.select("id", pid_col.alias("pid"), F.col("u_prod").alias("ext_prodid"), F.col("u_mf").alias("ext_mfid")),
+        ["id", "pid", "ext_prodid", "ext_mfid"], F.lit(now))
+    l = bounded_broadcast(links.select("kodpost", "idrival"))
+    new_rival = merge_insert_new(
+        rivalcodes.select("id", "extcode", "idrival", "lastupd"),
+        linked.join(l, "kodpost", "inner").select("id", "extcode", "idrival"),
+        ["id", "extcode", "idrival"], F.lit(now))
+    names = products.select(F.col("id").alias("_pid"), F.col("code").alias("code"))
+    with_rival = good.join(f, ["id1", "mask"], "inner").join(l, "kodpost", "inner")
+    rc = new_rival.select("extcode", "idrival", F.col("id").alias("_pid"))
+    by_code = with_rival.join(rc, ["extcode", "idrival"], "inner").join(names, "_pid", "inner")
+    pc = new_platform.where(F.col("pid").isin(pids)).select(
+        F.col("ext_prodid").alias("product_id"), F.col("ext_mfid").alias("producer_id"), F.col("id").alias("_pid"))
+    by_platform = with_rival.join(pc, ["product_id", "producer_id"], "inner").join(names, "_pid", "inner")
+    cols = ["code", to_money(F.col("_num")).alias("price"), "id1", "mask", "path", "modified"]
+    out = by_code.select(*cols).unionByName(by_platform.select(*cols)).distinct()
+    out = out.withColumn("lvl", F.lit(1)).withColumn("dateprice", F.lit(run_date))
+    return FeedOutput(staged(out), bad), new_rival, new_platform
