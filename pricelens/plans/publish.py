@@ -56,8 +56,15 @@ def publish_prices(
 ) -> DataFrame:
     """The daily price history after merging one batch: every old row, plus the
     batch minimum per key, keeping the lower price where both exist. Only days
-    present in the batch are reshuffled."""
-    batch = daily_min_prices(offers, products, costs, formats)
+    present in the batch are reshuffled.
+
+    The batch minima (at most one row per key the batch touches) are
+    checkpointed to the shared folder once, because the merge reads them
+    three times: for the merge itself and for the touched and untouched days.
+    """
+    from pricelens.plans.store import materialize
+
+    batch = materialize(daily_min_prices(offers, products, costs, formats))
     old = history.select(*PRICE_KEY, F.col("price").cast("decimal(18,2)").alias("price"))
     return merge_least_by_day(old, batch, PRICE_KEY, "price", "dateprice")
 
