@@ -415,3 +415,23 @@ def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return stream.read_history(spark, store_path)
+
+
+# Tenants of the pinned run: every delivery under ``drop/`` belongs to the main
+# tenant, except October deliveries, which a second tenant with a stricter
+# stock-value threshold and no stock collection owns.
+TENANTS = [
+    ("main", "drop/", None, 200.0, True),
+    ("autumn", "drop/2026-10", None, 500.0, False),
+]
+
+
+def attach_tenants(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily minimum prices computed in isolation per tenant."""
+    from pricelens.plans.tenants import TENANT_SCHEMA, tenant_daily_prices
+
+    settings = spark.createDataFrame(TENANTS, TENANT_SCHEMA)
+    return tenant_daily_prices(
+        _t(spark, folder, "offers"), settings, _t(spark, folder, "db1_product"), _t(spark, folder, "svss"),
+        _t(spark, folder, "rivalformats"),
+    )

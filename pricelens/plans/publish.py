@@ -30,7 +30,7 @@ PLATFORM_KEY = ["id", "pid", "ext_prodid", "ext_mfid"]
 
 
 def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, formats: DataFrame,
-                     within: tuple[str, ...] = ()) -> DataFrame:
+                     within: tuple[str, ...] = (), by: tuple[str, ...] = ()) -> DataFrame:
     """Lowest plausible price per ``(dateprice, kodpost, product_id)`` of one batch.
 
     Level preference first (before any price check), then the lenient source
@@ -41,14 +41,15 @@ def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, f
 
     ``within`` splits the offers into independent batches (see
     :func:`prefer_level_one`); the minimum is still taken over all of them,
-    which equals merging each batch's minimum one after the other.
+    which equals merging each batch's minimum one after the other. ``by``
+    adds columns (such as ``tenant``) to the output key.
     """
     counted = prefer_level_one(offers, within).where(F.col("price") > 0)
     sourced = join_source_lenient(counted, formats)
     g = goods_with_cost(products, costs).select(F.col("id").alias("product_id"), F.col("code").alias("_gcode"), "cost")
     matched = sourced.join(g, pad_code("code") == g["_gcode"], "inner")
     plausible = matched.where(corridor_accepts(F.col("price"), F.col("cost")))
-    return plausible.groupBy(*PRICE_KEY).agg(F.min("price").alias("price"))
+    return plausible.groupBy(*by, *PRICE_KEY).agg(F.min("price").alias("price"))
 
 
 def publish_prices(
