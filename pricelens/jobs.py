@@ -267,10 +267,10 @@ def numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
-    from pricelens.plans.run import FEEDS, apply_mapping_files
+    """One feed over its routed deliveries, with the crosswalks as given."""
+    from pricelens.plans.run import FEEDS
 
     batch, store = _batch(spark, folder)
-    store, _ = apply_mapping_files(batch, store, _settings())
     return FEEDS[fmt](batch, store, _settings()).offers.select(*tables.OFFER_NAMES)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.dims import bounded_broadcast, platform_ids
-from pricelens.session import checkpoint_dir
 
 
 def resolve_through_source(df: DataFrame, links: DataFrame, rivalcodes: DataFrame, products: DataFrame) -> DataFrame:
@@ -124,13 +123,14 @@ def crosswalk_clusters(rivalcodes: DataFrame, platformcodes: DataFrame) -> DataF
     emitted: each round sends the smallest label of every key to its products
     and back, both as partial-aggregated ``min`` shuffles that a hot key cannot
     overload. Rounds repeat until no label changes; every round's labels are
-    checkpointed to the shared folder, so lineage stays short and a lost
+    written to the shared checkpoint folder, so lineage stays short and a lost
     executor costs at most one round. Output: ``id, cluster`` (the
     smallest id of the component), ``size``.
     """
-    checkpoint_dir(rivalcodes.sparkSession)
+    from pricelens.plans.store import materialize
+
     member = _memberships(rivalcodes, platformcodes).withColumn("key", F.struct("kind", "k1", "k2", "k3")).select("id", "key")
-    member = member.checkpoint(eager=True)
+    member = materialize(member)
     labels = member.select("id").distinct().withColumn("label", F.col("id"))
     rounds = 0
     while True:
@@ -140,7 +140,7 @@ def crosswalk_clusters(rivalcodes: DataFrame, platformcodes: DataFrame) -> DataF
         new = labels.join(pushed, "id", "left").select(
             "id", F.least("label", F.coalesce("nlabel", "label")).alias("label"), F.col("label").alias("_old")
         )
-        new = new.checkpoint(eager=True)
+        new = materialize(new)
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.select("id", "label")
         if changed == 0:

@@ -44,7 +44,8 @@ def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, f
     which equals merging each batch's minimum one after the other. ``by``
     adds columns (such as ``tenant``) to the output key.
     """
-    counted = prefer_level_one(offers, within).where(F.col("price") > 0)
+    # Repeated rows cannot change a minimum, so the level union keeps them.
+    counted = prefer_level_one(offers, within, distinct=False).where(F.col("price") > 0)
     sourced = join_source_lenient(counted, formats)
     g = goods_with_cost(products, costs).select(F.col("id").alias("product_id"), F.col("code").alias("_gcode"), "cost")
     matched = sourced.join(g, pad_code("code") == g["_gcode"], "inner")

@@ -10,6 +10,7 @@ place; rerunning the batch recomputes the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as Parquet into a new folder under the
+    shared checkpoint folder and read it back.
+
+    Unlike ``checkpoint()``, which computes an unpersisted input a second
+    time to save it, the rows are computed exactly once; a lost executor
+    afterwards costs a re-read of the files, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
