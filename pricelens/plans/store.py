@@ -65,3 +65,37 @@ def applied_batches(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Batch ids of ``kind`` already applied, according to the ledger at ``path``."""
     ledger = read_or_empty(spark, path, "kind string, batch_id string, applied timestamp")
     return ledger.where(F.col("kind") == kind).select("batch_id").distinct()
+
+
+STOCK_SCHEMA = "af_prodid string, af_mfid string, idrival bigint, idrivalfilial bigint, stock int, date date"
+
+
+def apply_stock_batch(batch_stocks: DataFrame, store_path: str, ledger_path: str, batch_id: str) -> bool:
+    """Blend one batch's stock means into the stock history at ``store_path``.
+
+    The blend (integer half-sum) is not idempotent, so the ledger decides:
+    a batch id already recorded is skipped and ``False`` returned. Only the
+    days the batch touches are rewritten; the ledger entry is written last,
+    after the data.
+    """
+    from pricelens.operators.merge import merge_blend
+    from pricelens.tables import STOCK_KEY
+
+    spark = batch_stocks.sparkSession
+    done = applied_batches(spark, ledger_path, "stocks").where(F.col("batch_id") == batch_id)
+    if done.limit(1).count() > 0:
+        return False
+    batch = materialize(batch_stocks.select(*STOCK_KEY, "stock"))
+    old = read_or_empty(spark, store_path, STOCK_SCHEMA).select(*STOCK_KEY, "stock")
+    touched = old.join(batch.select("date").distinct(), "date", "left_semi")
+    blended = materialize(merge_blend(touched, batch, STOCK_KEY, "stock"))
+    overwrite_partitions(blended, store_path, "date")
+    append_ledger(spark, ledger_path, batch_id, "stocks")
+    return True
+
+
+def record_consumed(deliveries: DataFrame, ledger_path: str, when: dt.datetime) -> None:
+    """Append consumed deliveries ``(path, modified)`` to the intake ledger with
+    their processing time; call only after the run's results are written."""
+    deliveries.select("path", "modified").distinct().withColumn("processed", F.lit(when)).write.mode(
+        "append").parquet(ledger_path)

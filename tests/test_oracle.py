@@ -21,3 +21,13 @@ def test_job_matches_oracle(spark, name, folder):
     assert cols == list(ocols), f"columns {cols} != {ocols}"
     g, w = normalize(got), normalize(want)
     assert g == w, diff(g, w)
+
+
+def test_approximate_coverage_is_within_five_percent(spark):
+    d = data_dir("sf0.01")
+    approx = {r.kodpost: (r.approx_codes, r.latest) for r in jobs.approx_source_coverage(spark, d).collect()}
+    exact = {r.kodpost: (r.codes, r.latest) for r in jobs.source_coverage(spark, d).collect()}
+    assert approx.keys() == exact.keys()
+    for k, (codes, latest) in exact.items():
+        assert abs(approx[k][0] - codes) <= 0.05 * codes, k
+        assert approx[k][1] == latest
