@@ -20,7 +20,7 @@ from pricelens.plans import publish, reports
 
 # The day the batch is processed, and the moment learned mappings are stamped.
 RUN_DATE = dt.date(2027, 1, 1)
-NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
+NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -249,7 +249,7 @@ def route_mapping_files(spark: SparkSession, folder: str) -> DataFrame:
     return batch.mapping
 
 
-def pending_deliveries(spark: SparkSession, folder: str, consumed_before: dt.datetime = dt.datetime(2026, 12, 1)) -> DataFrame:
+def pending_deliveries(spark: SparkSession, folder: str, consumed_before: dt.datetime = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Deliveries not yet consumed, given a ledger of everything delivered
     before ``consumed_before`` (built here from the deliveries themselves)."""
     from pricelens.sources.routing import delivery_sizes, pending_deliveries as pending

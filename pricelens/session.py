@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
@@ -29,13 +31,16 @@ def build_session(master: str = "local[*]", app: str = "pricelens", **conf) -> S
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage write there, so the folder must be reachable from
-    every executor (a cluster file system, not a machine-local path).
+    Jobs that cut lineage write there, so on a cluster the folder must be
+    reachable from every executor; an unset folder is an error there. Only a
+    single-machine ``local`` session without the setting gets a fresh
+    temporary folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="pricelens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
