@@ -24,12 +24,18 @@ STOCK_VALUE_THRESHOLD = 200.0
 # Header aliases of the platform price list, first present wins.
 CODE_COLUMNS = ["GCCODE", "AXCODE"]
 EXTCODE_COLUMNS = ["SELLER_CODE", "SUPCODE"]
+HEADER_COLUMNS = ["PRICE", "STOCK", "SUP_ID", "PRICE_ID", "DATE", "LEVEL", "PRODUCT_ID", "PRODUCER_ID"]
+
+
+def _unquote(x):
+    quoted = (F.char_length(x) >= 2) & x.startswith('"') & x.endswith('"')
+    return F.when(quoted, F.substring(x, F.lit(2), F.char_length(x) - 2)).otherwise(x)
 
 
 def _fields(line, quoted: bool):
     parts = F.split(line, ";", -1)
     if quoted:
-        parts = F.transform(parts, lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
+        parts = F.transform(parts, _unquote)
     return parts
 
 
@@ -49,15 +55,21 @@ def feed_iacsv(lines: DataFrame, routed: DataFrame, run_date: dt.date,
     nothing and are noted. An unreadable ``DATE`` or ``LEVEL`` rejects the line.
     """
     rows = routed_rows(lines, routed, "iacsv")
-    header = rows.where(F.col("line_no") == 0).select("path", "modified", _fields(F.col("line"), True).alias("h"))
+    # Column positions are found once per file header (0 when absent), so a
+    # data line only indexes its own fields.
+    names = sorted({*CODE_COLUMNS, *EXTCODE_COLUMNS, *HEADER_COLUMNS})
+    h = _fields(F.col("line"), True)
+    header = rows.where(F.col("line_no") == 0).select(
+        "path", "modified", *[F.array_position(h, n).cast("int").alias(f"_pos_{n}") for n in names]
+    )
     data = rows.where(F.col("line_no") > 0).select("path", "modified", "mask", "line_no", _fields(F.col("line"), True).alias("f"))
     j = data.join(header, ["path", "modified"], "inner")
 
     def pos(name):
-        return F.array_position(F.col("h"), name)
+        return F.col(f"_pos_{name}")
 
     def value(name):
-        return F.when(pos(name) > 0, F.try_element_at(F.col("f"), pos(name).cast("int")))
+        return F.when(pos(name) > 0, F.try_element_at(F.col("f"), pos(name)))
 
     def first_alias(names):
         expr = None
@@ -99,7 +111,7 @@ def feed_iacsv(lines: DataFrame, routed: DataFrame, run_date: dt.date,
         .when(F.col("price").isNull(), "bad_price")
     )
     good, bad = split_outcome(parsed, reason, "line_no")
-    notes = header.where(F.array_position(F.col("h"), "STOCK") == 0).select(
+    notes = header.where(F.col("_pos_STOCK") == 0).select(
         "path", "modified", F.lit("no STOCK column").alias("note")
     )
     return FeedOutput(staged(good), bad, notes)
