@@ -354,7 +354,9 @@ def feed_fefivemin(sheets, routed, platformcodes, products, now) -> tuple[FeedOu
     banner = rows.where(F.col("row") == 0).select(
         *SHEET_KEY, parse_date(F.split_part(cell_text(0), F.lit(" "), F.lit(3)), "d.M.yyyy").alias("dateprice"))
     region = rows.where(F.col("row") == 3).select(
-        *SHEET_KEY, strip_unicode(F.split_part(cell_text(0), F.lit(":"), F.lit(2))).alias("id1"))
+        *SHEET_KEY,
+        F.when(F.instr(cell_text(0), ":") > 0,
+               strip_unicode(F.split_part(cell_text(0), F.lit(":"), F.lit(2)))).alias("id1"))
     caps = rows.where(F.col("row") == 4).select(*SHEET_KEY, F.posexplode("cells").alias("col", "h")).where(
         F.col("h.text").contains(MIN_PRICE_CAPTION)).select(*SHEET_KEY, "col")
     data = rows.where(F.col("row") >= 5)

@@ -31,3 +31,24 @@ def test_approximate_coverage_is_within_five_percent(spark):
     for k, (codes, latest) in exact.items():
         assert abs(approx[k][0] - codes) <= 0.05 * codes, k
         assert approx[k][1] == latest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_report_counts_match_feed_sql(spark, folder):
+    d = data_dir(folder)
+    report = jobs.ingest_report(spark, d)
+    got: dict[tuple[str, str], int] = {}
+    for r in report.collect():
+        got[(r.path, r.format)] = got.get((r.path, r.format), 0) + r.staged
+    fmts = {f for _, f in got}
+    want: dict[tuple[str, str], int] = {(p, f): 0 for p, f in got}
+    for fmt in fmts:
+        sql = ORACLE.get(f"feed_{fmt}")
+        if sql is None:
+            continue
+        _, rows = duck_rows(d, f"select path, count(*) from ({sql}) group by path")
+        for path, n in rows:
+            want[(path, fmt)] = want.get((path, fmt), 0) + n
+    checked = {k: v for k, v in got.items() if ORACLE.get(f"feed_{k[1]}") is not None}
+    assert checked == {k: want[k] for k in checked}
+    assert report.count() == report.select("path", "modified").distinct().count()
