@@ -391,7 +391,7 @@ def run_batch(spark: SparkSession, folder: str) -> DataFrame:
     from pricelens.plans.run import run_batch as run
 
     res = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), _store(spark, folder), _settings())
-    return res.prices
+    return res.prices()
 
 
 def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,9 +150,16 @@ class RunResult:
     notes: DataFrame
     rivalcodes: DataFrame
     platformcodes: DataFrame
-    prices: DataFrame
     stocks: DataFrame | None
     links: DataFrame
+    store: Store
+
+    def prices(self) -> DataFrame:
+        """The price history with this run's minima merged in (computed on call)."""
+        history = self.store.prices if self.store.prices is not None else self.offers.sparkSession.createDataFrame(
+            [], "dateprice date, kodpost bigint, product_id bigint, price decimal(18,2)"
+        )
+        return publish.publish_prices(self.offers, self.store.products, self.store.costs, self.store.formats, history)
 
 
 def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Settings) -> RunResult:
@@ -165,14 +172,14 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
     batch = route_batch(lines, sheets, store)
     store, map_notes = apply_mapping_files(batch, store, settings)
     staged = apply_feeds(batch, store, settings)
-    offers = staged.offers.select(*OFFER_NAMES).persist()
+    # Staged rows feed four publishing steps and the per-delivery report, so
+    # they are computed once and kept.
+    staged.offers = staged.offers.persist()
+    offers = staged.offers.select(*OFFER_NAMES)
     rivalcodes = publish.learn_rival_codes(offers, store.products, store.formats, store.links, store.rivalcodes, settings.now)
-    iacsv = staged.per_format["iacsv"].offers
+    platform_lists = batch.routed.where(F.col("format") == "iacsv").select("path", "modified")
+    iacsv = staged.offers.join(platform_lists, ["path", "modified"], "left_semi")
     platformcodes = publish.learn_platform_codes(iacsv, store.products, store.platforms, store.platformcodes, settings.now)
-    history = store.prices if store.prices is not None else offers.sparkSession.createDataFrame(
-        [], "dateprice date, kodpost bigint, product_id bigint, price decimal(18,2)"
-    )
-    prices = publish.publish_prices(offers, store.products, store.costs, store.formats, history)
     stocks = publish.publish_stocks(offers, store.formats, store.links) if settings.collect_stocks else None
     links = publish.publish_freshness(offers, store.formats, store.links)
     return RunResult(
@@ -182,7 +189,33 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
         notes=staged.notes.unionByName(map_notes),
         rivalcodes=rivalcodes,
         platformcodes=platformcodes,
-        prices=prices,
         stocks=stocks,
         links=links,
+        store=store,
     )
+
+
+def commit_run(result: RunResult, store: Store, path: str, batch_id: str, when: dt.datetime) -> None:
+    """Write one run's results under ``path``, data first and ledgers last.
+
+    - ``prices_storage``: the batch's minima folded into the touched days.
+    - ``rivalcodes``, ``platformcodes``, ``rivalconnections``: new snapshots
+      under ``<table>/batch=<id>``.
+    - ``stocks_storage``: blended once per batch id (when stocks were collected).
+    - ``offers_rejected`` and ``ingest_report``: appended for inspection.
+    - ``ledger``: the consumed deliveries, written only after all of the above.
+    """
+    from pricelens.plans.store import apply_stock_batch, materialize, record_consumed
+    from pricelens.streaming.prices import fold_batch
+
+    # Levels compare across the whole run, as in price publishing.
+    fold_batch(result.offers, f"{path}/prices_storage", store.products, store.costs, store.formats, within=())
+    for table, df in (("rivalcodes", result.rivalcodes), ("platformcodes", result.platformcodes),
+                      ("rivalconnections", result.links)):
+        materialize(df).withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(
+            f"{path}/{table}")
+    if result.stocks is not None:
+        apply_stock_batch(result.stocks, f"{path}/stocks_storage", f"{path}/batches", batch_id)
+    result.rejects.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{path}/offers_rejected")
+    result.report.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{path}/ingest_report")
+    record_consumed(result.report, f"{path}/ledger", when)

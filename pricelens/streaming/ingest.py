@@ -10,7 +10,8 @@ batch into durable tables under ``store``:
 - ``rivalcodes``, ``platformcodes``, ``rivalconnections``: full snapshots per
   batch under ``<table>/batch=<id>``; readers take the newest.
 - ``offers_rejected`` and ``ingest_report``: per batch, for inspection.
-- ``ledger``: consumed deliveries with their processing time, written last.
+- ``ledger``: consumed deliveries with their processing time, written last
+  (see :func:`pricelens.plans.run.commit_run`).
 
 Spark's file source never re-reads a path and skips old files by default;
 ``maxFileAge`` is lifted, and every delivery is expected in its own dated
@@ -24,17 +25,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.plans import publish, run
-from pricelens.plans.store import append_ledger, materialize, read_or_empty
+from pricelens.plans import run
+from pricelens.plans.store import materialize, read_or_empty
 from pricelens.sources import workbooks
-from pricelens.streaming.prices import fold_batch, HISTORY_SCHEMA
-from pricelens.tables import OFFER_NAMES
+from pricelens.streaming.prices import HISTORY_SCHEMA
 
 # Code pages of delivered text by routed format; others use DEFAULT_CHARSET.
 TEXT_CHARSETS = {"april_krdcsv": "UTF-8"}
 DEFAULT_CHARSET = "windows-1251"
 WORKBOOK_SUFFIX = r"(?i)\.xlsx?$"
 
+# Store tables kept as per-batch snapshots, with their columns.
 CROSSWALKS = {
     "rivalcodes": "id bigint, extcode string, idrival bigint, lastupd timestamp",
     "platformcodes": "id bigint, pid bigint, ext_prodid string, ext_mfid string, lastupd timestamp",
@@ -66,11 +67,11 @@ def text_lines(files: DataFrame, routed: DataFrame) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, store: str, table: str, initial: DataFrame) -> DataFrame:
     """The newest snapshot of a store table, or ``initial`` before the first batch."""
-    snap = read_or_empty(spark, f"{store}/{table}", CROSSWALKS[table] + ", batch long")
+    snap = read_or_empty(spark, f"{store}/{table}", CROSSWALKS[table] + ", batch string")
     if snap.limit(1).count() == 0:
         return initial
-    last = snap.agg(F.max("batch")).first()[0]
-    return snap.where(F.col("batch") == last).drop("batch")
+    last = snap.agg(F.max(F.col("batch").cast("long"))).first()[0]
+    return snap.where(F.col("batch").cast("long") == last).drop("batch")
 
 
 def process_batch(files: DataFrame, batch_id: int, store: str, base: run.Store, settings: run.Settings,
@@ -82,7 +83,10 @@ def process_batch(files: DataFrame, batch_id: int, store: str, base: run.Store,
         F.col("modificationTime").alias("modified"), "content",
     ).persist()
     books = files.where(F.col("path").rlike(WORKBOOK_SUFFIX))
-    sheets = workbooks.sheet_rows(workbooks.decode_files(books.withColumnRenamed("modified", "modificationTime")))
+    # Decoded once and written to the shared checkpoint folder: every
+    # workbook feed reads these rows, and decoding runs Python.
+    sheets = materialize(
+        workbooks.sheet_rows(workbooks.decode_files(books.withColumnRenamed("modified", "modificationTime"))))
     current = run.Store(**{
         **base.__dict__,
         "rivalcodes": latest_snapshot(spark, store, "rivalcodes", base.rivalcodes),
@@ -92,26 +96,9 @@ def process_batch(files: DataFrame, batch_id: int, store: str, base: run.Store,
     text_files = files.where(~F.col("path").rlike(WORKBOOK_SUFFIX))
     # Text is decoded with the code page of its format, so text files are routed first.
     routed_text = run.route_batch(text_files.select("path", "modified"), sheets.limit(0), current).routed
-    lines = text_lines(text_files, routed_text)
-    batch = run.route_batch(lines, sheets, current)
-    current, _ = run.apply_mapping_files(batch, current, settings)
-    staged = run.apply_feeds(batch, current, settings)
-    offers = materialize(staged.offers.select(*OFFER_NAMES))
-    rivalcodes = publish.learn_rival_codes(offers, current.products, current.formats, current.links,
-                                           current.rivalcodes, settings.now)
-    platformcodes = publish.learn_platform_codes(staged.per_format["iacsv"].offers, current.products,
-                                                 current.platforms, current.platformcodes, settings.now)
-    links = publish.publish_freshness(offers, current.formats, current.links)
-    fold_batch(offers, f"{store}/prices_storage", current.products, current.costs, current.formats)
-    for table, df in (("rivalcodes", rivalcodes), ("platformcodes", platformcodes), ("rivalconnections", links)):
-        materialize(df).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-            "batch").parquet(f"{store}/{table}")
-    run.ingest_report(batch, staged).withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(
-        f"{store}/ingest_report")
-    staged.rejects.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{store}/offers_rejected")
-    files.select("path", "modified").withColumn("processed", F.lit(settings.now)).write.mode("append").parquet(
-        f"{store}/ledger")
-    append_ledger(spark, f"{store}/batches", str(batch_id), "ingest")
+    lines = materialize(text_lines(text_files, routed_text))
+    result = run.run_batch(lines, sheets, current, settings)
+    run.commit_run(result, current, store, str(batch_id), settings.now)
     files.unpersist()
 
 
