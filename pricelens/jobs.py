@@ -435,3 +435,13 @@ def attach_tenants(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "offers"), settings, _t(spark, folder, "db1_product"), _t(spark, folder, "svss"),
         _t(spark, folder, "rivalformats"),
     )
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Set-aside staged rows per mask and reason."""
+    return reports.quarantine_summary(quarantine_offers(spark, folder))
+
+
+def price_spread_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispersion of competitor prices per product and day."""
+    return reports.price_spread_by_day(_t(spark, folder, "prices_storage"))

@@ -29,4 +29,8 @@ def oracle_queries() -> dict[str, str]:
         if "routed_deliveries" in text or "mapping_deliveries" in text:
             text = routing + "\n" + _body(text)
         out[p.stem] = text
+    # A report over another job's result embeds that job's SQL.
+    for name, text in out.items():
+        if "(QUARANTINE)" in text:
+            out[name] = text.replace("(QUARANTINE)", "(" + _body(out["quarantine_offers"]) + ")")
     return out

@@ -203,3 +203,24 @@ def configured_column_range(formats: DataFrame, fields: dict[str, str] = COLUMN_
     return rows.where(F.col("v").isNotNull()).groupBy("mask", "format").agg(
         F.min("v").alias("lo"), F.max("v").alias("hi")
     )
+
+
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Set-aside rows per mask and reason: rows, distinct codes, first and last
+    price date, to size feed and catalogue errors by source layout."""
+    return quarantined.groupBy("mask", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("code").alias("codes"),
+        F.min("dateprice").alias("first_seen"), F.max("dateprice").alias("last_seen"),
+    )
+
+
+def price_spread_by_day(history: DataFrame) -> DataFrame:
+    """Dispersion of competitor prices per product and day: lowest and highest
+    source price, number of sources, and the spread of the highest over the
+    lowest in percent (null when the lowest is not positive)."""
+    h = history.where(F.col("price").isNotNull())
+    agg = h.groupBy("dateprice", "product_id").agg(
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.count(F.lit(1)).alias("sources"))
+    spread = F.when(F.col("min_price") > 0,
+                    (F.col("max_price") - F.col("min_price")).cast("double") / F.col("min_price").cast("double") * 100)
+    return agg.withColumn("spread_pct", spread)
