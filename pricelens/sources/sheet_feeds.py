@@ -75,7 +75,8 @@ def feed_katrenvrn(sheets: DataFrame, routed: DataFrame, run_date: dt.date) -> F
 
 def feed_april_krd(sheets: DataFrame, routed: DataFrame, run_date: dt.date) -> FeedOutput:
     """Regional workbooks whose rows carry a date serial (column 6) and a warehouse (column 7)."""
-    is_num = cell_kind(6) == "number"
+    # A date-formatted cell holds the same serial as a number cell.
+    is_num = cell_kind(6).isin("number", "date")
     date = F.when(is_num, serial_to_date(cell(6).getField("num"), F.col("date1904")))
     out, bad = _simple(
         sheets, routed, "april_krd", 1, 2, cell_text(1), cell_text(7), run_date,
@@ -200,7 +201,7 @@ def feed_top1000(sheets, routed, formats, run_date) -> FeedOutput:
     rows = routed_rows(sheets, routed, "top1000")
     banner = rows.where(F.col("row") == 3).select(
         *SHEET_KEY,
-        F.when(cell_kind(2) == "number", serial_to_date(cell(2).getField("num"), F.col("date1904"))).alias("dateprice"),
+        F.when(cell_kind(2).isin("number", "date"), serial_to_date(cell(2).getField("num"), F.col("date1904"))).alias("dateprice"),
     )
     data = rows.where(F.col("row") >= 7).join(banner, SHEET_KEY, "left")
     bad_sheets = data.where(F.col("dateprice").isNull()).select(
