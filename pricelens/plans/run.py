@@ -153,6 +153,7 @@ class RunResult:
     stocks: DataFrame | None
     links: DataFrame
     store: Store
+    consumed: DataFrame
 
     def prices(self) -> DataFrame:
         """The price history with this run's minima merged in (computed on call)."""
@@ -192,6 +193,10 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
         stocks=stocks,
         links=links,
         store=store,
+        # Mapping workbooks and deliveries of a registered format are
+        # consumed; unmatched ones and unknown formats stay for the next run.
+        consumed=batch.routed.where(F.col("format").isin(list(FEEDS))).select("path", "modified").unionByName(
+            batch.mapping.select("path", "modified")),
     )
 
 
@@ -218,4 +223,4 @@ def commit_run(result: RunResult, store: Store, path: str, batch_id: str, when:
         apply_stock_batch(result.stocks, f"{path}/stocks_storage", f"{path}/batches", batch_id)
     result.rejects.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{path}/offers_rejected")
     result.report.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{path}/ingest_report")
-    record_consumed(result.report, f"{path}/ledger", when)
+    record_consumed(result.consumed, f"{path}/ledger", when)
