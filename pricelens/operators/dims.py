@@ -13,8 +13,10 @@ from pricelens.tables import BARCODE_CLASS, BARCODE_TYPE, GOODS
 CONFIG_ROW_LIMIT = 100_000
 
 
-# Row counts already proven, by plan: configuration does not change within a run.
+# Row counts already proven and platform ids already read, by plan:
+# configuration does not change within a run.
 _PROVEN_ROWS: dict[int, int] = {}
+_PLATFORM_IDS: dict[int, list[int]] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = CONFIG_ROW_LIMIT) -> DataFrame:
@@ -65,10 +67,11 @@ def platform_ids(platforms: DataFrame, name: str, max_rows: int = CONFIG_ROW_LIM
     """Ids of the platforms whose lower-cased name equals ``name`` exactly (no
     trimming). The platform list is configuration, so the ids are read once
     on the driver, like a scalar subquery, with their number checked."""
-    rows = (
-        platforms.where(F.lower(F.col("name")) == F.lit(name))
-        .select("id").distinct().limit(max_rows + 1).collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} platforms named {name!r}")
-    return sorted(r["id"] for r in rows)
+    picked = platforms.where(F.lower(F.col("name")) == F.lit(name)).select("id").distinct()
+    key = picked.semanticHash()
+    if key not in _PLATFORM_IDS:
+        rows = picked.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"more than {max_rows} platforms named {name!r}")
+        _PLATFORM_IDS[key] = sorted(r["id"] for r in rows)
+    return _PLATFORM_IDS[key]
