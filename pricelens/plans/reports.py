@@ -164,7 +164,7 @@ def quarantine_offers(offers: DataFrame, formats: DataFrame, products: DataFrame
     keyed = offers.select("*", *[source_key(c).alias(f"_k_{c}") for c in SOURCE_KEYS], pad_code("code").alias("_pcode"))
     src = lenient_formats(formats).select(*[f"_k_{c}" for c in SOURCE_KEYS]).distinct().withColumn("_src", F.lit(True))
     keys = [f"_k_{c}" for c in SOURCE_KEYS]
-    with_src = keyed.join(F.broadcast(src), keys, "left")
+    with_src = keyed.join(bounded_broadcast(src), keys, "left")
 
     pairs = offers.where(F.col("code").isNotNull() & (F.col("price") > 0)).select(pad_code("code").alias("_pcode"), "price").distinct()
     g = goods_with_cost(products, costs).select(F.col("code").alias("_pcode"), "cost")
