@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +50,16 @@ class Settings:
 
 @dataclass
 class Batch:
-    """Delivered rows of one run, routed."""
+    """Delivered rows of one run, routed: ``lines`` and ``sheets`` hold the
+    rows of routed deliveries with their ``mask`` and ``format``;
+    ``mapping_sheets`` the rows of code-mapping workbooks."""
 
     lines: DataFrame
     sheets: DataFrame
     routed: DataFrame
     mapping: DataFrame
     unrouted: DataFrame
+    mapping_sheets: DataFrame
 
 
 # Feed transforms by format: (batch, store, settings) -> FeedOutput.
@@ -90,13 +94,20 @@ def route_batch(lines: DataFrame, sheets: DataFrame, store: Store) -> Batch:
     # feed, so it is computed once and kept.
     mapping = route_mapping_files(dels, store.rivals).persist()
     routed = route_files(dels, store.formats, mapping).persist()
-    return Batch(lines, sheets, routed, mapping, unrouted(dels, routed, mapping))
+    # Every feed reads its format's rows: join the delivered rows to their
+    # routing once and keep them, so the inputs are scanned once per run
+    # instead of once per feed.
+    r = routed.select("path", "modified", "mask", "format")
+    routed_lines = lines.join(r, ["path", "modified"], "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    routed_sheets = sheets.join(r, ["path", "modified"], "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    mapping_sheets = sheets.join(mapping.select("path", "modified"), ["path", "modified"], "left_semi")
+    return Batch(routed_lines, routed_sheets, routed, mapping, unrouted(dels, routed, mapping), mapping_sheets)
 
 
 def apply_mapping_files(batch: Batch, store: Store, settings: Settings) -> tuple[Store, DataFrame]:
     """Upsert this run's code-mapping workbooks into the competitor crosswalk
     before any price feed; returns the updated store and notes."""
-    out = sheet_feeds.feed_tsk(batch.sheets, batch.mapping, store.products, store.rivalcodes, settings.now)
+    out = sheet_feeds.feed_tsk(batch.mapping_sheets, batch.mapping, store.products, store.rivalcodes, settings.now)
     updated = Store(**{**store.__dict__, "rivalcodes": out.offers})
     return updated, out.notes
 

@@ -23,7 +23,13 @@ class FeedOutput:
 
 
 def routed_rows(rows: DataFrame, routed: DataFrame, fmt: str) -> DataFrame:
-    """Delivered rows of the deliveries routed to ``fmt``, with their ``mask``."""
+    """Delivered rows of the deliveries routed to ``fmt``, with their ``mask``.
+
+    Rows that already carry their routing (``mask`` and ``format``, as a run
+    prepares them once for all feeds) are only filtered.
+    """
+    if "format" in rows.columns and "mask" in rows.columns:
+        return rows.where(F.col("format") == fmt).drop("format")
     r = routed.where(F.col("format") == fmt).select("path", "modified", "mask")
     return rows.join(r, ["path", "modified"], "inner")
 
