@@ -11,11 +11,11 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.plans import publish
+from pricelens.plans.store import materialize
 from pricelens.sources import sheet_feeds, text_feeds
 from pricelens.sources.feed import FeedOutput
 from pricelens.sources.routing import deliveries, route_files, route_mapping_files, unrouted
@@ -92,14 +92,16 @@ def route_batch(lines: DataFrame, sheets: DataFrame, store: Store) -> Batch:
     dels = deliveries(lines, sheets)
     # One row per delivery: small next to the delivered rows, and read by every
     # feed, so it is computed once and kept.
-    mapping = route_mapping_files(dels, store.rivals).persist()
-    routed = route_files(dels, store.formats, mapping).persist()
-    # Every feed reads its format's rows: join the delivered rows to their
-    # routing once and keep them, so the inputs are scanned once per run
-    # instead of once per feed.
+    # One row per delivery, read by every feed: written once to the shared
+    # checkpoint folder.
+    mapping = materialize(route_mapping_files(dels, store.rivals))
+    routed = materialize(route_files(dels, store.formats, mapping))
+    # Every feed reads its format's rows: the delivered rows are joined to
+    # their routing once and written, so the inputs are scanned once per run
+    # instead of once per feed, and nothing stays in executor memory.
     r = routed.select("path", "modified", "mask", "format")
-    routed_lines = lines.join(r, ["path", "modified"], "inner").persist(StorageLevel.MEMORY_AND_DISK)
-    routed_sheets = sheets.join(r, ["path", "modified"], "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    routed_lines = materialize(lines.join(r, ["path", "modified"], "inner"))
+    routed_sheets = materialize(sheets.join(r, ["path", "modified"], "inner"))
     mapping_sheets = sheets.join(mapping.select("path", "modified"), ["path", "modified"], "left_semi")
     return Batch(routed_lines, routed_sheets, routed, mapping, unrouted(dels, routed, mapping), mapping_sheets)
 
@@ -178,15 +180,15 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
     """Mapping files, all price feeds, then code learning, price publishing,
     optional stocks and source freshness, over one staged batch.
 
-    The staged offers are materialised once (``persist``) since four
-    publishing steps read them.
+    The staged offers are materialised once since four publishing steps
+    read them.
     """
     batch = route_batch(lines, sheets, store)
     store, map_notes = apply_mapping_files(batch, store, settings)
     staged = apply_feeds(batch, store, settings)
     # Staged rows feed four publishing steps and the per-delivery report, so
-    # they are computed once and kept.
-    staged.offers = staged.offers.persist()
+    # they are computed once and written.
+    staged.offers = materialize(staged.offers)
     offers = staged.offers.select(*OFFER_NAMES)
     rivalcodes = publish.learn_rival_codes(offers, store.products, store.formats, store.links, store.rivalcodes, settings.now)
     platform_lists = batch.routed.where(F.col("format") == "iacsv").select("path", "modified")
