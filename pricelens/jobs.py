@@ -230,11 +230,11 @@ def _settings():
     return Settings(run_date=RUN_DATE, now=NOW)
 
 
-def _batch(spark: SparkSession, folder: str):
+def _batch(spark: SparkSession, folder: str, keep: bool = False):
     from pricelens.plans.run import route_batch
 
     store = _store(spark, folder)
-    return route_batch(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store), store
+    return route_batch(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store, keep), store
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +372,7 @@ def apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """All routed deliveries through their feeds, appended into one staged set."""
     from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files
 
-    batch, store = _batch(spark, folder)
+    batch, store = _batch(spark, folder, keep=True)
     store, _ = apply_mapping_files(batch, store, _settings())
     return run_feeds(batch, store, _settings()).offers.select(*tables.OFFER_NAMES)
 
@@ -381,7 +381,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows staged per routed delivery, zero included."""
     from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files, ingest_report as report
 
-    batch, store = _batch(spark, folder)
+    batch, store = _batch(spark, folder, keep=True)
     store, _ = apply_mapping_files(batch, store, _settings())
     return report(batch, run_feeds(batch, store, _settings()))
 

@@ -87,21 +87,21 @@ FEEDS: dict[str, FeedFn] = {
 }
 
 
-def route_batch(lines: DataFrame, sheets: DataFrame, store: Store) -> Batch:
-    """Route every delivery of the batch; mapping workbooks first."""
+def route_batch(lines: DataFrame, sheets: DataFrame, store: Store, keep: bool = False) -> Batch:
+    """Route every delivery of the batch; mapping workbooks first.
+
+    With ``keep`` (a run that applies every feed) the routing and the routed
+    rows are written once to the shared checkpoint folder, so the inputs are
+    scanned once per run instead of once per feed and nothing stays in
+    executor memory; otherwise they stay lazy for a single feed.
+    """
     dels = deliveries(lines, sheets)
-    # One row per delivery: small next to the delivered rows, and read by every
-    # feed, so it is computed once and kept.
-    # One row per delivery, read by every feed: written once to the shared
-    # checkpoint folder.
-    mapping = materialize(route_mapping_files(dels, store.rivals))
-    routed = materialize(route_files(dels, store.formats, mapping))
-    # Every feed reads its format's rows: the delivered rows are joined to
-    # their routing once and written, so the inputs are scanned once per run
-    # instead of once per feed, and nothing stays in executor memory.
+    hold = materialize if keep else (lambda df: df)
+    mapping = hold(route_mapping_files(dels, store.rivals))
+    routed = hold(route_files(dels, store.formats, mapping))
     r = routed.select("path", "modified", "mask", "format")
-    routed_lines = materialize(lines.join(r, ["path", "modified"], "inner"))
-    routed_sheets = materialize(sheets.join(r, ["path", "modified"], "inner"))
+    routed_lines = hold(lines.join(r, ["path", "modified"], "inner"))
+    routed_sheets = hold(sheets.join(r, ["path", "modified"], "inner"))
     mapping_sheets = sheets.join(mapping.select("path", "modified"), ["path", "modified"], "left_semi")
     return Batch(routed_lines, routed_sheets, routed, mapping, unrouted(dels, routed, mapping), mapping_sheets)
 
@@ -183,7 +183,7 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
     The staged offers are materialised once since four publishing steps
     read them.
     """
-    batch = route_batch(lines, sheets, store)
+    batch = route_batch(lines, sheets, store, keep=True)
     store, map_notes = apply_mapping_files(batch, store, settings)
     staged = apply_feeds(batch, store, settings)
     # Staged rows feed four publishing steps and the per-delivery report, so
