@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.text import without_whitespace
+from pricelens.operators.dims import bounded_broadcast
 from pricelens.plans.store import materialize
 
 PREFIX_CHARS = 200
@@ -57,7 +58,7 @@ def mark_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", dig
     # Written once: row numbers stay the same however often the rows are read.
     rows = materialize(marks.select(
         "doc_id", "chars", "text_hash", "size", "head", digest.alias("digest"), F.monotonically_increasing_id().alias("row")))
-    survivors = rows.where("digest is not null").join(_repeated(rows), ["size", "head"], "left_semi")
+    survivors = rows.where("digest is not null").join(bounded_broadcast(_repeated(rows), BROADCAST_GROUPS), ["size", "head"], "left_semi")
     groups = survivors.groupBy("digest").agg(
         F.count("*").alias("n"),
         F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "row")).alias("first"),

@@ -6,10 +6,12 @@ the result, one row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import exact, mixture, quality, shards
+from pricelens.llm import exact, language, mixture, pieces, quality, shards, simhash
 from pricelens.tables import read_table
 
 
@@ -39,3 +41,29 @@ def shuffle_into_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return shards.shuffle_records(records, 40, size="size").select(
         "record.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id it is connected with through close fingerprints."""
+    found = simhash.near_copies(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encode_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to.
+
+    The model is ``piece_bpe_32k.model`` in the folder named by ``TOKENIZER_DIR``, unless a path is given.
+    """
+    model = pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return pieces.decode(encoded.select("doc.doc_id", "ids"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of the ids is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return language.identify(docs, ~F.col("held_out")).select("doc.doc_id", "doc.held_out", "lang_pred", "score")
