@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.components import connected_components
 from pricelens.operators.dims import bounded_broadcast, platform_ids
 
 
@@ -119,31 +120,14 @@ def _memberships(rivalcodes: DataFrame, platformcodes: DataFrame) -> DataFrame:
 def crosswalk_clusters(rivalcodes: DataFrame, platformcodes: DataFrame) -> DataFrame:
     """Connected components of products tied by shared foreign keys.
 
-    The graph is bipartite (products and keys), so no product pairs are ever
-    emitted: each round sends the smallest label of every key to its products
-    and back, both as partial-aggregated ``min`` shuffles that a hot key cannot
-    overload. Rounds repeat until no label changes; every round's labels are
-    written to the shared checkpoint folder, so lineage stays short and a lost
-    executor costs at most one round. Output: ``id, cluster`` (the
-    smallest id of the component), ``size``.
+    No product pairs are ever emitted: every key links its products to the
+    smallest of them, found by a partially aggregated ``min`` that a hot key
+    cannot overload, and the star-shaped graph is then contracted. Output:
+    ``id, cluster`` (the smallest id of the component), ``size``.
     """
-    from pricelens.plans.store import materialize
-
-    member = _memberships(rivalcodes, platformcodes).withColumn("key", F.struct("kind", "k1", "k2", "k3")).select("id", "key")
-    member = materialize(member)
-    labels = member.select("id").distinct().withColumn("label", F.col("id"))
-    rounds = 0
-    while True:
-        rounds += 1
-        key_label = member.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        pushed = member.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("nlabel"))
-        new = labels.join(pushed, "id", "left").select(
-            "id", F.least("label", F.coalesce("nlabel", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        new = materialize(new)
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
+    member = _memberships(rivalcodes, platformcodes).select("id", F.struct("kind", "k1", "k2", "k3").alias("key"))
+    least = member.groupBy("key").agg(F.min("id").alias("v"))
+    links = member.join(least, "key").select(F.col("id").alias("u"), "v")
+    labels = connected_components(links).toDF("id", "label")
     sizes = labels.groupBy("label").agg(F.count("id").alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster"), "size")

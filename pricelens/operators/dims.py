@@ -13,25 +13,13 @@ from pricelens.tables import BARCODE_CLASS, BARCODE_TYPE, GOODS
 CONFIG_ROW_LIMIT = 100_000
 
 
-# Row counts already proven and platform ids already read, by plan:
-# configuration does not change within a run.
-_PROVEN_ROWS: dict[int, int] = {}
-_PLATFORM_IDS: dict[int, list[int]] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = CONFIG_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
 
     Larger inputs are returned as they are, so the optimizer falls back to a
     shuffle join instead of shipping an unbounded table to every executor.
-    The count of a plan is taken once per process and reused.
     """
-    key = df.semanticHash()
-    n = _PROVEN_ROWS.get(key)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _PROVEN_ROWS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def goods(products: DataFrame) -> DataFrame:
@@ -68,10 +56,7 @@ def platform_ids(platforms: DataFrame, name: str, max_rows: int = CONFIG_ROW_LIM
     trimming). The platform list is configuration, so the ids are read once
     on the driver, like a scalar subquery, with their number checked."""
     picked = platforms.where(F.lower(F.col("name")) == F.lit(name)).select("id").distinct()
-    key = picked.semanticHash()
-    if key not in _PLATFORM_IDS:
-        rows = picked.limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"more than {max_rows} platforms named {name!r}")
-        _PLATFORM_IDS[key] = sorted(r["id"] for r in rows)
-    return _PLATFORM_IDS[key]
+    rows = picked.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} platforms named {name!r}")
+    return sorted(r["id"] for r in rows)
