@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import exact, language, mixture, pieces, quality, shards, simhash
+from pricelens.llm import context_mixing, exact, language, mixture, pieces, quality, repeats, shards, simhash
 from pricelens.tables import read_table
 
 
@@ -67,3 +67,17 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     return language.identify(docs, ~F.col("held_out")).select("doc.doc_id", "doc.held_out", "lang_pred", "score")
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of four fifths of them, beside a unigram baseline."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return context_mixing.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 200 bytes, and a digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.octet_length("kept")
+    return found.select("doc.doc_id", "n_bytes", (F.col("n_bytes") - removed).alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

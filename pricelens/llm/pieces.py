@@ -3,25 +3,25 @@
 A text is first normalised: at each position the longest prefix found in the model's
 compiled character map is replaced, and for every resulting character its place in
 the source is recorded. The normalised text is cut where no piece can reach across,
-each part is merged pair by pair, and the pieces are projected back to byte spans
-of the original text. Parts repeat a lot, so each worker remembers those it has seen.
+the library merges the characters of each part, and the pieces are projected back
+to byte spans of the original text. Parts repeat a lot, so each worker remembers
+those it has seen.
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"  # stands for a blank inside pieces
 REMEMBERED = 200_000  # parts kept by a worker before it starts over
@@ -74,18 +74,21 @@ class PieceModel:
             raise ValueError("only byte-pair models with byte fallback and without user-defined or unused pieces are supported")
         self.characters = CharacterMap(spec.precompiled_charsmap)
         self.dummy_prefix, self.trim, self.escape = spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces
-        self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}
-        self.scores = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
-        self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
+        # How many characters a piece adds; of the bytes of a character only the first counts.
+        self.advances = np.array([
+            len(p.piece) if p.type == NORMAL else p.type == BYTE and int(p.piece[1:-1], 16) & 0xC0 != 0x80 for p in model.pieces], np.int64)
         surfaces = {NORMAL: lambda p: p.replace(SPACE, " ").encode(), BYTE: lambda p: bytes([int(p[1:-1], 16)]),
                     CONTROL: lambda p: b"", UNKNOWN: lambda p: " ⁇ ".encode()}
         self.surfaces = [surfaces[p.type](p.piece) for p in model.pieces]
         # A part ends before a blank and around a line break, unless some piece reaches across.
-        longer = [p for p in self.ids if len(p) > 1]
+        longer = [p.piece for p in model.pieces if p.type == NORMAL and len(p.piece) > 1]
         breaks = "" if any("\n" in p for p in longer) else "\n"
         across = any(SPACE in p.lstrip(SPACE) for p in longer)
         self.parts = re.compile(r"(?s:.+)" if across else rf"{breaks}{'|' if breaks else ''}{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+")
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        # Merges the characters of parts that are normalised already.
+        spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
+        self.merger = SentencePieceProcessor(model_proto=model.SerializeToString())
 
     def normalize(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text and, for each of its characters and its end, the byte of ``text`` where it starts."""
@@ -121,59 +124,25 @@ class PieceModel:
             joined, starts = kept, starts[: len(kept)]
         return joined, np.array([*starts, at], np.int64)
 
-    def _merge(self, part: str) -> tuple[list[int], list[int]]:
-        """Ids of a part's pieces, and how many characters each adds."""
-        symbols, n = list(part), len(part)
-        before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-        scores, queue = self.scores, []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (score := scores.get(pair := symbols[left] + symbols[right])) is not None:
-                heapq.heappush(queue, (-score, left, right, pair))
-
-        for i in range(n - 1):
-            offer(i, i + 1)
-        while queue:
-            _, left, right, pair = heapq.heappop(queue)
-            if not symbols[left] or not symbols[right] or after[left] != right or symbols[left] + symbols[right] != pair:
-                continue
-            symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        ids, sizes = [], []
-        for s in filter(None, symbols):
-            if s in self.ids:
-                ids.append(self.ids[s])
-                sizes.append(len(s))
-            else:
-                data = s.encode()
-                ids += [self.byte_ids[b] for b in data]
-                sizes += [1] + [0] * (len(data) - 1)
-        return ids, sizes
-
-    def encode(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Ids of the pieces, and the first and the last byte (exclusive) of each in ``text``.
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text the ids of its pieces, and the first and the last byte (exclusive) of each in the text.
 
         All bytes of a character that no piece covers have the span of that character.
         """
-        normal, starts = self.normalize(text)
-        ids, sizes, known = [], [], self.known
-        for part in self.parts.findall(normal):
-            found = known.get(part)
-            if found is None:
-                found = self._merge(part)
-                if len(part) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[part] = found
-            ids += found[0]
-            sizes += found[1]
-        advance = np.array(sizes, np.int64)
-        ends = np.cumsum(advance)
-        return ids, starts[ends - np.maximum(advance, 1)], starts[ends]
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        normal = [self.normalize(t) for t in texts]
+        parts = [self.parts.findall(n) for n, _ in normal]
+        new = list({p for own in parts for p in own if p not in known})
+        known.update(zip(new, map(tuple, self.merger.encode(new, num_threads=1))))
+        out = []
+        for own, (_, starts) in zip(parts, normal):
+            ids = np.fromiter(chain.from_iterable([known[p] for p in own]), np.int32)
+            advance = self.advances[ids]
+            ends = np.cumsum(advance)
+            out.append((ids, starts[ends - np.maximum(advance, 1)], starts[ends]))
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are not valid UTF-8 become U+FFFD one by one."""
@@ -214,7 +183,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
         encoder = _model(model)
         for batch in batches:
             for part in _portions(batch, batch["text"]):
-                found = [encoder.encode(t) for t in part["text"].to_pylist()]
+                found = encoder.encode(part["text"].to_pylist())
                 ids, starts, ends = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc"], _lists(ids, pa.int32()), _lists(starts, pa.int32()), _lists(ends, pa.int32())], ["doc", "ids", "starts", "ends"])

@@ -195,7 +195,7 @@ def near_copies(
     prints = materialize(fingerprints(docs, shingle, text, doc_id))
     distinct = prints.select("fingerprint").distinct()
     keys = distinct.mapInArrow(_expand, "key long, fingerprint long")
-    links = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_link(max_distance), "u long, v long").distinct()
+    links = materialize(keys.repartition("key").sortWithinPartitions("key").mapInArrow(_link(max_distance), "u long, v long"))
     groups = connected_components(links).withColumnRenamed("node", "fingerprint")
     placed = prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     first = placed.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))

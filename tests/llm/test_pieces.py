@@ -40,8 +40,8 @@ def test_ids_spans_and_decoding_equal_the_library(name):
     serialized = models()[name]
     own, library = PieceModel(serialized), sentencepiece.SentencePieceProcessor(model_proto=serialized)
     for text in TEXTS + random_texts():
-        ids, starts, ends = own.encode(text)
-        assert ids == library.encode(text), repr(text)
+        ids, starts, ends = own.encode([text])[0]
+        assert ids.tolist() == library.encode(text), repr(text)
         assert own.decode(ids) == library.decode(ids), repr(text)
         data = text.encode()
         if name == "plain":
@@ -59,6 +59,7 @@ def test_tables(spark):
     rows = [(i, t, "x") for i, t in enumerate([None, *TEXTS])] + [(None, "a", "x")] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     model = read_model(PATH)
+    sp = sentencepiece.SentencePieceProcessor(model_proto=model)
     found = decode(encode(docs, model), model).collect()
-    assert sorted((repr(r.doc.doc_id), r.decoded) for r in found) == sorted((repr(i), PieceModel(model).decode(PieceModel(model).encode(t or "")[0])) for i, t, _ in rows)
+    assert sorted((repr(r.doc.doc_id), r.decoded) for r in found) == sorted((repr(i), sp.decode(sp.encode(t or ""))) for i, t, _ in rows)
     assert decode(encode(docs.limit(0), model), model).count() == 0
