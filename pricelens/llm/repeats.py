@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from pricelens.llm.suffixes import common_prefixes, suffix_array
+from pricelens.operators.dims import bounded_broadcast
 from pricelens.plans.store import materialize
 
 GRAM = 16  # bytes of an anchor
 SHARD_BYTES = 2 << 20
 CROWDED = 3000  # different contexts of an anchor that one shard takes
 PORTION = 1 << 20
+BROADCAST_ROWS = 2_000_000  # of one or two longs; larger tables are joined by a shuffle
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -80,8 +82,11 @@ def _contexts(length: int):
     return run
 
 
-def repeated_starts(contexts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each of different contexts, the starts in it of strings that also start elsewhere in any of them."""
+def repeated_starts(contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings start that also start elsewhere in any of the (different) contexts.
+
+    Returns the context's number, the first and the last start of each unbroken run.
+    """
     joined = np.frombuffer(b"\0".join([*contexts, b""]), np.uint8).astype(np.int16)
     ends = np.cumsum([len(c) + 1 for c in contexts])
     symbols = joined + 1
@@ -93,7 +98,11 @@ def repeated_starts(contexts: list[bytes], length: int) -> list[np.ndarray]:
     owner = np.searchsorted(ends, starts, "right")
     inside = starts + length < ends[owner]
     starts, owner = starts[inside], owner[inside]
-    return np.split(starts - (ends - [len(c) + 1 for c in contexts])[owner], np.searchsorted(owner, np.arange(1, len(contexts))))
+    new = np.r_[True, (np.diff(starts) > 1) | (np.diff(owner) > 0)][: len(starts)]
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(starts)][: len(first)] - 1
+    begin = (ends - [len(c) + 1 for c in contexts])[owner]
+    return owner[first], (starts - begin)[first], (starts - begin)[last]
 
 
 def _slice(length: int):
@@ -115,11 +124,11 @@ def _compare(length: int):
         rows, size, anchor = [], 0, None
 
         def give(rows):
-            found = repeated_starts([r["bytes"] for r in rows], length)
-            keys = [r["key"] for r, s in zip(rows, found) for _ in s]
+            owner, begin, end = repeated_starts([r["bytes"] for r in rows], length)
+            offset = np.array([r["first"] for r in rows])[owner]
             return pa.RecordBatch.from_pydict({
-                "key": pa.array(keys, pa.struct([("hash", pa.int64()), ("size", pa.int32())])),
-                "first": pa.array([r["first"] + int(a) for r, s in zip(rows, found) for a in s], pa.int32())})
+                "key": pa.array([rows[i]["key"] for i in owner], pa.struct([("hash", pa.int64()), ("size", pa.int32())])),
+                "first": pa.array(offset + begin, pa.int32()), "last": pa.array(offset + end, pa.int32())})
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -186,7 +195,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
         _contexts(length), place + "anchor long, content long, first int, last int"))
     anchors = materialize(contexts.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike")).where("n > 1").drop("n"))
-    shared = contexts.join(anchors, "anchor")
+    shared = materialize(contexts.join(bounded_broadcast(anchors, BROADCAST_ROWS), "anchor"))
     # Contexts found again as a whole, and one place of every different context of the other anchors.
     different = materialize(shared.where("not alike").groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at")))
@@ -195,13 +204,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     crowded = different.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"))
     wanted = different.join(crowded, "anchor").groupBy("at.key").agg(
         F.collect_list(F.struct("anchor", "content", "at.first", "at.last", "crowded")).alias("contexts"))  # within one text
-    pieces = materialize(texts.join(wanted, "key").mapInArrow(
+    wanted = materialize(wanted)
+    concerned = texts.join(bounded_broadcast(wanted.select("key"), BROADCAST_ROWS), "key", "left_semi")
+    pieces = materialize(concerned.join(wanted, "key").mapInArrow(
         _slice(length), place + "anchor long, content long, first int, crowded boolean, bytes binary").dropDuplicates(["anchor", "content"]))
     edges = pieces.where("not crowded").select("key", "anchor", "first", "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare(length), place + "first int")
+        _compare(length), place + "first int, last int")
     strings = pieces.where("crowded").select("key", "first", "bytes").mapInArrow(_hash_strings(length), place + "string long, first int")
     twice = strings.groupBy("string").count().where("count > 1")
-    single = edges.unionByName(strings.join(twice, "string", "left_semi").select("key", "first")).withColumn("last", F.col("first"))
+    single = edges.unionByName(strings.join(twice, "string", "left_semi").select("key", "first", F.col("first").alias("last")))
     runs = again.unionByName(single).distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))  # within one text
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     packed = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("doc"), whole.alias("text"), _key(whole).alias("key"))
