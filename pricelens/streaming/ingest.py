@@ -106,7 +106,11 @@ def start_ingest_stream(spark: SparkSession, drop_folder: str, store: str, check
                         base: run.Store, settings: run.Settings, drop_name: str = "drop",
                         available_now: bool = True):
     """Start consuming ``drop_folder``; progress lives in ``checkpoint`` and
-    processed files move under ``archive``."""
+    processed files move under ``archive``.
+
+    Turns on Spark's legacy charsets for the session, without which files in
+    Windows code pages cannot be decoded."""
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     history = read_or_empty(spark, f"{store}/prices_storage", HISTORY_SCHEMA)
     if base.prices is not None and history.limit(1).count() == 0:
         base.prices.select("dateprice", "kodpost", "product_id", "price").write.mode("overwrite").partitionBy(
