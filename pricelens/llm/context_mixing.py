@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.batches import portions
 from pricelens.plans.store import materialize
 
 CONTEXTS = 3
@@ -35,6 +36,7 @@ SLOT_BITS = 20  # slots per predictor
 PARTS = 64  # in which tables travel
 BLOCK = 1 << 14
 PORTION = 1 << 20  # a longer word is spelled in portions of this many bytes
+SLICE_BYTES = 6_000_000  # of texts that a task reads at a time
 SAMPLE_BYTES = 400_000
 HEAD_WORDS = 100_000  # frequent words whose counts every task knows
 DISCOUNT = 0.75  # taken off the count of a frequent word
@@ -254,10 +256,10 @@ def count_texts(texts: DataFrame, code: ByteCode) -> DataFrame:
         counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int32)
         shape = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("words", pa.list_(pa.int64())), ("tallies", pa.list_(pa.int64()))])
         any_text = False
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, whole["text"], SLICE_BYTES)):
             words, every = _number([read_words(t) for t in batch["text"].to_pylist()])
             any_text |= batch.num_rows > 0
-            for data, _ in spellings(words):  # each once a batch: rare words are what has to be spelled
+            for data, _ in spellings(words):  # each once a slice: rare words are what has to be spelled
                 count_bits(data, code, counts)
             yield pa.RecordBatch.from_pylist([{"words": _hashes(words), "tallies": np.bincount(every, minlength=len(words))}], shape)
         if any_text:
@@ -284,7 +286,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
     probability of the text), both of the same token sequence. Null and empty texts are a sole end. A null
     ``held_out`` counts as false. Without training texts every bit has even odds.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.where("not held_out").select("text")
     size = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
@@ -314,8 +316,7 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, known, tallies, shares = shared.value
         for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
+            for batch in portions(whole, whole["text"], SLICE_BYTES):
                 texts = [read_words(t) for t in batch["text"].to_pylist()]
                 n, sizes = len(texts), np.array([len(t) for t in texts])
                 words, every = _number(texts)

@@ -14,15 +14,16 @@ import codecs
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from pricelens.llm.batches import portions
+
 SPACE = "▁"  # stands for a blank inside pieces
 REMEMBERED = 200_000  # parts kept by a worker before it starts over
 
@@ -182,7 +183,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _model(model)
         for batch in batches:
-            for part in _portions(batch, batch["text"]):
+            for part in portions(batch, batch["text"]):
                 found = encoder.encode(part["text"].to_pylist())
                 ids, starts, ends = zip(*found)
                 yield pa.RecordBatch.from_arrays(
@@ -192,25 +193,13 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     return packed.mapInArrow(run, shape)
 
 
-def _portions(batch: pa.RecordBatch, lengths: pa.Array, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``most`` bytes or items, so that long texts don't pile up."""
-    sizes = pc.binary_length(lengths) if pa.types.is_string(lengths.type) else pc.list_value_length(lengths)
-    start = total = 0
-    for i, n in enumerate(accumulate(sizes.to_pylist())):
-        if n - total > most:
-            yield batch.slice(start, i + 1 - start)
-            start, total = i + 1, n
-    if start < batch.num_rows:
-        yield batch.slice(start)
-
-
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids; null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _model(model)
         for batch in batches:
-            for part in _portions(batch, batch["ids"]):
+            for part in portions(batch, batch["ids"]):
                 texts = [decoder.decode(x) for x in part["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.string())], ["row", "decoded"])
 
