@@ -19,7 +19,7 @@ from pricelens.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge(docs).where("kept").select("doc.*")
+    return quality.select_good(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

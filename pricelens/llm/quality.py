@@ -123,3 +123,13 @@ def judge(
         .withColumn("base_failed", ~passes(base_rules))
         .withColumn("kept", ~F.col("base_failed") & passes(rules))
     )
+
+
+def select_good(docs: DataFrame, **options) -> DataFrame:
+    """The documents that :func:`judge` keeps, with their own columns.
+
+    The row number holds the filter above the measures; pushed below, it would
+    compute them once for every rule.
+    """
+    judged = judge(docs, **options).withColumn("row", F.monotonically_increasing_id())
+    return judged.where("kept and row >= 0").select("doc.*")
