@@ -200,7 +200,8 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
         decoder = _model(model)
         for batch in batches:
             for part in portions(batch, batch["ids"]):
-                texts = [decoder.decode(x) for x in part["ids"].to_pylist()]
+                flat, sizes = part["ids"].flatten().to_numpy(zero_copy_only=False), part["ids"].value_lengths().to_numpy(zero_copy_only=False)
+                texts = [decoder.decode(x.tolist()) for x in np.split(flat, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.string())], ["row", "decoded"])
 
     packed = encoded.select(F.struct("*").alias("row"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
