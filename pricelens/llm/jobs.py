@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import context_mixing, exact, language, mixture, pieces, quality, repeats, shards, simhash
+from pricelens.llm import context_mixing, exact, language, mixture, pieces, quality, repeats, shards, simhash, warc
 from pricelens.tables import read_table
 
 
@@ -81,3 +81,8 @@ def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.octet_length("kept")
     return found.select("doc.doc_id", "n_bytes", (F.col("n_bytes") - removed).alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def derive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A metadata and a plain-text record for every page, linked to the response they come from."""
+    return warc.derive(read_table(spark, folder, "pages"))
