@@ -11,10 +11,9 @@ those it has seen.
 from __future__ import annotations
 
 import codecs
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from pricelens.llm.batches import portions
 
 SPACE = "▁"  # stands for a blank inside pieces
-REMEMBERED = 200_000  # parts kept by a worker before it starts over
+REMEMBERED = 500_000  # parts kept by a worker before it starts over
 
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -74,19 +73,19 @@ class PieceModel:
         if trainer.model_type != 2 or not trainer.byte_fallback or trainer.treat_whitespace_as_suffix or kinds - {NORMAL, UNKNOWN, CONTROL, BYTE}:
             raise ValueError("only byte-pair models with byte fallback and without user-defined or unused pieces are supported")
         self.characters = CharacterMap(spec.precompiled_charsmap)
-        self.dummy_prefix, self.trim, self.escape = spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces
+        self.dummy_prefix, self.trim = spec.add_dummy_prefix, spec.remove_extra_whitespaces
         # How many characters a piece adds; of the bytes of a character only the first counts.
         self.advances = np.array([
             len(p.piece) if p.type == NORMAL else p.type == BYTE and int(p.piece[1:-1], 16) & 0xC0 != 0x80 for p in model.pieces], np.int64)
         surfaces = {NORMAL: lambda p: p.replace(SPACE, " ").encode(), BYTE: lambda p: bytes([int(p[1:-1], 16)]),
                     CONTROL: lambda p: b"", UNKNOWN: lambda p: " ⁇ ".encode()}
         self.surfaces = [surfaces[p.type](p.piece) for p in model.pieces]
-        # A part ends before a blank and around a line break, unless some piece reaches across.
+        # A text is cut before blanks and around line breaks, unless some piece reaches across.
+        blank = SPACE if spec.escape_whitespaces else " "
         longer = [p.piece for p in model.pieces if p.type == NORMAL and len(p.piece) > 1]
-        breaks = "" if any("\n" in p for p in longer) else "\n"
-        across = any(SPACE in p.lstrip(SPACE) for p in longer)
-        self.parts = re.compile(r"(?s:.+)" if across else rf"{breaks}{'|' if breaks else ''}{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.cut_blanks = not any(blank in p.lstrip(blank) for p in longer)
+        self.cut_breaks = not any("\n" in p for p in longer)
+        self.known: dict[str, bytes] = {}  # the ids of a part, as 32-bit integers
         # Merges the characters of parts that are normalised already.
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
         self.merger = SentencePieceProcessor(model_proto=model.SerializeToString())
@@ -101,7 +100,7 @@ class PieceModel:
             text, starts = self._replaced(text)
         if text and self.dummy_prefix:
             text, starts = " " + text, np.r_[starts[0], starts]
-        return (text.replace(" ", SPACE) if self.escape else text), starts
+        return text, starts
 
     def _replaced(self, text: str) -> tuple[str, np.ndarray]:
         data, at, out, starts = text.encode(), 0, [], []
@@ -130,21 +129,48 @@ class PieceModel:
 
         All bytes of a character that no piece covers have the span of that character.
         """
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        normal = [self.normalize(t) for t in texts]
-        parts = [self.parts.findall(n) for n, _ in normal]
-        new = list({p for own in parts for p in own if p not in known})
-        known.update(zip(new, map(tuple, self.merger.encode(new, num_threads=1))))
+        if not texts:
+            return []
+        normal, starts = zip(*map(self.normalize, texts))
+        data = [n.encode() for n in normal]
+        bounds = np.r_[0, np.cumsum([len(d) for d in data])]
+        codes, found, first_parts = self._parts(b"".join(data), bounds)
+        sizes = np.array([len(f) // 4 for f in found], np.int64)
+        pool = np.frombuffer(b"".join(found), np.int32)
+        # Every part takes its run of ids out of the pool.
+        taken = sizes[codes]
+        ends = np.r_[0, np.cumsum(taken)]
+        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], taken) + np.arange(ends[-1])]
         out = []
-        for own, (_, starts) in zip(parts, normal):
-            ids = np.fromiter(chain.from_iterable([known[p] for p in own]), np.int32)
-            advance = self.advances[ids]
-            ends = np.cumsum(advance)
-            out.append((ids, starts[ends - np.maximum(advance, 1)], starts[ends]))
+        for own, places in zip(np.split(ids, ends[first_parts[1:-1]]), starts):
+            advance = self.advances[own]
+            after = np.cumsum(advance)
+            out.append((own, places[after - np.maximum(advance, 1)], places[after]))
         return out
 
+    def _parts(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """Cut normalised texts, given as one string and their bounds in it.
+
+        Returns the number of every part's distinct string, the ids of each distinct string, and
+        the first part of each text.
+        """
+        cut = np.zeros(len(data) + 1, bool)
+        before, here = np.frombuffer(data, np.uint8)[:-1], np.frombuffer(data, np.uint8)[1:]
+        if self.cut_blanks:
+            # A blank may join one before it, also one written as U+2581, whose last byte is 0x81.
+            cut[1:-1] = (here == 0x20) & (before != 0x20) & (before != 0x81)
+            if self.cut_breaks:
+                cut[1:-1] |= (here == 0x0A) | (before == 0x0A)
+        cut[bounds] = True
+        places = np.flatnonzero(cut)
+        strings = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        names, known = strings.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [n for n in names if n not in known]
+        known.update(zip(new, [array("i", ids).tobytes() for ids in self.merger.encode(new, num_threads=1)]))
+        return strings.indices.to_numpy(), [known[n] for n in names], np.searchsorted(places, bounds)
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are not valid UTF-8 become U+FFFD one by one."""
         surfaces = self.surfaces
