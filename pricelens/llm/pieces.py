@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from pricelens.llm.batches import portions
 
 SPACE = "▁"  # stands for a blank inside pieces
-REMEMBERED = 500_000  # parts kept by a worker before it starts over
+REMEMBERED = 100_000  # parts kept by a worker before it starts over
 
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
