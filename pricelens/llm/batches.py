@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 
 
 def portions(batch: pa.RecordBatch, values: pa.Array, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The batch in slices with about ``most`` bytes or items of ``values`` (texts or lists without nulls)."""
+    """The batch in slices with about ``most`` bytes or items of ``values`` (texts or lists; nulls have none)."""
     sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.list_value_length(values)
     start = total = 0
-    for i, n in enumerate(accumulate(sizes.to_pylist())):
+    for i, n in enumerate(accumulate(pc.fill_null(sizes, 0).to_pylist())):
         if n - total > most:
             yield batch.slice(start, i + 1 - start)
             start, total = i + 1, n

@@ -209,7 +209,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _model(model)
         for batch in batches:
-            for part in portions(batch, batch["text"]):
+            for part in portions(batch, batch["text"], most=1_000_000):
                 found = encoder.encode(part["text"].to_pylist())
                 ids, starts, ends = zip(*found)
                 yield pa.RecordBatch.from_arrays(
@@ -225,11 +225,14 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _model(model)
         for batch in batches:
-            for part in portions(batch, batch["ids"]):
-                flat, sizes = part["ids"].flatten().to_numpy(zero_copy_only=False), part["ids"].value_lengths().to_numpy(zero_copy_only=False)
+            for part in portions(batch, batch["row"].field(place)):
+                lists = part["row"].field(place)
+                flat, sizes = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 texts = [decoder.decode(x.tolist()) for x in np.split(flat, np.cumsum(sizes)[:-1])]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.string())], ["row", "decoded"])
 
-    packed = encoded.select(F.struct("*").alias("row"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
+    # The ids travel once, inside the row.
+    place = encoded.columns.index(ids)
+    packed = encoded.select(F.struct("*").alias("row"))
     shape = packed.select("row", F.lit("").alias("decoded")).schema
     return packed.mapInArrow(run, shape).select("row.*", "decoded")

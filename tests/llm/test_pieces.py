@@ -63,3 +63,5 @@ def test_tables(spark):
     found = decode(encode(docs, model), model).collect()
     assert sorted((repr(r.doc.doc_id), r.decoded) for r in found) == sorted((repr(i), sp.decode(sp.encode(t or ""))) for i, t, _ in rows)
     assert decode(encode(docs.limit(0), model), model).count() == 0
+    missing = spark.createDataFrame([(1, None), (2, [300])], "doc_id long, ids array<int>")
+    assert [r.decoded for r in decode(missing, model).orderBy("doc_id").collect()] == ["", sp.decode([300])]
