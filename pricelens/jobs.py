@@ -378,20 +378,31 @@ def apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows staged per routed delivery, zero included."""
-    from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files, ingest_report as report
+    """Rows staged per routed delivery, zero included, with the crosswalks as they are."""
+    from pricelens.plans.run import apply_feeds as run_feeds, ingest_report as report
 
     batch, store = _batch(spark, folder, keep=True)
-    store, _ = apply_mapping_files(batch, store, _settings())
     return report(batch, run_feeds(batch, store, _settings()))
 
 
 def run_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """A full run over the delivered rows; returns the merged price history."""
-    from pricelens.plans.run import run_batch as run
+    """A full run over the delivered rows; returns the merged price history.
+
+    All tables of the run (crosswalks, freshness, rejects, reports, ledger) are
+    written into a fresh folder under the shared ``spark.checkpoint.dir``.
+    """
+    import uuid
 
-    res = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), _store(spark, folder), _settings())
-    return res.prices()
+    from pricelens.plans.run import commit_run, run_batch as run
+    from pricelens.session import checkpoint_dir
+    from pricelens.streaming import prices as stream
+
+    root = f"{checkpoint_dir(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
+    store = _store(spark, folder)
+    stream.seed_history(_t(spark, folder, "prices_storage"), f"{root}/prices_storage")
+    result = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store, _settings())
+    commit_run(result, store, root, "1", NOW)
+    return stream.read_history(spark, f"{root}/prices_storage")
 
 
 def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:

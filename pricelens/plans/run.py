@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.merge import merge_insert_new
 from pricelens.plans import publish
-from pricelens.plans.store import materialize
+from pricelens.plans.store import apply_stock_batch, materialize, overwrite_partitions, record_consumed
 from pricelens.sources import sheet_feeds, text_feeds
 from pricelens.sources.feed import FeedOutput
 from pricelens.sources.routing import deliveries, route_files, route_mapping_files, unrouted
+from pricelens.streaming.prices import fold_batch
 from pricelens.tables import OFFER_NAMES
 
 
@@ -45,6 +48,7 @@ class Settings:
     now: dt.datetime
     threshold: float = text_feeds.STOCK_VALUE_THRESHOLD
     own_supplier: int | None = None
+    own_dealer: str | None = None  # the owner's name in workbooks that list every dealer
     collect_stocks: bool = False
 
 
@@ -62,9 +66,20 @@ class Batch:
     mapping_sheets: DataFrame
 
 
-# Feed transforms by format: (batch, store, settings) -> FeedOutput.
 FeedFn = Callable[[Batch, Store, Settings], FeedOutput]
 
+def _learning(output: FeedOutput, platformcodes: DataFrame) -> FeedOutput:
+    return replace(output, platformcodes=platformcodes)
+
+
+def _medlineklg(b: Batch, s: Store, c: Settings) -> FeedOutput:
+    output, rivalcodes, platformcodes = sheet_feeds.feed_medlineklg(
+        b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.run_date, c.now,
+        c.own_dealer)
+    return replace(output, rivalcodes=rivalcodes, platformcodes=platformcodes)
+
+
+# Feed transforms by format.
 FEEDS: dict[str, FeedFn] = {
     "iacsv": lambda b, s, c: text_feeds.feed_iacsv(b.lines, b.routed, c.run_date, c.threshold),
     "eprica": lambda b, s, c: text_feeds.feed_eprica(b.lines, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
@@ -75,15 +90,14 @@ FEEDS: dict[str, FeedFn] = {
     "iametr": lambda b, s, c: sheet_feeds.feed_iametr(b.sheets, b.routed, c.run_date),
     "yugfarm": lambda b, s, c: sheet_feeds.feed_yugfarm(b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "april": lambda b, s, c: sheet_feeds.feed_april(b.sheets, b.routed, s.products, c.run_date),
-    "farmnet": lambda b, s, c: sheet_feeds.feed_farmnet(b.sheets, b.routed, s.platforms, s.platformcodes, s.products, c.run_date, c.now)[0],
+    "farmnet": lambda b, s, c: _learning(*sheet_feeds.feed_farmnet(b.sheets, b.routed, s.platforms, s.platformcodes, s.products, c.run_date, c.now)),
     "pharmmarket": lambda b, s, c: sheet_feeds.feed_pharmmarket(b.sheets, b.routed, c.run_date),
     "top1000": lambda b, s, c: sheet_feeds.feed_top1000(b.sheets, b.routed, s.formats, c.run_date),
     "manuscript": lambda b, s, c: sheet_feeds.feed_manuscript(b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "katrenvrn": lambda b, s, c: sheet_feeds.feed_katrenvrn(b.sheets, b.routed, c.run_date),
     "april_krd": lambda b, s, c: sheet_feeds.feed_april_krd(b.sheets, b.routed, c.run_date),
-    "fefivemin": lambda b, s, c: sheet_feeds.feed_fefivemin(b.sheets, b.routed, s.platformcodes, s.products, c.now)[0],
-    "medlineklg": lambda b, s, c: sheet_feeds.feed_medlineklg(
-        b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.run_date, c.now)[0],
+    "fefivemin": lambda b, s, c: _learning(*sheet_feeds.feed_fefivemin(b.sheets, b.routed, s.platformcodes, s.products, c.now)),
+    "medlineklg": _medlineklg,
 }
 
 
@@ -133,7 +147,7 @@ def apply_feeds(batch: Batch, store: Store, settings: Settings, registry: dict[s
     spark = batch.routed.sparkSession
     outputs = {fmt: fn(batch, store, settings) for fmt, fn in registry.items()}
     offers = None
-    rejects = spark.createDataFrame([], "path string, modified timestamp, position int, reason string")
+    rejects = spark.createDataFrame([], "path string, modified timestamp, position bigint, reason string")
     notes = spark.createDataFrame([], "path string, modified timestamp, note string")
     for fmt, out in outputs.items():
         offers = out.offers if offers is None else offers.unionByName(out.offers)
@@ -153,6 +167,13 @@ def ingest_report(batch: Batch, staged: Staged) -> DataFrame:
     )
 
 
+def add_learned(codes: DataFrame, learned: list[DataFrame | None], now: dt.datetime) -> DataFrame:
+    """The crosswalk ``codes`` with the unseen keys of the crosswalks that feeds returned."""
+    keys = [c for c in codes.columns if c != "lastupd"]
+    found = [f.select(*keys) for f in learned if f is not None]
+    return merge_insert_new(codes, reduce(DataFrame.union, found), keys, F.lit(now)) if found else codes
+
+
 @dataclass
 class RunResult:
     """Everything one run produces; nothing is written here."""
@@ -167,6 +188,7 @@ class RunResult:
     links: DataFrame
     store: Store
     consumed: DataFrame
+    unmatched: DataFrame
 
     def prices(self) -> DataFrame:
         """The price history with this run's minima merged in (computed on call)."""
@@ -194,6 +216,9 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
     platform_lists = batch.routed.where(F.col("format") == "iacsv").select("path", "modified")
     iacsv = staged.offers.join(platform_lists, ["path", "modified"], "left_semi")
     platformcodes = publish.learn_platform_codes(iacsv, store.products, store.platforms, store.platformcodes, settings.now)
+    outputs = staged.per_format.values()
+    rivalcodes = add_learned(rivalcodes, [o.rivalcodes for o in outputs], settings.now)
+    platformcodes = add_learned(platformcodes, [o.platformcodes for o in outputs], settings.now)
     stocks = publish.publish_stocks(offers, store.formats, store.links) if settings.collect_stocks else None
     links = publish.publish_freshness(offers, store.formats, store.links)
     return RunResult(
@@ -210,6 +235,8 @@ def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Setti
         # consumed; unmatched ones and unknown formats stay for the next run.
         consumed=batch.routed.where(F.col("format").isin(list(FEEDS))).select("path", "modified").unionByName(
             batch.mapping.select("path", "modified")),
+        unmatched=batch.unrouted.select("path", "modified", F.lit("no matching mask").alias("reason")).unionByName(
+            staged.unknown_format.select("path", "modified", F.lit("unknown format").alias("reason"))),
     )
 
 
@@ -220,20 +247,21 @@ def commit_run(result: RunResult, store: Store, path: str, batch_id: str, when:
     - ``rivalcodes``, ``platformcodes``, ``rivalconnections``: new snapshots
       under ``<table>/batch=<id>``.
     - ``stocks_storage``: blended once per batch id (when stocks were collected).
-    - ``offers_rejected`` and ``ingest_report``: appended for inspection.
+    - ``offers_rejected``, ``delivery_notes``, ``deliveries_unmatched`` and
+      ``ingest_report``: what the batch set aside and staged, for inspection.
     - ``ledger``: the consumed deliveries, written only after all of the above.
-    """
-    from pricelens.plans.store import apply_stock_batch, materialize, record_consumed
-    from pricelens.streaming.prices import fold_batch
 
+    Committing a batch again replaces its own rows and leaves all others.
+    """
     # Levels compare across the whole run, as in price publishing.
     fold_batch(result.offers, f"{path}/prices_storage", store.products, store.costs, store.formats, within=())
-    for table, df in (("rivalcodes", result.rivalcodes), ("platformcodes", result.platformcodes),
-                      ("rivalconnections", result.links)):
-        materialize(df).withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(
-            f"{path}/{table}")
+    per_batch = {
+        "rivalcodes": result.rivalcodes, "platformcodes": result.platformcodes, "rivalconnections": result.links,
+        "offers_rejected": result.rejects, "delivery_notes": result.notes, "deliveries_unmatched": result.unmatched,
+        "ingest_report": result.report,
+    }
+    for table, df in per_batch.items():
+        overwrite_partitions(materialize(df).withColumn("batch", F.lit(batch_id)), f"{path}/{table}", "batch")
     if result.stocks is not None:
         apply_stock_batch(result.stocks, f"{path}/stocks_storage", f"{path}/batches", batch_id)
-    result.rejects.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{path}/offers_rejected")
-    result.report.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{path}/ingest_report")
     record_consumed(result.consumed, f"{path}/ledger", when)

@@ -75,20 +75,26 @@ def apply_stock_batch(batch_stocks: DataFrame, store_path: str, ledger_path: str
 
     The blend (integer half-sum) is not idempotent, so the ledger decides:
     a batch id already recorded is skipped and ``False`` returned. Only the
-    days the batch touches are rewritten; the ledger entry is written last,
-    after the data.
+    days the batch touches are rewritten. The blended days are first kept
+    beside the history and recorded, so a run that stopped while it replaced
+    them is completed from there and never blends its own result again.
     """
     from pricelens.operators.merge import merge_blend
     from pricelens.tables import STOCK_KEY
 
     spark = batch_stocks.sparkSession
-    done = applied_batches(spark, ledger_path, "stocks").where(F.col("batch_id") == batch_id)
-    if done.limit(1).count() > 0:
+    recorded = lambda kind: not applied_batches(spark, ledger_path, kind).where(F.col("batch_id") == batch_id).isEmpty()
+    if recorded("stocks"):
         return False
-    batch = materialize(batch_stocks.select(*STOCK_KEY, "stock"))
-    old = read_or_empty(spark, store_path, STOCK_SCHEMA).select(*STOCK_KEY, "stock")
-    touched = old.join(batch.select("date").distinct(), "date", "left_semi")
-    blended = materialize(merge_blend(touched, batch, STOCK_KEY, "stock"))
+    blended_path = f"{store_path.rstrip('/')}_blended"
+    if not recorded("stocks blended"):
+        batch = materialize(batch_stocks.select(*STOCK_KEY, "stock"))
+        old = read_or_empty(spark, store_path, STOCK_SCHEMA).select(*STOCK_KEY, "stock")
+        touched = old.join(batch.select("date").distinct(), "date", "left_semi")
+        blended = merge_blend(touched, batch, STOCK_KEY, "stock").withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(blended, blended_path, "batch")
+        append_ledger(spark, ledger_path, batch_id, "stocks blended")
+    blended = read_or_empty(spark, blended_path, STOCK_SCHEMA + ", batch string").where(F.col("batch") == batch_id).drop("batch")
     overwrite_partitions(blended, store_path, "date")
     append_ledger(spark, ledger_path, batch_id, "stocks")
     return True
@@ -96,6 +102,8 @@ def apply_stock_batch(batch_stocks: DataFrame, store_path: str, ledger_path: str
 
 def record_consumed(deliveries: DataFrame, ledger_path: str, when: dt.datetime) -> None:
     """Append consumed deliveries ``(path, modified)`` to the intake ledger with
-    their processing time; call only after the run's results are written."""
-    deliveries.select("path", "modified").distinct().withColumn("processed", F.lit(when)).write.mode(
+    their processing time, unless they are in it; call only after the run's results are written."""
+    known = materialize(read_or_empty(deliveries.sparkSession, ledger_path, "path string, modified timestamp, processed timestamp"))
+    new = deliveries.select("path", "modified").distinct().join(known, ["path", "modified"], "left_anti")
+    new.withColumn("processed", F.lit(when)).write.mode(
         "append").parquet(ledger_path)

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from pricelens.tables import conform_offers
 
-REJECT_SCHEMA = "path string, modified timestamp, position int, reason string"
+REJECT_SCHEMA = "path string, modified timestamp, position bigint, reason string"
 
 
 @dataclass
 class FeedOutput:
     """Staged offers of a feed, rows it rejected (with a reason), and notes
-    about whole deliveries (for example a missing column)."""
+    about whole deliveries (for example a missing column). Feeds that learn
+    foreign keys also give the crosswalks with those keys added."""
 
     offers: DataFrame
     rejects: DataFrame | None = None
     notes: DataFrame | None = None
+    rivalcodes: DataFrame | None = None
+    platformcodes: DataFrame | None = None
 
 
 def routed_rows(rows: DataFrame, routed: DataFrame, fmt: str) -> DataFrame:
@@ -39,7 +42,7 @@ def split_outcome(parsed: DataFrame, reason: Column, position: str) -> tuple[Dat
     tagged = parsed.withColumn("_reason", reason)
     good = tagged.where(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.where(F.col("_reason").isNotNull()).select(
-        "path", "modified", F.col(position).cast("int").alias("position"), F.col("_reason").alias("reason")
+        "path", "modified", F.col(position).cast("bigint").alias("position"), F.col("_reason").alias("reason")
     )
     return good, bad
 

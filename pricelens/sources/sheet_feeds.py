@@ -38,8 +38,13 @@ def _rows(sheets: DataFrame, routed: DataFrame, fmt: str, start_row: int) -> Dat
 
 
 def _position():
-    # Row position of a sheet row, unique within a delivery.
-    return F.col("sheet_idx") * F.lit(1 << 20) + F.col("row")
+    # Row position of a sheet row, unique within a delivery: a sheet has at most 2^20 rows.
+    return F.col("sheet_idx").cast("bigint") * F.lit(1 << 20) + F.col("row")
+
+
+def _cell_position():
+    # Position of the cell in ``col``, unique within a delivery: a row has at most 2^14 cells.
+    return _position() * F.lit(1 << 14) + F.col("col")
 
 
 def _simple(sheets: DataFrame, routed: DataFrame, fmt: str, start_row: int, price_col: int,
@@ -151,8 +156,8 @@ def _configured_slice(rows: DataFrame, formats: DataFrame, fmt: str) -> DataFram
     rng = bounded_broadcast(
         configured_column_range(formats).where(F.col("format") == fmt).select(F.col("mask"), "lo", "hi")
     )
-    j = rows.join(rng, "mask", "inner").where(F.col("hi") >= F.col("lo"))
     start = F.greatest(F.col("lo"), F.lit(1))
+    j = rows.join(rng, "mask", "inner").where((F.col("hi") >= F.col("lo")) & (F.col("hi") >= start))
     sliced = F.slice(F.col("cells"), start, F.col("hi") - start + 1)
     return j.select("*", F.posexplode_outer(sliced).alias("_p", "c")).where(F.col("c").isNotNull()).withColumn(
         "col", F.col("_p") + start - 1
@@ -239,7 +244,7 @@ def feed_iametr(sheets, routed, run_date) -> FeedOutput:
     )
     j = cells.join(heads, [*SHEET_KEY, "col"], "left")
     parsed = j.select(
-        "path", "modified", "mask", (_position() * 64 + F.col("col")).alias("_pos"),
+        "path", "modified", "mask", _cell_position().alias("_pos"),
         normalize_code(cell_text(0)).alias("code"), to_money(F.col("c.num")).alias("price"),
         "id1", F.col("sheet").alias("id2"), parse_date(F.col("_stamp"), "d.M.yyyy H:m:s").alias("dateprice"),
     )
@@ -259,7 +264,7 @@ def feed_pharmmarket(sheets, routed, run_date) -> FeedOutput:
     )
     j = cells.join(heads, [*SHEET_KEY, "col"], "left")
     parsed = j.select(
-        "path", "modified", "mask", (_position() * 64 + F.col("col")).alias("_pos"),
+        "path", "modified", "mask", _cell_position().alias("_pos"),
         normalize_code(cell_text(2)).alias("code"), to_money(F.col("c.num")).alias("price"),
         "id1", parse_date(F.col("_stamp"), "d.M.yyyy").alias("dateprice"),
     )
@@ -389,20 +394,18 @@ def feed_fefivemin(sheets, routed, platformcodes, products, now) -> tuple[FeedOu
     return FeedOutput(staged(out), bad), new_codes
 
 
-# The owner's dealer name in platform workbooks that list every dealer's offers.
-OWN_DEALER = "Гранд Капитал Клд"
 MEDLINE_PLATFORM = "медлайн"
 
 
 def feed_medlineklg(sheets, routed, formats, links, rivalcodes, platforms, platformcodes, products, run_date, now,
-                    own_dealer: str = OWN_DEALER) -> tuple[FeedOutput, DataFrame, DataFrame]:
+                    own_dealer: str | None) -> tuple[FeedOutput, DataFrame, DataFrame]:
     """Platform workbooks listing every dealer's offers (from row 1): price in
     column 1, dealer in column 4, barcode 18, dealer code 28, platform product
     37 and maker 38. Rows of configured dealers (stripped name) and the owner
-    are read.
+    are read; without ``own_dealer``, the owner's name among the dealers, nothing is learned.
 
     First both crosswalks learn: the owner's rows whose code is catalogued
-    are linked, within the same file, to configured dealers' rows with the
+    are linked, within the same delivery, to configured dealers' rows with the
     same platform product and maker, or the same non-blank barcode; the links
     give the owner's platform key and the dealer's code (unseen keys only).
     Then offers resolve through the updated crosswalks, by dealer code and by
@@ -414,29 +417,31 @@ def feed_medlineklg(sheets, routed, formats, links, rivalcodes, platforms, platf
 
     rows = _rows(sheets, routed, "medlineklg", 1)
     dealers = formats.where(F.col("format") == "medlineklg").select("mask", F.col("id1").alias("_dealer")).unionByName(
-        routed.where(F.col("format") == "medlineklg").select("mask").distinct().withColumn("_dealer", F.lit(own_dealer)))
+        routed.where(F.col("format") == "medlineklg").select("mask").distinct().withColumn("_dealer", F.lit(own_dealer).cast("string")))
     t = rows.select(
         "path", "modified", "mask", _position().alias("_pos"), F.col("cells"),
         cell_price(1).alias("_num"), cell_text(4).alias("id1"), strip_unicode(cell_text(4)).alias("_dealer"),
         cell_text(18).alias("ean"), cell_text(28).alias("extcode"),
         numeric_code(cell(37).getField("num")).alias("product_id"), numeric_code(cell(38).getField("num")).alias("producer_id"),
     ).join(bounded_broadcast(dealers.distinct()), ["mask", "_dealer"], "left_semi")
-    good, bad = split_outcome(t, F.when(F.col("product_id").isNull() | F.col("producer_id").isNull(), "bad_platform_ids"), "_pos")
+    good, bad = split_outcome(t, F.when(F.col("product_id").isNull() | F.col("producer_id").isNull(), "bad_platform_ids")
+                              .when(F.col("_num").isNull(), "bad_price"), "_pos")
     pids = platform_ids(platforms, MEDLINE_PLATFORM)
     pid_col = F.explode(F.array(*[F.lit(p).cast("bigint") for p in pids]))
     prod = products.select(F.col("id"), F.col("code").alias("extcode"))
     us = good.where(F.col("id1") == own_dealer).join(prod, "extcode", "inner").select(
-        F.col("path").alias("u_path"), "id", F.col("product_id").alias("u_prod"),
+        F.col("path").alias("u_path"), F.col("modified").alias("u_modified"), "id", F.col("product_id").alias("u_prod"),
         F.col("producer_id").alias("u_mf"), F.col("ean").alias("u_ean"))
     f = bounded_broadcast(formats.select(F.col("id1"), "mask", "kodpost"))
     configured = good.join(f, ["id1", "mask"], "inner").select(
-        F.col("path").alias("c_path"), F.col("product_id").alias("c_prod"), F.col("producer_id").alias("c_mf"),
+        F.col("path").alias("c_path"), F.col("modified").alias("c_modified"), F.col("product_id").alias("c_prod"), F.col("producer_id").alias("c_mf"),
         F.col("ean").alias("c_ean"), F.col("extcode").alias("c_ext"), "kodpost")
-    # Two equi-joins within the same file, unioned (never one join on an OR).
-    by_key = us.join(configured, (F.col("u_path") == F.col("c_path")) & (F.col("u_prod") == F.col("c_prod"))
+    # Two equi-joins within the same delivery, unioned (never one join on an OR).
+    same = (F.col("u_path") == F.col("c_path")) & (F.col("u_modified") == F.col("c_modified"))
+    by_key = us.join(configured, same & (F.col("u_prod") == F.col("c_prod"))
                      & (F.col("u_mf") == F.col("c_mf")), "inner")
     by_ean = us.where(F.coalesce(F.trim("u_ean"), F.lit("")) != "").join(
-        configured, (F.col("u_path") == F.col("c_path")) & (F.col("u_ean") == F.col("c_ean")), "inner")
+        configured, same & (F.col("u_ean") == F.col("c_ean")), "inner")
     pick = ["id", "u_prod", "u_mf", F.col("c_ext").alias("extcode"), "kodpost"]
     by_key, by_ean = by_key.select(*pick), by_ean.select(*pick)
     linked = by_key.unionByName(by_ean)

@@ -102,7 +102,7 @@ def test_dealer_workbook_links_owner_rows(spark):
         return cells
 
     rows = [[E] * 39,
-            row(50, sheet_feeds.OWN_DEALER, "460", "000001", 11, 21),
+            row(50, "Мы", "460", "000001", 11, 21),
             row(55, "Дилер-1", "", "D-9", 11, 21),
             row(60, "Дилер-1 ", "", "D-8", 12, 22),
             row(70, "Чужой", "460", "D-7", 11, 21)]
@@ -115,9 +115,20 @@ def test_dealer_workbook_links_owner_rows(spark):
     empty_pc = spark.createDataFrame([], "id bigint, pid bigint, ext_prodid string, ext_mfid string, lastupd timestamp")
     out, rc, pc = sheet_feeds.feed_medlineklg(
         sheets, _routed(spark, path, "medline", "medlineklg"), formats, links, empty_rc, platforms, empty_pc, products,
-        dt.date(2027, 1, 1), dt.datetime(2027, 1, 1))
+        dt.date(2027, 1, 1), dt.datetime(2027, 1, 1), own_dealer="Мы")
     assert sorted((r.id, r.extcode, r.idrival) for r in rc.collect()) == [(1, "D-9", 3)]
     assert sorted((r.id, r.pid, r.ext_prodid, r.ext_mfid) for r in pc.collect()) == [(1, 9, "11", "21")]
     # The dealer row with the stripped name is read but joins no source (unstripped name).
     got = sorted((r.code, r.price, r.id1) for r in out.offers.collect())
     assert got == [("000001", Decimal("55.00"), "Дилер-1")]
+
+
+def test_rejects_far_into_a_workbook_have_their_own_positions(spark):
+    path = "drop/d/metr_1.xlsx"
+    head, stamps = [E] * 11 + [t("А")] + [E, t("Б")] * 50, [E] * 11 + [t("never")] + [E, t("never")] * 50
+    prices = [t("1")] + [E] * 10 + [n(5)] + [E, n(6)] * 50
+    rows = [(path, T0, sheet, f"s{sheet}", i, False, cells) for sheet in (0, 40)
+            for i, cells in ((0, head), (1, stamps), (3, prices), (4, prices))]
+    out = sheet_feeds.feed_iametr(spark.createDataFrame(rows, SHEETS), _routed(spark, path, "metr", "iametr"), dt.date(2027, 1, 1))
+    assert out.rejects.select("position").distinct().count() == out.rejects.count() == 2 * 2 * 51
+    assert out.offers.count() == 0

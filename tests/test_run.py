@@ -37,7 +37,13 @@ def test_commit_run_is_replay_safe(spark):
     prices = _rows(read_history(spark, os.path.join(path, "prices_storage")))
     stocks = _rows(read_or_empty(spark, os.path.join(path, "stocks_storage"), STOCK_SCHEMA))
     assert prices and stocks
+    tables = ("rivalcodes", "platformcodes", "rivalconnections", "offers_rejected", "delivery_notes", "deliveries_unmatched",
+              "ingest_report", "ledger")
+    count = lambda: {t: read_or_empty(spark, os.path.join(path, t), "batch string").count() for t in tables}
+    before = count()
+    assert before["rivalcodes"] and before["ingest_report"]
     run.commit_run(result, store, path, "1", NOW)
+    assert count() == before
     assert _rows(read_history(spark, os.path.join(path, "prices_storage"))) == prices
     assert _rows(read_or_empty(spark, os.path.join(path, "stocks_storage"), STOCK_SCHEMA)) == stocks
     ledger = spark.read.parquet(os.path.join(path, "ledger")).select("path", "modified").distinct()
@@ -47,3 +53,14 @@ def test_commit_run_is_replay_safe(spark):
     assert formats <= set(run.FEEDS)
     # Prices equal the run's merged history over an empty start.
     assert _rows(result.prices().where(F.lit(True))) == prices
+
+
+def test_keys_learned_by_feeds_are_added_once(spark):
+    """Made-up keys: a known one keeps its time, a new one found by two feeds comes once."""
+    old = dt.datetime(2026, 1, 1)
+    schema = "id long, pid long, ext_prodid string, ext_mfid string, lastupd timestamp"
+    codes = spark.createDataFrame([(1, 2, "a", "", old)], schema)
+    learned = spark.createDataFrame([(1, 2, "a", "", NOW), (3, 2, "b", "", NOW)], schema)
+    found = run.add_learned(codes, [learned, None, learned], NOW).select("id", F.year("lastupd")).collect()
+    assert sorted(map(tuple, found)) == [(1, 2026), (3, 2027)]
+    assert run.add_learned(codes, [None], NOW) is codes

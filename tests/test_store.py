@@ -5,6 +5,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from pricelens.plans import store
 from pricelens.plans.store import STOCK_SCHEMA, apply_stock_batch, read_or_empty, record_consumed
 from pricelens.sources.routing import pending_deliveries
 
@@ -14,16 +17,36 @@ BATCH = "date date, idrival bigint, idrivalfilial bigint, af_prodid string, af_m
 
 def test_stock_batches_blend_once(spark):
     root = tempfile.mkdtemp(prefix="stocks-")
-    store, ledger = os.path.join(root, "stocks"), os.path.join(root, "ledger")
+    path, ledger = os.path.join(root, "stocks"), os.path.join(root, "ledger")
     a = spark.createDataFrame([(DAY, 1, 2, "P", "M", 3), (DAY, 1, 2, "Q", "M", 5)], BATCH)
     b = spark.createDataFrame([(DAY, 1, 2, "P", "M", 6)], BATCH)
-    assert apply_stock_batch(a, store, ledger, "a")
-    assert apply_stock_batch(b, store, ledger, "b")
-    assert not apply_stock_batch(b, store, ledger, "b")
-    got = sorted((r.af_prodid, r.stock) for r in read_or_empty(spark, store, STOCK_SCHEMA).collect())
+    assert apply_stock_batch(a, path, ledger, "a")
+    assert apply_stock_batch(b, path, ledger, "b")
+    assert not apply_stock_batch(b, path, ledger, "b")
+    got = sorted((r.af_prodid, r.stock) for r in read_or_empty(spark, path, STOCK_SCHEMA).collect())
     assert got == [("P", 4), ("Q", 5)]
 
 
+def test_stopped_stock_batch_is_completed(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stocks-")
+    path, ledger = os.path.join(root, "stocks"), os.path.join(root, "ledger")
+    apply_stock_batch(spark.createDataFrame([(DAY, 1, 2, "P", "M", 3)], BATCH), path, ledger, "a")
+    batch = spark.createDataFrame([(DAY, 1, 2, "P", "M", 7)], BATCH)
+    record = store.append_ledger
+
+    def stop(spark, path, batch_id, kind, when=None):
+        if kind == "stocks":
+            raise RuntimeError("stopped")
+        record(spark, path, batch_id, kind, when)
+
+    monkeypatch.setattr(store, "append_ledger", stop)
+    with pytest.raises(RuntimeError):
+        apply_stock_batch(batch, path, ledger, "b")
+    monkeypatch.undo()
+    assert apply_stock_batch(batch, path, ledger, "b")
+    assert [r.stock for r in read_or_empty(spark, path, STOCK_SCHEMA).collect()] == [5]
+
+
 def test_ledger_hides_consumed_deliveries(spark):
     root = tempfile.mkdtemp(prefix="ledger-")
     t0, t1 = dt.datetime(2026, 12, 1, 8), dt.datetime(2026, 12, 2, 8)
