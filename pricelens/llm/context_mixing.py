@@ -1,30 +1,37 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
-
-A text is read as its lower-cased words and one end. A word is spelled byte by byte, in
-few binary choices each. Three predictors count how often a choice went either
-way after the choices before it in the byte and a hashed context: the last two
-bytes, the last four, and the word so far. Their predictions are added in the logistic
-domain with weights that a gate selects by how often each context was seen, and a
-table of observed outcomes refines the sum. The product of the choices' probabilities is
-that of the word; a frequent word is predicted by its count as well. Last, each text
-adapts the model to itself: words that it has used before become likelier, to the
-degree that this pays off over the whole text.
-
-Every training text is counted: tasks count into tables of a fixed size, which are then
-added up. The weights and the refinement, some thousand numbers, are learned online
-from a bounded sample. All is frozen before scoring, so a text's score
-doesn't depend on its neighbours or on the order of the rows.
+"""Language-model scores from hashed contexts of words and of bytes.
+
+A text is read as its lower-cased words and one end. A word's probability mixes what followed
+the last two words in training, what followed the last word, how often the word occurred at
+all, and how it is spelled. Every occurrence in the running text is counted. The counts
+are spread over tasks by the hash of context and word; tasks become more, not fuller, as the corpus grows.
+
+A word is spelled byte by byte, in few binary choices each. Three predictors count how often
+a choice went either way after the choices before it in the byte and a hashed
+context: the last two bytes, the last four, and the word so far. Their predictions are added in
+the logistic domain with weights that a gate selects by how often each context was
+seen, and a table of observed outcomes refines the sum. Spelling matters for rare words, so each
+different word of the training texts is counted once. The first two contexts are limited by the
+alphabet and shared by all tasks; words are dealt out by their first bytes, so that each task has all
+counts after its own beginnings.
+
+Last, each text adapts the model to itself: contexts of words get the weight, and words
+that it has used before become likelier, to the degree that this pays off over the whole text.
+The weights and the refinement of the spelling, some thousand numbers, are learned online from a bounded
+sample of words. All is frozen before scoring, so a text's score doesn't depend on
+its neighbours or on the order of the rows.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +39,19 @@ from pricelens.llm.batches import portions
 from pricelens.plans.store import materialize
 
 CONTEXTS = 3
-SLOT_BITS = 20  # slots per predictor
+SHARED = 2  # of them are short contexts, whose number the alphabet limits
+SLOT_BITS = 22  # slots per predictor
 PARTS = 64  # in which tables travel
 BLOCK = 1 << 14
 PORTION = 1 << 20  # a longer word is spelled in portions of this many bytes
 SLICE_BYTES = 6_000_000  # of texts that a task reads at a time
 SAMPLE_BYTES = 400_000
-HEAD_WORDS = 100_000  # frequent words whose counts every task knows
-DISCOUNT = 0.75  # taken off the count of a frequent word
+START_BYTES = 4  # words that begin with the same bytes are spelled in one task
+TASK_WORDS = 200_000  # different words that a task spells
+TASK_KEYS = 4_000_000  # sequences of words that a task counts
+KEY_BYTES = 5  # of a hash, to tell sequences in one task apart
+DISCOUNT = 0.75  # taken off the count of a word and left to the spelling
+TRUST = (5.0, 100.0, 10_000.0)  # occurrences of a context that weigh as much as the shorter context
 REUSE = (0.01, 0.1, 0.3, 0.6, 0.95)  # shares of a text's words that may repeat earlier ones
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -125,13 +137,13 @@ def spellings(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.frombuffer(b"".join(data), np.uint8), np.repeat(owner, [len(x) for x in data])
 
 
-def count_bits(data: np.ndarray, code: ByteCode, counts: np.ndarray) -> None:
-    """Add the outcomes of all choices to ``counts[predictor, 2 * slot + bit]``."""
+def count_bits(data: np.ndarray, code: ByteCode, counts: np.ndarray, predictors: Sequence[int] = range(CONTEXTS)) -> None:
+    """Add the outcomes of all choices to ``counts[i, 2 * slot + bit]`` for the i-th of ``predictors``."""
     slots, one = contexts(data), counts.dtype.type(1)
     for at in range(0, len(data), BLOCK):
         for _, bit, _, index in code.choices(data[at : at + BLOCK], slots[:, at : at + BLOCK]):
-            for k in range(CONTEXTS):
-                np.add.at(counts[k], index[k] << 1 | bit, one)
+            for i, k in enumerate(predictors):
+                np.add.at(counts[i], index[k] << 1 | bit, one)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -228,6 +240,7 @@ def adapted(chance: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
     For each share in ``REUSE``, that share of a word's probability comes from the words before it
     in the text. The text's probability is the average over all shares, so the best one prevails.
+    ``chance`` may have several rows, one for each model; the average is over them, too.
     """
     n, total = len(sizes), len(word)
     text = np.repeat(np.arange(n), sizes)
@@ -240,33 +253,94 @@ def adapted(chance: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> np.ndarr
     with np.errstate(divide="ignore"):
         again = np.log2(used / np.maximum(position, 1))
     sums = []
-    for share in REUSE:
-        each = np.logaddexp2(again + np.log2(share), chance + np.log2(1 - share))
-        sums.append(np.bincount(text, np.where(position > 0, each, chance), minlength=n))
-    return np.logaddexp2.reduce(sums) - np.log2(len(REUSE))
+    for own in np.atleast_2d(chance):
+        for share in REUSE:
+            each = np.logaddexp2(again + np.log2(share), own + np.log2(1 - share))
+            sums.append(np.bincount(text, np.where(position > 0, each, own), minlength=n))
+    return np.logaddexp2.reduce(sums) - np.log2(len(sums))
 
 
-def count_texts(texts: DataFrame, code: ByteCode) -> DataFrame:
-    """One pass over the training texts: bit counts in parts, and words with their counts.
+def read_slices(rows: DataFrame) -> DataFrame:
+    """Texts in slices of bounded size, one row each: the different ``words`` and, for all texts joined, the ``tokens`` (numbers of words).
 
-    Each task gives its own counts: rows of ``part`` with ``counts``, and rows of ``words`` (XXH64) with ``tallies``.
+    ``n`` has how often each word occurs in training texts, and ``last`` how often it ends one.
     """
+    kind = dict(rows.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int32)
-        shape = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("words", pa.list_(pa.int64())), ("tallies", pa.list_(pa.int64()))])
-        any_text = False
-        for batch in (part for whole in batches for part in portions(whole, whole["text"], SLICE_BYTES)):
-            words, every = _number([read_words(t) for t in batch["text"].to_pylist()])
-            any_text |= batch.num_rows > 0
-            for data, _ in spellings(words):  # each once a slice: rare words are what has to be spelled
-                count_bits(data, code, counts)
-            yield pa.RecordBatch.from_pylist([{"words": _hashes(words), "tallies": np.bincount(every, minlength=len(words))}], shape)
-        if any_text:
-            for i, part in enumerate(np.split(counts.reshape(-1), PARTS)):
-                yield pa.RecordBatch.from_pylist([{"part": i, "counts": part.tobytes()}], shape)
-
-    return texts.mapInArrow(run, "part int, counts binary, words array<long>, tallies array<long>")
+        number = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for batch in portions(whole, whole["text"], SLICE_BYTES):
+                texts = [read_words(t) for t in batch["text"].to_pylist()]
+                words, every = _number(texts)
+                sizes, train = np.array([len(t) for t in texts]), ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
+                ending = every[(np.cumsum(sizes) - 1)[train & (sizes > 0)]]
+                columns = {
+                    "doc_ids": batch["doc_id"], "held_out": batch["held_out"], "sizes": pa.array(sizes, pa.int32()), "tokens": pa.array(every, pa.int32()),
+                    "words": pa.array(words, pa.binary()), "n": pa.array(np.bincount(every[np.repeat(train, sizes)], minlength=len(words)), pa.int64()),
+                    "last": pa.array(np.bincount(ending, minlength=len(words)), pa.int64())}
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([number], pa.int64())} | {
+                    k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in columns.items()})
+                number += 1
+
+    return rows.mapInArrow(run, f"slice long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens array<int>, "
+                                "words array<binary>, n array<long>, last array<long>")
+
+
+def _sequences(hashes: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed sequences of two and of three words that end at a token, and the tokens at which they do."""
+    position = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    second, third = np.flatnonzero(position > 0), np.flatnonzero(position > 1)
+    each = hashes.view(np.uint64)[tokens]
+    mixed = lambda a, b: (x := (a ^ a >> np.uint64(31)) * np.uint64(_ODD) + b) ^ x >> np.uint64(29)
+    pair = mixed(each[second - 1], each[second]) * np.uint64(_ODD)
+    ended = np.zeros(len(tokens), np.uint64)
+    ended[second] = pair
+    return pair, mixed(ended[third - 1], each[third] + np.uint64(1)) * np.uint64(_ODD), second, third
+
+
+def _lists(batch: pa.RecordBatch, i: int, *names: str) -> list[np.ndarray]:
+    return [batch[name][i].values.to_numpy(zero_copy_only=False) for name in names]
+
+
+def count_sequences(slices: DataFrame, parts: int) -> DataFrame:
+    """How often the word sequences of each slice occur in all training texts, and how often they end one.
+
+    Returns ``slice``, ``part``, ``n`` and ``last`` (packed 32-bit numbers); parts in order have the slice's different sequences in order of their hashes.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, number in enumerate(batch["slice"].to_pylist()):
+                tokens, sizes, held_out = _lists(batch, i, "tokens", "sizes", "held_out")
+                pair, triple, second, third = _sequences(_hashes(batch["words"][i].values.to_pylist()), tokens, sizes)
+                keys, at = np.unique(np.r_[pair, triple], return_inverse=True)
+                train, ends = np.repeat(~held_out.astype(bool), sizes), np.zeros(len(tokens), bool)
+                ends[(np.cumsum(sizes) - 1)[sizes > 0]] = True
+                n = np.bincount(at[train[np.r_[second, third]]], minlength=len(keys)).astype(np.int32)
+                last = np.bincount(at[: len(pair)][(train & ends)[second]], minlength=len(keys)).astype(np.int32)
+                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+                packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if a < b:
+                        yield pa.RecordBatch.from_pylist([{
+                            "slice": number, "part": part, "keys": packed[a:b].tobytes(), "n": n[a:b].tobytes(), "last": last[a:b].tobytes()}])
+
+    def answer(table: pa.Table) -> pa.Table:
+        raw = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+        keys = np.zeros((len(raw), 8), np.uint8)
+        keys[:, :KEY_BYTES] = raw
+        found, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+        cuts = np.cumsum([len(k) // KEY_BYTES for k in table["keys"].to_pylist()])[:-1]
+        out = {"slice": table["slice"], "part": table["part"]}
+        for name in ("n", "last"):
+            own = np.frombuffer(b"".join(table[name].to_pylist()), np.int32)
+            total = np.minimum(np.bincount(at, own, minlength=len(found)), 2**31 - 1).astype(np.int32)[at]
+            out[name] = pa.array([x.tobytes() for x in np.split(total, cuts)], pa.binary())
+        return pa.table(out)
+
+    asked = slices.select("slice", "tokens", "sizes", "held_out", "words").mapInArrow(ask, "slice long, part long, keys binary, n binary, last binary")
+    return asked.groupBy("part").applyInArrow(answer, "slice long, part long, n binary, last binary")
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,6 +352,52 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([np.minimum(counts, 2**31 - 1).astype(np.int32).tobytes()])})
 
 
+def spell(words: DataFrame, seed: int) -> DataFrame:
+    """Add to each of the different ``words`` the log2 probability of its spelling, ``spelled``, learned from those with ``n`` above 0."""
+    start = F.xxhash64(F.lit(seed), F.substring("word", 1, START_BYTES))
+    known = words.where("n > 0").select("word")
+    size, distinct = words.agg(F.coalesce(F.sum(F.when(F.col("n") > 0, F.octet_length("word") + 1)), F.lit(0)), F.count("*")).first()
+    # All words with the same beginning or none: so the sample has all counts after its beginnings.
+    drawn = known.where(F.pmod(start, F.lit(max(1, size // SAMPLE_BYTES))) == 0).orderBy(F.xxhash64(F.lit(seed), "word"), "word")
+    sample = [bytes(r.word) for r in drawn.where(F.octet_length("word") < SAMPLE_BYTES // 10).limit(SAMPLE_BYTES // 4).collect()]
+    code = ByteCode.of(sample)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, any_word = np.zeros((SHARED, 2 << SLOT_BITS), np.int32), False
+        for batch in batches:
+            any_word |= batch.num_rows > 0
+            for data, _ in spellings(batch["word"].to_pylist()):
+                count_bits(data, code, counts, range(SHARED))
+        for i, part in enumerate(np.split(counts.reshape(-1), PARTS) if any_word else []):
+            yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "counts": pa.array([part.tobytes()])})
+
+    counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int32)
+    shared_counts = counts[:SHARED].reshape(PARTS, -1)
+    shape = "part int, counts binary"
+    for r in known.mapInArrow(count, shape).repartition("part").mapInArrow(_add_parts, shape).toLocalIterator():  # a fixed size in all
+        shared_counts[r.part] = np.frombuffer(r.counts, np.int32)
+    for data, _ in spellings(sample):
+        count_bits(data, code, counts[SHARED:], range(SHARED, CONTEXTS))
+    mixer = Mixer.learn(code, counts, sample)
+    shared = words.sparkSession.sparkContext.broadcast(replace(mixer, table=mixer.table[:SHARED].copy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, every = np.zeros((CONTEXTS - SHARED, 2 << SLOT_BITS), np.int32), []
+        for batch in batches:
+            every.append(batch)
+            for data, _ in spellings(batch["word"].filter(pc.greater(batch["n"], 0)).to_pylist()):
+                count_bits(data, code, own, range(SHARED, CONTEXTS))
+        if every:
+            mixer = replace(shared.value, table=[*shared.value.table, *Mixer.pack(own[:, ::2], own[:, 1::2])])
+        for batch in every:
+            spelled = np.zeros(batch.num_rows)
+            for data, owner in spellings(batch["word"].to_pylist()):
+                spelled -= np.bincount(owner, mixer.code_lengths(data), minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled)], [*batch.schema.names, "spelled"])
+
+    return words.repartition(max(1, distinct // TASK_WORDS), start).mapInArrow(run, "word binary, n long, last long, spelled double")
+
+
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id", seed: int = 42) -> DataFrame:
     """Score every whole text with a model of the texts that are not held out.
 
@@ -287,64 +407,46 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: s
     ``held_out`` counts as false. Without training texts every bit has even odds.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where("not held_out").select("text")
-    size = training.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    drawn = training.where((draw < min(1.0, SAMPLE_BYTES / max(size, 1))) & (F.octet_length("text") < SAMPLE_BYTES // 10))
-    sample, _ = _number([read_words(t) for t in sorted(r.text for r in drawn.distinct().collect())])
-    code = ByteCode.of(sample)
-    counted = materialize(count_texts(training, code))
-    parts = counted.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_add_parts, "part int, counts binary")
-    counts = np.zeros((PARTS, (CONTEXTS * 2 << SLOT_BITS) // PARTS), np.int32)
-    for r in parts.toLocalIterator():  # a fixed size in all
-        counts[r.part] = np.frombuffer(r.counts, np.int32)
-    pairs = counted.where("words is not null").select(F.explode(F.arrays_zip("words", "tallies")).alias("w"))
-    words = materialize(pairs.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.tallies").alias("n")))
-    ends = training.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, distinct = total + ends, distinct + (ends > 0)
-    mixer = Mixer.learn(code, counts.reshape(CONTEXTS, -1), sample)
-    norm = total + 0.5 * (distinct + 1)
-    n_words = max(total - ends, 1)
-    head = np.array(sorted((r.word, r.n) for r in words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()), np.int64).reshape(-1, 2)
-    closing = max(ends, 1) / (n_words + max(ends, 1))  # chance that a text ends after a word
-    discounted = (head[:, 1] - DISCOUNT) / n_words  # what is taken off is left to words never seen
-    frequent = discounted.sum()
-    shared = docs.sparkSession.sparkContext.broadcast((mixer, head[:, 0].copy(), head[:, 1].copy(), discounted))  # bounded by constants
+    slices = materialize(read_slices(rows))
+    ends, tokens = slices.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda x: ~x))), F.lit(0)), F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()
+    used = slices.select("slice", F.posexplode(F.arrays_zip("words", "n", "last")).alias("at", "w")).select("slice", "at", F.col("w.words").alias("word"), "w.n", "w.last")
+    words = materialize(spell(materialize(used.groupBy("word").agg(F.sum("n").alias("n"), F.sum("last").alias("last"))), seed))
+    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    total = n_words + ends
+    norm = total + 0.5 * (distinct + (ends > 0) + 1)
+    closing = max(ends, 1) / (max(n_words, 1) + max(ends, 1))  # chance that a text ends after a word
     value = lambda c: np.log10((c + 0.5) / norm)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, known, tallies, shares = shared.value
-        for whole in batches:
-            for batch in portions(whole, whole["text"], SLICE_BYTES):
-                texts = [read_words(t) for t in batch["text"].to_pylist()]
-                n, sizes = len(texts), np.array([len(t) for t in texts])
-                words, every = _number(texts)
-                spelled = np.zeros(len(words))
-                for data, owner in spellings(words):
-                    spelled += np.bincount(owner, mixer.code_lengths(data), minlength=len(words))
-                hashes = _hashes(words)
-                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-                found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                chance = np.log2(1 - frequent) - spelled
-                chance[found] = np.logaddexp2(chance[found], np.log2(shares[at[found]]))
-                score = adapted(chance[every], every, sizes) + np.log2(closing) + sizes * np.log2(1 - closing)
-                owner, head_word = np.repeat(np.arange(n), sizes), found[every]
-                base = np.zeros(len(words))
-                base[found] = value(tallies[at[found]])
-                base = value(ends) + np.bincount(owner, base[every], minlength=n)
-                rest = np.split(hashes[every[~head_word]], np.cumsum(np.bincount(owner[~head_word], minlength=n))[:-1])
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": pa.array(sizes + 1, pa.int64()),
-                    "n_known": pa.array(np.bincount(owner[head_word], minlength=n) + (ends > 0), pa.int64()),
-                    "base": pa.array(base), "score": pa.array(score * np.log10(2)), "rare": pa.array(rest, pa.list_(pa.int64()))})
-
+    unseen = DISCOUNT * distinct / n_words if n_words else 1.0
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        batch = left.combine_chunks().to_batches()[0]
+        tokens, sizes = _lists(batch, 0, "tokens", "sizes")
+        facts = batch["facts"][0].values
+        facts = facts.take(pc.sort_indices(facts.field("at"))) if facts is not None else pa.array([], batch["facts"].type.value_type)
+        n, last, spelled = (facts.field(k).to_numpy(zero_copy_only=False) for k in ("n", "last", "spelled"))
+        with np.errstate(divide="ignore"):
+            single = np.logaddexp2(np.log2(np.maximum(n - DISCOUNT, 0) / max(n_words, 1)), np.log2(unseen) + spelled)[tokens]
+            pair, triple, second, third = _sequences(_hashes(batch["words"][0].values.to_pylist()), tokens, sizes)
+            at = np.unique(np.r_[pair, triple], return_inverse=True)[1]
+            right = right.sort_by("part")
+            seen, ended = (np.frombuffer(b"".join(right[k].to_pylist()), np.int32)[at] for k in ("n", "last"))
+            followed = np.zeros(len(tokens))  # how often the last two words up to a token had a next one
+            followed[second] = (seen - ended)[: len(pair)]
+            chance = np.tile(single, (len(TRUST), 1))
+            for own, trust in zip(chance, TRUST):
+                for where, count, context in ((second, seen[: len(pair)], (n - last)[tokens[second - 1]]), (third, seen[len(pair) :], followed[third - 1])):
+                    own[where] = np.logaddexp2(np.log2(count), np.log2(trust) + own[where]) - np.log2(context + trust)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        score = adapted(chance, tokens, sizes) + np.log2(closing) + sizes * np.log2(1 - closing)
+        return pa.table({
+            "doc_id": batch["doc_ids"][0].values, "held_out": batch["held_out"][0].values, "n_tokens": pa.array(sizes + 1, pa.int64()),
+            "n_known": pa.array(np.bincount(owner, n[tokens] > 0, minlength=len(sizes)) + (ends > 0), pa.int64()),
+            "train_tokens": pa.array(np.full(len(sizes), total), pa.int64()),
+            "base_score": pa.array(value(ends) + np.bincount(owner, value(n)[tokens], minlength=len(sizes))), "score": pa.array(score * np.log10(2))})
+
+    facts = used.select("slice", "at", "word").join(words, "word").groupBy("slice").agg(F.collect_list(F.struct("at", "n", "last", "spelled")).alias("facts"))
+    whole = slices.drop("n", "last").join(facts, "slice", "left")
+    counted = count_sequences(slices, max(1, 2 * tokens // TASK_KEYS))
     kind = dict(rows.dtypes)["doc_id"]
-    scored = materialize(rows.mapInArrow(
-        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>",
-    ).withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(norm)))).alias("more"), F.count("n").alias("more_known"))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+    return whole.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(
+        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

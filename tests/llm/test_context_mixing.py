@@ -20,8 +20,7 @@ def rows():
     return rows + [(1001, None), (1002, ""), (1005, " \n"), (None, "The null id"), (1003, "word " * 9000), (1004, "É ☃ unseen"), (1004, "É ☃ unseen")]
 
 
-def test_scores(spark, rows, monkeypatch):
-    monkeypatch.setattr(cm, "HEAD_WORDS", 40)
+def test_scores(spark, rows):
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id long, text string, score double").repartition(3)
     found = cm.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
     tokens = lambda t: [w.decode() for w in cm.read_words(t)] + [None]
@@ -30,14 +29,22 @@ def test_scores(spark, rows, monkeypatch):
     want = sorted((repr(i), i is not None and i % 5 == 1, len(tokens(t)), sum(counts[w] > 0 for w in tokens(t)), counts.total(),
                    round(sum(math.log10((counts[w] + 0.5) / norm) for w in tokens(t)), 4)) for i, t in rows)
     assert sorted((repr(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == want
-    monkeypatch.undo()
-    found = cm.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
     held_out = [r for r in found if r.held_out]
     # Unlike the baseline, the model spreads its chances over all possible words.
     assert sum(r.score for r in held_out) > 1.02 * sum(r.base_score for r in held_out)
     assert all(math.isfinite(r.score) and r.score < 0 for r in found)
 
 
+def test_rare_words_keep_their_counts_in_a_large_vocabulary(spark):
+    rng = random.Random(6)
+    spelled = lambda: "".join(rng.choices("abcdefghij", k=9))
+    common, rare, unseen = [spelled() for _ in range(101_000)], [spelled() for _ in range(300)], [spelled() for _ in range(300)]
+    texts = [common[i : i + 1000] * 3 for i in range(0, len(common), 1000)] + [rare * 2]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([rare[::-1], unseen, *texts])], "doc_id long, text string")
+    known, new = (r.score for r in cm.score_texts(docs, F.col("doc_id") < 2).orderBy("doc_id").limit(2).collect())
+    assert known > new + 300  # ten times as likely for each word
+
+
 def test_spelled_words_are_a_distribution_and_independent():
     words = [b"abc", b"abd", b"x" * 500, b""]
     code = cm.ByteCode.of(words)
