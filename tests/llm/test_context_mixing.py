@@ -45,6 +45,28 @@ def test_rare_words_keep_their_counts_in_a_large_vocabulary(spark):
     assert known > new + 300  # ten times as likely for each word
 
 
+def test_order_of_words_matters_and_partitions_do_not(spark):
+    rng = random.Random(4)
+    names = [rng.choice("bdfgklm") + rng.choice("aeiou") + rng.choice("nrst") + str(i) for i in range(60)]
+    follow = {w: rng.sample(names, 3) for w in names}
+
+    def text():
+        words = [rng.choice(names)]
+        while len(words) < 60:
+            words.append(rng.choice(follow[words[-1]]))
+        return words
+
+    texts = [text() for _ in range(400)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rows += [(1000 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(texts[:40])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = (F.col("doc_id") < 40) | (F.col("doc_id") >= 1000)
+    score = lambda d: {r.doc_id: r.score for r in cm.score_texts(d, held_out).collect()}
+    one, many = score(docs.coalesce(1)), score(docs.repartition(7))
+    assert all(one[i] > 0.7 * one[1000 + i] for i in range(40))
+    assert many == pytest.approx(one)
+
+
 def test_spelled_words_are_a_distribution_and_independent():
     words = [b"abc", b"abd", b"x" * 500, b""]
     code = cm.ByteCode.of(words)
