@@ -7,11 +7,13 @@ the result, one row per document.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import context_mixing, exact, language, mixture, pieces, quality, repeats, shards, simhash, warc
+from pricelens.session import checkpoint_dir
 from pricelens.tables import read_table
 
 
@@ -35,12 +37,18 @@ def mark_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """A random shard and slot for every document, over 40 shards of equal row counts."""
-    text = F.coalesce("text", F.lit(""))
-    records = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shards.shuffle_records(records, 40, size="size").select(
-        "record.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Write the documents to 40 shards of equal row counts in random order; every document's shard, slot and digest as read back.
+
+    The shards are in a new folder under the checkpoint folder.
+    """
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 16
+    shuffled = shards.shuffle_records(read_table(spark, folder, "documents").withColumn("size", size.cast("long")), 40, size="size")
+    path = f"{checkpoint_dir(spark).rstrip('/')}/shards/{uuid.uuid4().hex}"
+    shards.write_shards(shuffled, path)
+    text = F.coalesce("record.text", F.lit(""))
+    return spark.read.schema(shuffled.schema).parquet(path).select(
+        "record.doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from pricelens.operators.dims import bounded_broadcast
 from pricelens.plans.store import materialize
 
 BUCKET_BYTES = 32 << 20
@@ -45,17 +46,18 @@ def shuffle_records(records: DataFrame, n_shards: int, seed: int = 42, size: str
     n, total = rows.agg(F.count("*"), F.coalesce(F.sum(f"record.`{size}`") if size else F.lit(0), F.lit(0))).first()
     buckets = max(1, -(-n // BUCKET_ROWS), -(-total // BUCKET_BYTES))
     scattered = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(buckets)))
+    # Buckets go to tasks in their order, so that each task has runs of consecutive slots.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = scattered.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
     shape = StructType([rows.schema["record"]]).add("place", LongType())
-    return scattered.join(offsets, "bucket").groupBy("bucket").applyInArrow(_shuffler(seed), shape).select(
+    return scattered.join(bounded_broadcast(offsets), "bucket").repartitionByRange(buckets, "bucket").groupBy("bucket").applyInArrow(_shuffler(seed), shape).select(
         "record", (F.col("place") % n_shards).cast("int").alias("shard"), F.floor(F.col("place") / n_shards).alias("slot"))
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write shuffled records to ``path``, one folder per shard, in order of their slots.
+    """Write the result of ``shuffle_records`` to ``path``, one folder per shard, in order of their slots.
 
-    A large shard is written by several tasks, each a run of consecutive slots. A
-    record stays a struct, so its columns may have any names.
+    Each task writes its buckets straight to the shards, a run of consecutive slots to
+    each, so the records aren't moved again. A record stays a struct, so its columns may have any names.
     """
-    shuffled.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

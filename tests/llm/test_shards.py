@@ -1,9 +1,14 @@
 """The external shuffle: complete, even, gapless and repeatable."""
 
+import zlib
 from collections import defaultdict
+from pathlib import Path
 
-from pricelens.llm import shards
+import pyarrow.parquet as pq
+
+from pricelens.llm import jobs, shards
 from pricelens.llm.shards import shuffle_records, write_shards
+from tests.support import data_dir
 
 
 def test_shards_are_complete_even_and_gapless(spark, monkeypatch):
@@ -30,5 +35,20 @@ def test_written_shards_keep_their_order(spark, tmp_path):
     assert back.count() == 500 and back.where("shard = 2").count() == 166
 
 
+def test_whole_documents_are_written_in_order(spark, monkeypatch):
+    monkeypatch.setattr(shards, "BUCKET_BYTES", 300_000)
+    written = []
+    monkeypatch.setattr(shards, "write_shards", lambda shuffled, path: (written.append(path), write_shards(shuffled, path)))
+    folder = data_dir("sf0.001")
+    digests = jobs.shuffle_into_shards(spark, folder).collect()
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert sorted((r.doc_id, r.text_crc32) for r in digests) == sorted((i, zlib.crc32((t or "").encode())) for i, t in docs.items())
+    for shard in range(40):
+        files = sorted(Path(written[0].removeprefix("file:"), f"shard={shard}").glob("*.parquet"))
+        rows = [r for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+        assert [r["slot"] for r in rows] == list(range(len(rows))) and rows
+        assert all(r["record"]["text"] == docs[r["record"]["doc_id"]] for r in rows)
+
+
 def test_empty_table(spark):
     assert shuffle_records(spark.range(0), 4).count() == 0
