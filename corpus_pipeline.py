@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.llm import exact, mixture, pieces, quality, simhash
 from pricelens.plans.store import materialize
@@ -33,18 +32,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that every source gets its share.
+    """Give every source its share of the words, in an even order.
 
-    A source's turns take whole passes over its documents; the one at which the last
-    pass ends is taken if at least half of it is.
+    A row is a piece of a document: what one slot of the mix takes from it.
     """
-    documents, _ = mixture.mix(docs)
-    copies = documents.select("doc_id", "text_hash", F.round(F.try_divide("taken", "size")).cast("int").alias("n")).where("n > 0")
-    # Repeated rows add up, as they would if each were taken by itself.
-    times = copies.groupBy("doc_id", "text_hash").agg((F.sum("n") / F.count("*")).cast("int").alias("n"))
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    same = (packed["hash"] == times["text_hash"]) & packed["id"].eqNullSafe(times["doc_id"])
-    return packed.join(times, same).select("doc", F.explode(F.array_repeat(F.lit(0), F.col("n")))).select("doc.*")
+    _, planned = mixture.mix(docs)
+    return mixture.cut_texts(docs, planned)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.text import word_count
+from pricelens.llm.text import WHITESPACE, WORD, word_count
 from pricelens.operators.dims import bounded_broadcast
 from pricelens.plans.store import materialize
 
@@ -108,8 +108,8 @@ def mix(
 
     ``documents`` has one row per input row: ``row``, ``doc_id``, ``text_hash``, ``source``, ``size`` (words),
     ``source_size``, ``target`` and ``taken`` (words that the mix takes from it, repeats
-    counted). ``pieces`` is the mix itself: ``slot``, ``row``, ``doc_id``, ``first_word`` and ``n_words``, to be
-    read in order of ``slot``. Null texts have size 0; documents without words are
+    counted). ``pieces`` is the mix itself: ``slot``, ``row``, ``doc_id``, ``text_hash``, ``origin`` (the source),
+    ``first_word`` and ``n_words``, to be read in order of ``slot``. Null texts have size 0; documents without words are
     never taken. A null source is a source of its own. Repeated rows are separate
     documents. An empty table gives empty results.
     """
@@ -141,7 +141,7 @@ def mix(
     width = F.col("quota") / F.col("turns")
     last_turn = F.col("turns") - 1
     passes = placed.where("size > 0").join(turns, "number").select(
-        "number", "row", "doc_id", "size", "quota", "turns",
+        "number", "row", "doc_id", "text_hash", F.col("source").alias("origin"), "size", "quota", "turns",
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda k: F.col("start") + k * F.col("words"))).alias("begin"),
     ).where("begin < quota")
     # One turn more on either side covers rounding; the overlap decides.
@@ -150,9 +150,31 @@ def mix(
         F.least(F.floor((F.col("begin") + F.col("size")) / width) + 1, last_turn))))
     start, end = F.greatest("begin", "first"), F.least(F.col("begin") + F.col("size"), F.col("last"))
     pieces = visits.join(slots, ["number", "turn"]).where(end > start).select(
-        "slot", "row", "doc_id", (start - F.col("begin")).alias("first_word"), (end - start).alias("n_words"))
+        "slot", "row", "doc_id", "text_hash", "origin", (start - F.col("begin")).alias("first_word"), (end - start).alias("n_words"))
     taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row", "left").select(
         "row", "doc_id", "text_hash", "source", "size", F.col("words").alias("source_size"), "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     return documents, pieces
+
+
+def cut_texts(docs: DataFrame, pieces: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", length: str = "n_chars") -> DataFrame:
+    """The mix as rows of ``docs``, in order of ``slot``: one for each piece, with the piece as its text.
+
+    A piece keeps the whitespace after its words. ``length`` names the column with the number of characters, if there is one.
+    """
+    # Repeated rows share a key, so one of them stands for all and gets the pieces of all.
+    plans = pieces.groupBy("doc_id", "text_hash", "origin").agg(F.collect_list(F.struct("slot", "first_word", "n_words")).alias("plan"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.col(source).alias("from"))
+    same = (packed["hash"] == plans["text_hash"]) & packed["id"].eqNullSafe(plans["doc_id"]) & packed["from"].eqNullSafe(plans["origin"])
+    found = packed.join(plans, same).dropDuplicates(["hash", "id", "from"])
+    parts = F.split(F.regexp_replace(F.col("doc")[text], f"^{WHITESPACE}+", ""), f"(?<={WHITESPACE})(?={WORD})")
+    # As a variable of the outer function, the split text is computed once for all pieces.
+    cut = F.transform(F.array(parts), lambda words: F.transform("plan", lambda p: F.struct(
+        p["slot"].alias("slot"), p["first_word"].alias("first_word"),
+        F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text"))))[0]
+    rows = found.select("doc", F.explode(cut).alias("piece")).select(
+        F.col("piece.slot").alias("slot"), F.col("piece.first_word").alias("first_word"), F.struct(*(
+            F.col("piece.text").alias(c) if c == text else F.length("piece.text").cast(kind).alias(c) if c == length else F.col("doc")[c].alias(c)
+            for c, kind in docs.dtypes)).alias("doc"))
+    return rows.orderBy("slot", "first_word").select("doc.*")
