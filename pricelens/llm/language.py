@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 ORDER = 4  # bytes of context
 SAMPLE_BYTES = 1_000_000  # text per language that the trees are counted from, about
-SAMPLE_TEXT_BYTES = 20_000  # longer texts are left out of the sample, not of the predictions
+PASSAGE = 20_000  # characters; longer texts are sampled in passages
 UNDETERMINED = "und"
 
 
@@ -103,15 +103,19 @@ class ContextTrees:
 
 
 def sample_texts(labelled: DataFrame, text: str, lang: str, sample_bytes: int, seed: int) -> dict[str, list[str]]:
-    """A seeded sample of about ``sample_bytes`` of text for each language, in whole texts."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
+    """A seeded sample of about ``sample_bytes`` of text for each language, in whole texts or passages of long ones."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
     if not sizes:
         return {}
     share = F.element_at(F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_bytes / max(n, 1))))), F.col("lang"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = rows.where(draw < share).distinct().toPandas()  # copies of a text are drawn together
+    draw = lambda number: F.pmod(number, F.lit(1 << 30)) / F.lit(float(1 << 30))
+    passages = F.sequence(F.lit(0), F.floor(F.greatest(F.length("text") - 1, F.lit(0)) / PASSAGE).cast("int"))
+    # As a variable of the outer function, the hash of a text is computed once for all its passages.
+    drawn = F.transform(F.array(F.xxhash64(F.lit(seed), "text")), lambda h: F.filter(
+        passages, lambda i: draw(F.when(i == 0, h).otherwise(F.xxhash64(h, i))) < share))[0]
+    cut = F.transform(drawn, lambda i: F.substr(F.col("text"), i * PASSAGE + 1, F.lit(PASSAGE)))
+    chosen = rows.select("lang", F.explode(cut).alias("text")).distinct().toPandas()  # copies of a text are drawn together
     return {k: sorted(chosen.text[chosen.lang == k]) for k in sizes}
 
 

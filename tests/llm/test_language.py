@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm.language import ORDER, ContextTrees, identify
+from pricelens.llm.language import ORDER, ContextTrees, identify, sample_texts
 
 VOCABULARY = {"en": "the of and water house running through", "de": "der die und wasser haus laufen durch", "fr": "le la et eau maison courir à travers"}
 
@@ -63,6 +63,15 @@ def test_held_out_accuracy_and_edge_cases(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_a_language_of_long_texts_only_is_learned_within_the_bound(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence("en", rng), "en") for i in range(50)] + [(100 + i, sentence("de", rng, 60_000), "de") for i in range(6)] + [(1, sentence("de", rng), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert identify(docs, F.lit(True)).where("doc.lang is null").first().lang_pred == "de"
+    sample = sample_texts(docs, "text", "lang", 500_000, 42)
+    assert 200_000 < sum(map(len, sample["de"])) < 900_000
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert identify(docs, F.lit(True)).first().lang_pred == "und"
