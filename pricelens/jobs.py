@@ -224,10 +224,10 @@ def _store(spark: SparkSession, folder: str):
     )
 
 
-def _settings():
-    from pricelens.plans.run import Settings
+def _settings(spark: SparkSession):
+    from pricelens.plans.run import OWN_DEALER, Settings
 
-    return Settings(run_date=RUN_DATE, now=NOW)
+    return Settings(run_date=RUN_DATE, now=NOW, own_dealer=spark.conf.get(OWN_DEALER, None))
 
 
 def _batch(spark: SparkSession, folder: str, keep: bool = False):
@@ -271,7 +271,7 @@ def _feed(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
     from pricelens.plans.run import FEEDS
 
     batch, store = _batch(spark, folder)
-    return FEEDS[fmt](batch, store, _settings()).offers.select(*tables.OFFER_NAMES)
+    return FEEDS[fmt](batch, store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
 
 
 def feed_iacsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,7 +364,7 @@ def feed_tsk(spark: SparkSession, folder: str) -> DataFrame:
     from pricelens.plans.run import apply_mapping_files
 
     batch, store = _batch(spark, folder)
-    store, _ = apply_mapping_files(batch, store, _settings())
+    store, _ = apply_mapping_files(batch, store, _settings(spark))
     return store.rivalcodes
 
 
@@ -373,8 +373,8 @@ def apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
     from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files
 
     batch, store = _batch(spark, folder, keep=True)
-    store, _ = apply_mapping_files(batch, store, _settings())
-    return run_feeds(batch, store, _settings()).offers.select(*tables.OFFER_NAMES)
+    store, _ = apply_mapping_files(batch, store, _settings(spark))
+    return run_feeds(batch, store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,7 +382,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     from pricelens.plans.run import apply_feeds as run_feeds, ingest_report as report
 
     batch, store = _batch(spark, folder, keep=True)
-    return report(batch, run_feeds(batch, store, _settings()))
+    return report(batch, run_feeds(batch, store, _settings(spark)))
 
 
 def run_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,7 +400,7 @@ def run_batch(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{checkpoint_dir(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
     store = _store(spark, folder)
     stream.seed_history(_t(spark, folder, "prices_storage"), f"{root}/prices_storage")
-    result = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store, _settings())
+    result = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store, _settings(spark))
     commit_run(result, store, root, "1", NOW)
     return stream.read_history(spark, f"{root}/prices_storage")
 

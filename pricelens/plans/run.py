@@ -40,6 +40,9 @@ class Store:
     prices: DataFrame | None = None
 
 
+OWN_DEALER = "spark.pricelens.ownDealer"  # the session setting that jobs take ``own_dealer`` from
+
+
 @dataclass
 class Settings:
     """Per-tenant settings of a run."""
@@ -73,6 +76,8 @@ def _learning(output: FeedOutput, platformcodes: DataFrame) -> FeedOutput:
 
 
 def _medlineklg(b: Batch, s: Store, c: Settings) -> FeedOutput:
+    if not c.own_dealer and not b.routed.where(F.col("format") == "medlineklg").isEmpty():
+        raise ValueError(f"medlineklg workbooks arrived, but the owner's dealer name is not set ({OWN_DEALER}); no codes can be learned from them")
     output, rivalcodes, platformcodes = sheet_feeds.feed_medlineklg(
         b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.run_date, c.now,
         c.own_dealer)

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.sources import routing, sheet_feeds, text_feeds
@@ -132,3 +133,19 @@ def test_rejects_far_into_a_workbook_have_their_own_positions(spark):
     out = sheet_feeds.feed_iametr(spark.createDataFrame(rows, SHEETS), _routed(spark, path, "metr", "iametr"), dt.date(2027, 1, 1))
     assert out.rejects.select("position").distinct().count() == out.rejects.count() == 2 * 2 * 51
     assert out.offers.count() == 0
+
+
+def test_dealer_workbooks_need_the_owners_name(spark):
+    from types import SimpleNamespace
+
+    from pricelens import jobs
+    from pricelens.plans.run import FEEDS, OWN_DEALER
+
+    batch = SimpleNamespace(routed=spark.createDataFrame([("medlineklg",)], "format string"))
+    with pytest.raises(ValueError, match=OWN_DEALER):
+        FEEDS["medlineklg"](batch, None, jobs._settings(spark))
+    spark.conf.set(OWN_DEALER, "Мы")
+    try:
+        assert jobs._settings(spark).own_dealer == "Мы"
+    finally:
+        spark.conf.unset(OWN_DEALER)
