@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -19,3 +20,12 @@ def portions(batch: pa.RecordBatch, values: pa.Array, most: int = 2_000_000) ->
             start, total = i + 1, n
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The whitespace-separated words of all texts in one array, and how many each text has (nulls have none)."""
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    flat, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+    filled = pc.not_equal(flat, "")
+    text = np.repeat(np.arange(len(sizes)), sizes)[filled.to_numpy(zero_copy_only=False)]
+    return flat.filter(filled), np.bincount(text, minlength=len(sizes))

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import context_mixing, exact, language, mixture, pieces, quality, repeats, shards, simhash, warc
+from pricelens.llm import context_mixing, exact, language, mixture, periods, pieces, quality, repeats, search, shards, simhash, urls, warc
 from pricelens.session import checkpoint_dir
 from pricelens.tables import read_table
 
@@ -94,3 +94,36 @@ def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def derive_records(spark: SparkSession, folder: str) -> DataFrame:
     """A metadata and a plain-text record for every page, linked to the response they come from."""
     return warc.derive(read_table(spark, folder, "pages"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+# Sites and languages to allow or block.
+URL_RULES = [
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and the rule that says so."""
+    return urls.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
+        "page.page_id", "host", "path", "rule", "verdict")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """For each row of ``doc_id`` and ``text``: the number of periodic runs, the longest one, and digests of all runs and of the text without them."""
+    found = periods.periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].cast("long").alias("length"), (-r["start"]).cast("long").alias("before"), (-r["period"]).cast("long").alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc.doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("most"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", (-F.col("most.before")).alias("start"), "most.length", (-F.col("most.shorter")).alias("period"),
+        F.expr("1000 * most.length div -most.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
