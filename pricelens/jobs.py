@@ -8,6 +8,7 @@ other values to the library functions for a live run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from pricelens import tables
 from pricelens.operators import crosswalk, dims
 from pricelens.operators.corridor import corridor_verdicts as _corridor_verdicts
 from pricelens.operators.levels import prefer_level_one
-from pricelens.plans import publish, reports
+from pricelens.plans import configuration, publish, recovery, reports, run, tenants
+from pricelens.plans.tenant_runs import run_tenants as tenants_run
+from pricelens.session import checkpoint_dir
+from pricelens.streaming import prices as stream
 
 # The day the batch is processed, and the moment learned mappings are stamped.
 RUN_DATE = dt.date(2027, 1, 1)
@@ -212,29 +216,47 @@ def crosswalk_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ deliveries and feeds
 
-def _store(spark: SparkSession, folder: str):
-    from pricelens.plans.run import Store
+# The owner's name and supplier id in deliveries that list the owner among others.
+OWN_DEALER = "Ольховый Склад"
+OWN_SUPPLIER = 900
+# Formats by the table that holds their deliveries; the others are workbooks in ``sheet_rows``.
+LINE_FORMATS = ["iacsv", "eprica", "mapteka", "april_krdcsv"]
+DEALER_FORMATS = ["fefivemin", "pharmmarket", "medlineklg"]
+RECORD_TABLES = {"sklit_client": "platform_records", "unico": "supplier_records"}
 
-    return Store(
+
+def _store(spark: SparkSession, folder: str, dealers: bool = False) -> run.Store:
+    """The tables that runs read; with ``dealers``, their sources are configured too."""
+    formats = _t(spark, folder, "rivalformats")
+    return run.Store(
         products=_t(spark, folder, "db1_product"), costs=_t(spark, folder, "svss"),
-        formats=_t(spark, folder, "rivalformats"), links=_t(spark, folder, "rivalconnections"),
+        formats=formats.unionByName(_t(spark, folder, "dealer_formats")) if dealers else formats, links=_t(spark, folder, "rivalconnections"),
         rivals=_t(spark, folder, "rivalnames"), platforms=_t(spark, folder, "platforms"),
         rivalcodes=_t(spark, folder, "rivalcodes"), platformcodes=_t(spark, folder, "platformcodes"),
         prices=_t(spark, folder, "prices_storage"),
     )
 
 
-def _settings(spark: SparkSession):
-    from pricelens.plans.run import OWN_DEALER, Settings
+def _settings(spark: SparkSession) -> run.Settings:
+    return run.Settings(run_date=RUN_DATE, now=NOW, own_dealer=spark.conf.get(run.OWN_DEALER, OWN_DEALER), own_supplier=OWN_SUPPLIER)
 
-    return Settings(run_date=RUN_DATE, now=NOW, own_dealer=spark.conf.get(OWN_DEALER, None))
 
+def _all_deliveries(spark: SparkSession, folder: str) -> run.Deliveries:
+    """Price lists of competitors, dealers and platforms together."""
+    return run.Deliveries(
+        _t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows").unionByName(_t(spark, folder, "dealer_sheets")),
+        {fmt: _t(spark, folder, table) for fmt, table in RECORD_TABLES.items()})
 
-def _batch(spark: SparkSession, folder: str, keep: bool = False):
-    from pricelens.plans.run import route_batch
 
+def _batch(spark: SparkSession, folder: str, keep: bool = False) -> tuple[run.Batch, run.Store]:
+    """Lines and workbooks of competitors, routed."""
     store = _store(spark, folder)
-    return route_batch(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store, keep), store
+    return run.route_batch(run.Deliveries(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows")), store, keep), store
+
+
+def _full_batch(spark: SparkSession, folder: str) -> tuple[run.Batch, run.Store]:
+    store = _store(spark, folder, dealers=True)
+    return run.route_batch(_all_deliveries(spark, folder), store, keep=True), store
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,11 +289,15 @@ def numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
-    """One feed over its routed deliveries, with the crosswalks as given."""
-    from pricelens.plans.run import FEEDS
-
-    batch, store = _batch(spark, folder)
-    return FEEDS[fmt](batch, store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
+    """One feed over its routed deliveries, with the crosswalks as given; only the table that holds them is read."""
+    if fmt in LINE_FORMATS:
+        delivered = run.Deliveries(lines=_t(spark, folder, "feed_lines"))
+    elif fmt in RECORD_TABLES:
+        delivered = run.Deliveries(records={fmt: _t(spark, folder, RECORD_TABLES[fmt])})
+    else:
+        delivered = run.Deliveries(sheets=_t(spark, folder, "dealer_sheets" if fmt in DEALER_FORMATS else "sheet_rows"))
+    store = _store(spark, folder, dealers=fmt in DEALER_FORMATS or fmt in RECORD_TABLES)
+    return run.FEEDS[fmt](run.route_batch(delivered, store), store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
 
 
 def feed_iacsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,30 +385,61 @@ def feed_medlineklg(spark: SparkSession, folder: str) -> DataFrame:
     return _feed(spark, folder, "medlineklg")
 
 
+def feed_unico(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier records, with blank own codes looked up by supplier code."""
+    return _feed(spark, folder, "unico")
+
+
+def feed_sklit_client(spark: SparkSession, folder: str) -> DataFrame:
+    """The best offer per product and supplier from platform exports."""
+    return _feed(spark, folder, "sklit_client")
+
+
 def feed_tsk(spark: SparkSession, folder: str) -> DataFrame:
     """Competitor crosswalk after this run's code-mapping workbooks."""
-    from pricelens.plans.run import apply_mapping_files
-
     batch, store = _batch(spark, folder)
-    store, _ = apply_mapping_files(batch, store, _settings(spark))
-    return store.rivalcodes
+    return run.apply_mapping_files(batch, store, _settings(spark))[0].rivalcodes
 
 
 def apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """All routed deliveries through their feeds, appended into one staged set."""
-    from pricelens.plans.run import apply_feeds as run_feeds, apply_mapping_files
-
     batch, store = _batch(spark, folder, keep=True)
-    store, _ = apply_mapping_files(batch, store, _settings(spark))
-    return run_feeds(batch, store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
+    store, _ = run.apply_mapping_files(batch, store, _settings(spark))
+    return run.apply_feeds(batch, store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows staged per routed delivery, zero included, with the crosswalks as they are."""
-    from pricelens.plans.run import apply_feeds as run_feeds, ingest_report as report
-
     batch, store = _batch(spark, folder, keep=True)
-    return report(batch, run_feeds(batch, store, _settings(spark)))
+    return run.ingest_report(batch, run.apply_feeds(batch, store, _settings(spark)))
+
+
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line, record, sheet row or whole sheet that a feed could not read, with the reason."""
+    batch, store = _full_batch(spark, folder)
+    return run.apply_feeds(batch, store, _settings(spark)).rejects.select("path", "modified", "format", "sheet_idx", "row", "reason")
+
+
+def keep_learned_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The platform crosswalk with every key that feeds learn from all deliveries."""
+    batch, store = _full_batch(spark, folder)
+    return recovery.keep_learned_keys(batch, store, _settings(spark))
+
+
+def recover_missed_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers dropped for an unknown platform key that keys of the same run resolve."""
+    batch, store = _full_batch(spark, folder)
+    return recovery.recover_missed_offers(batch, store, _settings(spark))
+
+
+def configuration_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Faults of the source configuration that lose, double or misplace price lists."""
+    return configuration.configuration_faults(
+        [_t(spark, folder, "rivalformats"), _t(spark, folder, "dealer_formats")], _t(spark, folder, "rivalconnections"), list(run.FEEDS))
+
+
+def _fresh_folder(spark: SparkSession, kind: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
 def run_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,20 +448,28 @@ def run_batch(spark: SparkSession, folder: str) -> DataFrame:
     All tables of the run (crosswalks, freshness, rejects, reports, ledger) are
     written into a fresh folder under the shared ``spark.checkpoint.dir``.
     """
-    import uuid
-
-    from pricelens.plans.run import commit_run, run_batch as run
-    from pricelens.session import checkpoint_dir
-    from pricelens.streaming import prices as stream
-
-    root = f"{checkpoint_dir(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
+    root = _fresh_folder(spark, "run")
     store = _store(spark, folder)
-    stream.seed_history(_t(spark, folder, "prices_storage"), f"{root}/prices_storage")
-    result = run(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"), store, _settings(spark))
-    commit_run(result, store, root, "1", NOW)
+    stream.seed_history(store.prices, f"{root}/prices_storage")
+    delivered = run.Deliveries(_t(spark, folder, "feed_lines"), _t(spark, folder, "sheet_rows"))
+    run.commit_run(run.run_batch(delivered, store, _settings(spark)), root, "1", NOW)
     return stream.read_history(spark, f"{root}/prices_storage")
 
 
+# Tenants that share the drop folder: stock-value threshold, own supplier and stock switch.
+RUN_TENANTS = [("north", "drop/", OWN_SUPPLIER, 200.0, True), ("south", "drop/", None, 2000.0, False)]
+
+
+def run_tenants(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run over all deliveries for every tenant; returns what each step wrote.
+
+    Each tenant starts from the given tables. The tables it writes (prices, stocks, crosswalks, connections, rejects,
+    quarantined offers, ledger) are in a fresh folder under the shared ``spark.checkpoint.dir``.
+    """
+    settings = spark.createDataFrame(RUN_TENANTS, tenants.TENANT_SCHEMA)
+    return tenants_run(_all_deliveries(spark, folder), _store(spark, folder, dealers=True), _settings(spark), settings, _fresh_folder(spark, "tenants"), "1")
+
+
 def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Staged offers folded into the price history as a stream, every
     delivered file its own batch; returns the final history.
@@ -412,12 +477,7 @@ def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:
     The store and the stream's progress live in a fresh folder under the
     shared ``spark.checkpoint.dir``.
     """
-    import uuid
-
-    from pricelens.session import checkpoint_dir
-    from pricelens.streaming import prices as stream
-
-    root = f"{checkpoint_dir(spark).rstrip('/')}/price-stream-{uuid.uuid4().hex}"
+    root = _fresh_folder(spark, "price-stream")
     store_path, progress = f"{root}/prices_storage", f"{root}/progress"
     stream.seed_history(_t(spark, folder, "prices_storage"), store_path)
     query = stream.start_price_stream(
@@ -439,10 +499,8 @@ TENANTS = [
 
 def attach_tenants(spark: SparkSession, folder: str) -> DataFrame:
     """Daily minimum prices computed in isolation per tenant."""
-    from pricelens.plans.tenants import TENANT_SCHEMA, tenant_daily_prices
-
-    settings = spark.createDataFrame(TENANTS, TENANT_SCHEMA)
-    return tenant_daily_prices(
+    settings = spark.createDataFrame(TENANTS, tenants.TENANT_SCHEMA)
+    return tenants.tenant_daily_prices(
         _t(spark, folder, "offers"), settings, _t(spark, folder, "db1_product"), _t(spark, folder, "svss"),
         _t(spark, folder, "rivalformats"),
     )

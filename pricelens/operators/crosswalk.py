@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.components import connected_components
-from pricelens.operators.dims import bounded_broadcast, platform_ids
+from pricelens.operators.dims import bounded_broadcast, keys_of_platform
 
 
 def resolve_through_source(df: DataFrame, links: DataFrame, rivalcodes: DataFrame, products: DataFrame) -> DataFrame:
     """Translate ``extcode`` of rows that already carry their source ``kodpost``:
     the source's competitor, the crosswalk by ``(idrival, extcode)`` compared
     exactly, then the catalogue. Misses drop out and several hits fan out; the
-    output adds ``idrival, product_id`` and the product's code as ``_p_code``."""
+    output adds ``idrival, product_id`` and the product's code as ``_p_code``.
+    Where rows and crosswalk both have a ``tenant``, it must match too."""
     l = bounded_broadcast(links.select("kodpost", "idrival"))
     with_rival = df.join(l, "kodpost", "inner")
-    rc = rivalcodes.select(F.col("extcode").alias("_rc_ext"), F.col("idrival").alias("_rc_rival"), F.col("id").alias("product_id"))
-    hits = with_rival.join(rc, (with_rival["extcode"] == rc["_rc_ext"]) & (with_rival["idrival"] == rc["_rc_rival"]), "inner")
+    by = [c for c in ("tenant",) if c in df.columns and c in rivalcodes.columns]
+    rc = rivalcodes.select(*by, "extcode", "idrival", F.col("id").alias("product_id"))
+    hits = with_rival.join(rc, [*by, "extcode", "idrival"], "inner")
     prod = products.select(F.col("id").alias("_p_id"), F.col("code").alias("_p_code"))
     out = hits.join(prod, hits["product_id"] == prod["_p_id"], "inner")
-    return out.drop("_rc_ext", "_rc_rival", "_p_id")
+    return out.drop("_p_id")
 
 
 def resolve_rival_codes(df: DataFrame, formats: DataFrame, links: DataFrame, rivalcodes: DataFrame,
@@ -65,13 +67,12 @@ def resolve_platform_keys(offers: DataFrame, platforms: DataFrame, platformcodes
                           products: DataFrame, platform_name: str) -> DataFrame:
     """Distinct translations ``(ext_prodid, ext_mfid, product_id, code)`` of
     staged platform product and maker ids through the named platform."""
-    pids = platform_ids(platforms, platform_name)
     staged = (
         offers.where(F.col("product_id").isNotNull() & F.col("producer_id").isNotNull())
         .select(F.col("product_id").alias("ext_prodid"), F.col("producer_id").alias("ext_mfid"))
         .distinct()
     )
-    pc = platformcodes.where(F.col("pid").isin(pids)).select("ext_prodid", "ext_mfid", F.col("id").alias("product_id"))
+    pc = keys_of_platform(platformcodes, platforms, platform_name).select("ext_prodid", "ext_mfid", F.col("id").alias("product_id"))
     prod = products.select(F.col("id").alias("product_id"), "code")
     return (
         staged.join(pc, ["ext_prodid", "ext_mfid"], "inner")

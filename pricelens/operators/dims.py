@@ -51,12 +51,16 @@ def barcode_parents(products: DataFrame) -> DataFrame:
     )
 
 
-def platform_ids(platforms: DataFrame, name: str, max_rows: int = CONFIG_ROW_LIMIT) -> list[int]:
-    """Ids of the platforms whose lower-cased name equals ``name`` exactly (no
-    trimming). The platform list is configuration, so the ids are read once
-    on the driver, like a scalar subquery, with their number checked."""
-    picked = platforms.where(F.lower(F.col("name")) == F.lit(name)).select("id").distinct()
-    rows = picked.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} platforms named {name!r}")
-    return sorted(r["id"] for r in rows)
+def platforms_named(platforms: DataFrame, name: str) -> DataFrame:
+    """``pid`` of the platforms whose lower-cased name equals ``name`` exactly (no trimming), with that name as ``platform``."""
+    return bounded_broadcast(platforms.select(F.col("id").alias("pid"), F.lower("name").alias("platform")).where(F.col("platform") == name).distinct())
+
+
+def on_platform(keys: DataFrame, platforms: DataFrame, name: str) -> DataFrame:
+    """Learned keys with the ``pid`` of the platform they belong to (each, if several have the name)."""
+    return keys.withColumn("platform", F.lit(name)).join(platforms_named(platforms, name), "platform", "inner").drop("platform")
+
+
+def keys_of_platform(platformcodes: DataFrame, platforms: DataFrame, name: str) -> DataFrame:
+    """The rows of a crosswalk that belong to the named platform."""
+    return platformcodes.join(platforms_named(platforms, name), "pid", "left_semi")

@@ -75,12 +75,29 @@ def merge_insert_new(old: DataFrame, new: DataFrame, keys: list[str], default: C
     return old.select(*keys, stamp).unionByName(fresh.select(*keys, d.cast(ts_type).alias(stamp)))
 
 
-def merge_advance(old: DataFrame, new: DataFrame, key: str, stamp: str) -> DataFrame:
+def merge_advance(old: DataFrame, new: DataFrame, keys: list[str], stamp: str) -> DataFrame:
     """Move ``stamp`` forward (or fill a null) for keys in ``new``; never inserts."""
-    n = new.select(key, F.col(stamp).alias("_new_stamp"))
-    j = old.join(n, key, "left")
+    n = new.select(*keys, F.col(stamp).alias("_new_stamp"))
+    j = old.join(n, keys, "left")
     moved = F.when(
         F.col("_new_stamp").isNotNull() & (F.col(stamp).isNull() | (F.col(stamp) < F.col("_new_stamp"))),
         F.col("_new_stamp"),
     ).otherwise(F.col(stamp))
     return j.select(*[moved.alias(stamp) if c == stamp else F.col(c) for c in old.columns])
+
+
+def weigh_learned(old: DataFrame, learned: DataFrame, keys: list[str], now: Column, stamp: str = "lastupd") -> DataFrame:
+    """Old and learned keys in one pass, each learned one by its own policy: known keys whose ``touch`` is true in any
+    learned row get ``now``, other known keys keep their stamp (null included), new keys get ``now``. ``changed`` tells
+    which rows differ from ``old``. Neither the order nor the repetition of learned keys matters, and no known key is lost."""
+    kind = dict(old.dtypes)[stamp]
+    known = old.select(*keys, F.col(stamp).alias("_old"), F.lit(True).alias("_known"), F.lit(False).alias("_touch"))
+    found = learned.select(*keys, F.lit(None).cast(kind).alias("_old"), F.lit(False).alias("_known"), F.col("touch").alias("_touch"))
+    merged = known.unionByName(found).groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_known").alias("_known"), F.max("_touch").alias("_touch"))
+    changed = ~F.col("_known") | F.col("_touch")
+    return merged.select(*keys, F.when(changed, now.cast(kind)).otherwise(F.col("_old")).alias(stamp), changed.alias("changed"))
+
+
+def merge_changes(old: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` with the rows of ``changes`` in place of those with the same key, or added."""
+    return old.join(changes.select(*keys), keys, "left_anti").unionByName(changes.select(*old.columns))

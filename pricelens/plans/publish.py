@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.cleaning import pad_code
 from pricelens.operators.corridor import corridor_accepts
-from pricelens.operators.dims import goods_with_cost, platform_ids
+from pricelens.operators.dims import goods_with_cost, on_platform
 from pricelens.operators.levels import prefer_level_one
 from pricelens.operators.merge import merge_advance, merge_blend, merge_least_by_day, merge_touch
 from pricelens.operators.sources import join_source_exact, join_source_lenient, source_competitors
-from pricelens.tables import PRICE_KEY, STOCK_KEY
+from pricelens.tables import PRICE_KEY, STOCK_KEY, tenant_keys
 
 # Lower-cased names of the trading platforms whose crosswalks feeds learn.
 MAIN_PLATFORM = "аналитфармация"
@@ -44,6 +44,7 @@ def daily_min_prices(offers: DataFrame, products: DataFrame, costs: DataFrame, f
     which equals merging each batch's minimum one after the other. ``by``
     adds columns (such as ``tenant``) to the output key.
     """
+    within, by = (tuple(dict.fromkeys([*tenant_keys(offers), *c])) for c in (within, by))
     # Repeated rows cannot change a minimum, so the level union keeps them.
     counted = prefer_level_one(offers, within, distinct=False).where(F.col("price") > 0)
     sourced = join_source_lenient(counted, formats)
@@ -82,6 +83,7 @@ def batch_stocks(offers: DataFrame, formats: DataFrame, links: DataFrame) -> Dat
         F.col("product_id").isNotNull() & F.col("producer_id").isNotNull()
     )
     return joined.groupBy(
+        *tenant_keys(offers),
         F.col("dateprice").alias("date"),
         "idrival",
         "idrivalfilial",
@@ -99,6 +101,22 @@ def publish_stocks(offers: DataFrame, formats: DataFrame, links: DataFrame, hist
     return merge_blend(history, batch, STOCK_KEY, "stock")
 
 
+def learned_rival_keys(offers: DataFrame, products: DataFrame, formats: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct ``(id, extcode, idrival)`` of offers that carry both an own code and a competitor code.
+
+    Own codes match any catalogue row exactly (no padding); the source gives
+    the competitor. Extcodes are kept untrimmed; blank ones teach nothing.
+    """
+    by = tenant_keys(offers)
+    keyed = offers.where(F.col("extcode").isNotNull() & (F.trim("extcode") != "")).select(
+        *by, "code", "extcode",
+        *[F.coalesce(F.trim(c), F.lit("")).alias(f"_k_{c}") for c in ("mask", "id1", "id2")],
+    ).distinct()
+    comp = source_competitors(formats, links)
+    with_rival = keyed.join(comp, ["_k_mask", "_k_id1", "_k_id2"], "inner").select(*by, "code", "extcode", "idrival").distinct()
+    return with_rival.join(products.select("id", "code"), "code", "inner").select(*by, *RIVAL_KEY).distinct()
+
+
 def learn_rival_codes(
     offers: DataFrame,
     products: DataFrame,
@@ -107,26 +125,22 @@ def learn_rival_codes(
     rivalcodes: DataFrame,
     now: dt.datetime,
 ) -> DataFrame:
-    """Competitor code crosswalk after learning from offers that carry both an
-    own code and a competitor code.
+    """Competitor code crosswalk after learning from a batch (see :func:`learned_rival_keys`)."""
+    keys = [*tenant_keys(offers), *RIVAL_KEY]
+    return merge_touch(rivalcodes.select(*keys, "lastupd"), learned_rival_keys(offers, products, formats, links), keys, F.lit(now))
 
-    Own codes match any catalogue row exactly (no padding); the source gives
-    the competitor. Extcodes are stored untrimmed; blank ones teach nothing.
-    """
+
+def learned_platform_keys(offers: DataFrame, products: DataFrame, platforms: DataFrame, platform_name: str = MAIN_PLATFORM) -> DataFrame:
+    """Distinct ``(id, pid, ext_prodid, ext_mfid)`` of offers whose own code is
+    catalogued (any class, exact code) and that carry the platform's product and maker ids."""
+    by = tenant_keys(offers)
     carried = (
-        offers.where(F.col("extcode").isNotNull() & (F.trim("extcode") != ""))
-        .select("code", "extcode", "mask", "id1", "id2")
+        offers.where(F.col("product_id").isNotNull() & (F.col("product_id") != "") & F.col("producer_id").isNotNull())
+        .select(*by, "code", F.col("product_id").alias("ext_prodid"), F.col("producer_id").alias("ext_mfid"))
         .distinct()
     )
-    comp = source_competitors(formats, links)
-    keyed = carried.select(
-        "code", "extcode",
-        *[F.coalesce(F.trim(c), F.lit("")).alias(f"_k_{c}") for c in ("mask", "id1", "id2")],
-    ).distinct()
-    with_rival = keyed.join(comp, ["_k_mask", "_k_id1", "_k_id2"], "inner").select("code", "extcode", "idrival").distinct()
-    prod = products.select("id", "code")
-    learned = with_rival.join(prod, "code", "inner").select(*RIVAL_KEY).distinct()
-    return merge_touch(rivalcodes.select(*RIVAL_KEY, "lastupd"), learned, RIVAL_KEY, F.lit(now))
+    known = carried.join(products.select("id", "code"), "code", "inner")
+    return on_platform(known, platforms, platform_name).select(*by, *PLATFORM_KEY).distinct()
 
 
 def learn_platform_codes(
@@ -137,26 +151,10 @@ def learn_platform_codes(
     now: dt.datetime,
     platform_name: str = MAIN_PLATFORM,
 ) -> DataFrame:
-    """Platform crosswalk after learning the platform product and maker ids of
-    offers whose own code is catalogued (any class, exact code)."""
-    carried = (
-        offers.where(F.col("product_id").isNotNull() & (F.col("product_id") != "") & F.col("producer_id").isNotNull())
-        .select("code", "product_id", "producer_id")
-        .distinct()
-    )
-    pids = platform_ids(platforms, platform_name)
-    prod = products.select("id", "code")
-    learned = (
-        carried.join(prod, "code", "inner")
-        .select(
-            "id",
-            F.explode(F.array(*[F.lit(p).cast("bigint") for p in pids])).alias("pid"),
-            F.col("product_id").alias("ext_prodid"),
-            F.col("producer_id").alias("ext_mfid"),
-        )
-        .distinct()
-    )
-    return merge_touch(platformcodes.select(*PLATFORM_KEY, "lastupd"), learned, PLATFORM_KEY, F.lit(now))
+    """Platform crosswalk after learning from a batch (see :func:`learned_platform_keys`)."""
+    keys = [*tenant_keys(offers), *PLATFORM_KEY]
+    learned = learned_platform_keys(offers, products, platforms, platform_name)
+    return merge_touch(platformcodes.select(*keys, "lastupd"), learned, keys, F.lit(now))
 
 
 def source_coverage(offers: DataFrame, formats: DataFrame, threshold: int = SUBSTANTIAL_CODES) -> DataFrame:
@@ -166,10 +164,11 @@ def source_coverage(offers: DataFrame, formats: DataFrame, threshold: int = SUBS
     Codes are first reduced to distinct ``(mask, id1, id2, code)`` so a hot
     code or source never holds more than its distinct values in one task.
     """
-    slim = offers.groupBy("mask", "id1", "id2", "code").agg(F.max("dateprice").alias("dateprice"))
+    by = tenant_keys(offers)
+    slim = offers.groupBy(*by, "mask", "id1", "id2", "code").agg(F.max("dateprice").alias("dateprice"))
     sourced = join_source_lenient(slim, formats)
     return (
-        sourced.groupBy("kodpost")
+        sourced.groupBy(*by, "kodpost")
         .agg(F.count_distinct("code").alias("codes"), F.max("dateprice").alias("latest"))
         .withColumn("substantial", F.col("codes") > F.lit(threshold))
     )
@@ -185,10 +184,20 @@ def approx_source_coverage(offers: DataFrame, formats: DataFrame, rsd: float = 0
     )
 
 
+def advanced_sources(offers: DataFrame, formats: DataFrame, links: DataFrame, threshold: int = SUBSTANTIAL_CODES) -> DataFrame:
+    """The source connections whose ``lastupd`` a batch moves: those that delivered a substantial
+    list with a later price date than the one on record, or with none on record."""
+    by = tenant_keys(offers)
+    latest = source_coverage(offers, formats, threshold).where("substantial").select(*by, "kodpost", "latest")
+    moved = links.join(latest, [*by, "kodpost"], "inner").where("latest is not null and (lastupd is null or lastupd < latest)")
+    return moved.select(*by, "kodpost", "idrival", "idrivalfilial", F.col("latest").alias("lastupd"))
+
+
 def publish_freshness(offers: DataFrame, formats: DataFrame, links: DataFrame, threshold: int = SUBSTANTIAL_CODES) -> DataFrame:
     """Source connections after a batch: sources that delivered a substantial
     list move ``lastupd`` forward to their latest price date (or fill a null).
     Rows are never added or removed."""
+    by = tenant_keys(offers)
     cov = source_coverage(offers, formats, threshold).where("substantial")
-    advanced = cov.select("kodpost", F.col("latest").alias("lastupd"))
-    return merge_advance(links.select("kodpost", "idrival", "idrivalfilial", "lastupd"), advanced, "kodpost", "lastupd")
+    advanced = cov.select(*by, "kodpost", F.col("latest").alias("lastupd"))
+    return merge_advance(links.select(*by, "kodpost", "idrival", "idrivalfilial", "lastupd"), advanced, [*by, "kodpost"], "lastupd")

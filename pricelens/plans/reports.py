@@ -11,7 +11,7 @@ from pricelens.functions.cleaning import normalize_code, pad_code, parse_int, so
 from pricelens.operators.corridor import corridor_accepts
 from pricelens.operators.dims import bounded_broadcast, goods, goods_with_cost
 from pricelens.operators.sources import SOURCE_KEYS, join_source_lenient, lenient_formats
-from pricelens.tables import OFFER_NAMES
+from pricelens.tables import OFFER_NAMES, tenant_keys
 
 
 # ---------------------------------------------------------------- price history
@@ -182,7 +182,7 @@ def quarantine_offers(offers: DataFrame, formats: DataFrame, products: DataFrame
         .when(F.col("_known").isNull(), "unknown_product")
         .when(F.col("_ok") != 1, "implausible")
     )
-    return judged.select(*OFFER_NAMES, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return judged.select(*tenant_keys(offers), *OFFER_NAMES, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- configuration

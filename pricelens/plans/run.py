@@ -1,8 +1,10 @@
-"""One full run over a drop folder: routing, mapping workbooks, every price
+"""One full run over delivered price lists: routing, mapping workbooks, every price
 feed, then code learning, price publishing, optional stocks and freshness.
 
 Feeds are registered by format name; each is one lazy plan over all files of
-its format, and their outputs are appended into one staged offers set.
+its format, and their outputs are appended into one staged offers set. Runs for several
+tenants are one run whose rows carry their ``tenant``: it is part of every key, so one pass over the
+deliveries serves all tenants, and none sees another's rows or tables.
 """
 
 from __future__ import annotations
@@ -12,22 +14,24 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators.merge import merge_insert_new
-from pricelens.plans import publish
+from pricelens.operators.merge import merge_changes, weigh_learned
+from pricelens.plans import publish, reports
 from pricelens.plans.store import apply_stock_batch, materialize, overwrite_partitions, record_consumed
-from pricelens.sources import sheet_feeds, text_feeds
-from pricelens.sources.feed import FeedOutput
+from pricelens.plans.tenants import assign_tenants
+from pricelens.sources import dbf_feeds, sheet_feeds, text_feeds
+from pricelens.sources.feed import REJECT_COLUMNS, FeedOutput
 from pricelens.sources.routing import deliveries, route_files, route_mapping_files, unrouted
-from pricelens.streaming.prices import fold_batch
-from pricelens.tables import OFFER_NAMES
+from pricelens.streaming.prices import fold_minima
+from pricelens.tables import OFFER_COLUMNS, OFFER_NAMES, PRICE_KEY, tenant_keys
 
 
 @dataclass
 class Store:
-    """The tables a run reads: catalogue, configuration, crosswalks and history."""
+    """The tables a run reads: catalogue, configuration, crosswalks and history. With tenants, the
+    crosswalks and ``freshness`` (the source connections with each tenant's own dates) carry their ``tenant``."""
 
     products: DataFrame
     costs: DataFrame
@@ -38,6 +42,7 @@ class Store:
     rivalcodes: DataFrame
     platformcodes: DataFrame
     prices: DataFrame | None = None
+    freshness: DataFrame | None = None
 
 
 OWN_DEALER = "spark.pricelens.ownDealer"  # the session setting that jobs take ``own_dealer`` from
@@ -45,7 +50,7 @@ OWN_DEALER = "spark.pricelens.ownDealer"  # the session setting that jobs take `
 
 @dataclass
 class Settings:
-    """Per-tenant settings of a run."""
+    """Settings of a run. Tenants have their own ``threshold``, ``own_supplier`` and ``collect_stocks``."""
 
     run_date: dt.date
     now: dt.datetime
@@ -55,38 +60,43 @@ class Settings:
     collect_stocks: bool = False
 
 
+@dataclass
+class Deliveries:
+    """Delivered rows by kind: lines of text files, rows of workbooks, and records of DBF files,
+    the latter by format, since each has fields of its own."""
+
+    lines: DataFrame | None = None
+    sheets: DataFrame | None = None
+    records: dict[str, DataFrame] = field(default_factory=dict)
+
+
 @dataclass
 class Batch:
-    """Delivered rows of one run, routed: ``lines`` and ``sheets`` hold the
-    rows of routed deliveries with their ``mask`` and ``format``;
+    """Delivered rows of one run, routed: ``lines``, ``sheets`` and ``records`` hold the
+    rows of routed deliveries with their ``mask`` and ``format`` (and tenant);
     ``mapping_sheets`` the rows of code-mapping workbooks."""
 
-    lines: DataFrame
-    sheets: DataFrame
+    lines: DataFrame | None
+    sheets: DataFrame | None
+    records: dict[str, DataFrame]
     routed: DataFrame
     mapping: DataFrame
     unrouted: DataFrame
-    mapping_sheets: DataFrame
+    mapping_sheets: DataFrame | None
 
 
 FeedFn = Callable[[Batch, Store, Settings], FeedOutput]
 
-def _learning(output: FeedOutput, platformcodes: DataFrame) -> FeedOutput:
-    return replace(output, platformcodes=platformcodes)
 
-
-def _medlineklg(b: Batch, s: Store, c: Settings) -> FeedOutput:
-    if not c.own_dealer and not b.routed.where(F.col("format") == "medlineklg").isEmpty():
-        raise ValueError(f"medlineklg workbooks arrived, but the owner's dealer name is not set ({OWN_DEALER}); no codes can be learned from them")
-    output, rivalcodes, platformcodes = sheet_feeds.feed_medlineklg(
-        b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.run_date, c.now,
-        c.own_dealer)
-    return replace(output, rivalcodes=rivalcodes, platformcodes=platformcodes)
+def _iacsv(b: Batch, s: Store, c: Settings) -> FeedOutput:
+    out = text_feeds.feed_iacsv(b.lines, b.routed, c.run_date, c.threshold)
+    keys = publish.learned_platform_keys(out.offers, s.products, s.platforms)
+    return replace(out, platform_keys=keys.withColumn("touch", F.lit(True)))
 
 
 # Feed transforms by format.
 FEEDS: dict[str, FeedFn] = {
-    "iacsv": lambda b, s, c: text_feeds.feed_iacsv(b.lines, b.routed, c.run_date, c.threshold),
+    "iacsv": _iacsv,
     "eprica": lambda b, s, c: text_feeds.feed_eprica(b.lines, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "mapteka": lambda b, s, c: text_feeds.feed_mapteka(b.lines, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "april_krdcsv": lambda b, s, c: text_feeds.feed_april_krdcsv(b.lines, b.routed),
@@ -95,47 +105,61 @@ FEEDS: dict[str, FeedFn] = {
     "iametr": lambda b, s, c: sheet_feeds.feed_iametr(b.sheets, b.routed, c.run_date),
     "yugfarm": lambda b, s, c: sheet_feeds.feed_yugfarm(b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "april": lambda b, s, c: sheet_feeds.feed_april(b.sheets, b.routed, s.products, c.run_date),
-    "farmnet": lambda b, s, c: _learning(*sheet_feeds.feed_farmnet(b.sheets, b.routed, s.platforms, s.platformcodes, s.products, c.run_date, c.now)),
+    "farmnet": lambda b, s, c: sheet_feeds.feed_farmnet(b.sheets, b.routed, s.platforms, s.platformcodes, s.products, c.run_date),
     "pharmmarket": lambda b, s, c: sheet_feeds.feed_pharmmarket(b.sheets, b.routed, c.run_date),
     "top1000": lambda b, s, c: sheet_feeds.feed_top1000(b.sheets, b.routed, s.formats, c.run_date),
     "manuscript": lambda b, s, c: sheet_feeds.feed_manuscript(b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.products, c.run_date),
     "katrenvrn": lambda b, s, c: sheet_feeds.feed_katrenvrn(b.sheets, b.routed, c.run_date),
     "april_krd": lambda b, s, c: sheet_feeds.feed_april_krd(b.sheets, b.routed, c.run_date),
-    "fefivemin": lambda b, s, c: _learning(*sheet_feeds.feed_fefivemin(b.sheets, b.routed, s.platformcodes, s.products, c.now)),
-    "medlineklg": _medlineklg,
+    "fefivemin": lambda b, s, c: sheet_feeds.feed_fefivemin(b.sheets, b.routed, s.platformcodes, s.products),
+    "medlineklg": lambda b, s, c: sheet_feeds.feed_medlineklg(
+        b.sheets, b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.run_date, c.now, c.own_dealer),
+    "unico": lambda b, s, c: dbf_feeds.feed_unico(b.records["unico"], b.routed, s.formats, s.links, s.rivalcodes, s.products),
+    "sklit_client": lambda b, s, c: dbf_feeds.feed_sklit_client(
+        b.records["sklit_client"], b.routed, s.formats, s.links, s.rivalcodes, s.platforms, s.platformcodes, s.products, c.own_supplier, c.run_date),
 }
 
 
-def route_batch(lines: DataFrame, sheets: DataFrame, store: Store, keep: bool = False) -> Batch:
+def route_batch(delivered: Deliveries, store: Store, keep: bool = False, tenants: DataFrame | None = None,
+                ledger: DataFrame | None = None) -> Batch:
     """Route every delivery of the batch; mapping workbooks first.
 
     With ``keep`` (a run that applies every feed) the routing and the routed
     rows are written once to the shared checkpoint folder, so the inputs are
     scanned once per run instead of once per feed and nothing stays in
-    executor memory; otherwise they stay lazy for a single feed.
+    executor memory; otherwise they stay lazy for a single feed. ``tenants`` gives
+    each delivery to the tenants of its folder. Deliveries in ``ledger`` were consumed before and are left out.
     """
-    dels = deliveries(lines, sheets)
+    dels = deliveries(*[d for d in (delivered.lines, delivered.sheets, *delivered.records.values()) if d is not None])
     hold = materialize if keep else (lambda df: df)
-    mapping = hold(route_mapping_files(dels, store.rivals))
-    routed = hold(route_files(dels, store.formats, mapping))
-    r = routed.select("path", "modified", "mask", "format")
-    routed_lines = hold(lines.join(r, ["path", "modified"], "inner"))
-    routed_sheets = hold(sheets.join(r, ["path", "modified"], "inner"))
-    mapping_sheets = sheets.join(mapping.select("path", "modified"), ["path", "modified"], "left_semi")
-    return Batch(routed_lines, routed_sheets, routed, mapping, unrouted(dels, routed, mapping), mapping_sheets)
 
+    def pending(found: DataFrame) -> DataFrame:
+        found = found if tenants is None else assign_tenants(found, tenants)
+        return found if ledger is None else found.join(ledger, [*tenant_keys(found), "path", "modified"], "left_anti")
+
+    named = hold(route_mapping_files(dels, store.rivals))
+    matched = hold(route_files(dels, store.formats, named))
+    left = unrouted(dels, matched, named)
+    mapping, routed = (named, matched) if tenants is None and ledger is None else (hold(pending(named)), hold(pending(matched)))
+
+    def rows(df: DataFrame | None) -> DataFrame | None:
+        return None if df is None else hold(df.join(routed, ["path", "modified"], "inner"))
+
+    mapping_sheets = delivered.sheets and delivered.sheets.join(mapping.select("path", "modified"), ["path", "modified"], "left_semi")
+    return Batch(rows(delivered.lines), rows(delivered.sheets), {f: rows(r) for f, r in delivered.records.items()},
+                 routed, mapping, left, mapping_sheets)
 
-def apply_mapping_files(batch: Batch, store: Store, settings: Settings) -> tuple[Store, DataFrame]:
+
+def apply_mapping_files(batch: Batch, store: Store, settings: Settings) -> tuple[Store, FeedOutput]:
     """Upsert this run's code-mapping workbooks into the competitor crosswalk
-    before any price feed; returns the updated store and notes."""
+    before any price feed; returns the updated store and what the workbooks gave."""
     out = sheet_feeds.feed_tsk(batch.mapping_sheets, batch.mapping, store.products, store.rivalcodes, settings.now)
-    updated = Store(**{**store.__dict__, "rivalcodes": out.offers})
-    return updated, out.notes
+    return replace(store, rivalcodes=out.offers), out
 
 
 @dataclass
 class Staged:
-    """Result of running the feeds: offers (with ``modified``), rejects, notes
+    """Result of running the feeds: offers (with ``modified`` and ``format``), rejects, notes
     and deliveries whose format has no registered transform."""
 
     offers: DataFrame
@@ -145,48 +169,60 @@ class Staged:
     per_format: dict[str, FeedOutput] = field(default_factory=dict)
 
 
+def _append(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema)
+
+
 def apply_feeds(batch: Batch, store: Store, settings: Settings, registry: dict[str, FeedFn] | None = None) -> Staged:
     """Send every routed delivery to the transform registered for its format
-    and append all results (duplicates kept) into one staged set."""
+    and append all results (duplicates kept) into one staged set. Only formats that were delivered are planned."""
     registry = FEEDS if registry is None else registry
     spark = batch.routed.sparkSession
-    outputs = {fmt: fn(batch, store, settings) for fmt, fn in registry.items()}
-    offers = None
-    rejects = spark.createDataFrame([], "path string, modified timestamp, position bigint, reason string")
-    notes = spark.createDataFrame([], "path string, modified timestamp, note string")
-    for fmt, out in outputs.items():
-        offers = out.offers if offers is None else offers.unionByName(out.offers)
-        if out.rejects is not None:
-            rejects = rejects.unionByName(out.rejects)
-        if out.notes is not None:
-            notes = notes.unionByName(out.notes)
+    delivered = {r["format"] for r in batch.routed.select("format").distinct().collect()}  # configured formats at most
+    outputs = {f: feed(batch, store, settings) for f, feed in registry.items() if f in delivered}
+    by = "".join(f", {k} string" for k in tenant_keys(batch.routed))
+    offers = _append(spark, [o.offers.withColumn("format", F.lit(f)) for f, o in outputs.items()],
+                     ", ".join(f"{n} {t}" for n, t in OFFER_COLUMNS) + ", modified timestamp" + by + ", format string")
+    rejected = _append(spark, [o.rejects.withColumn("format", F.lit(f)) for f, o in outputs.items() if o.rejects is not None],
+                       "path string, modified timestamp, sheet_idx int, row int, reason string, format string" + by)
+    # Several bad cells of a row are one reject.
+    where = [*tenant_keys(rejected), "format", *REJECT_COLUMNS[:-1]]
+    rejected = rejected.groupBy(*where).agg(F.min("reason").alias("reason"))
+    notes = _append(spark, [o.notes for o in outputs.values() if o.notes is not None], "path string, modified timestamp, note string" + by)
     unknown = batch.routed.where(~F.col("format").isin(list(registry)))
-    return Staged(offers, rejects, notes, unknown, outputs)
+    return Staged(offers, rejected, notes, unknown, outputs)
 
 
 def ingest_report(batch: Batch, staged: Staged) -> DataFrame:
     """Rows staged per routed delivery, zero for deliveries that staged nothing."""
-    counts = staged.offers.groupBy("path", "modified").agg(F.count(F.lit(1)).alias("staged"))
-    return batch.routed.join(counts, ["path", "modified"], "left").select(
-        "path", "modified", "format", F.coalesce("staged", F.lit(0)).cast("bigint").alias("staged")
+    key = [*tenant_keys(batch.routed), "path", "modified"]
+    counts = staged.offers.groupBy(*key).agg(F.count(F.lit(1)).alias("staged"))
+    return batch.routed.join(counts, key, "left").select(
+        *key, "format", F.coalesce("staged", F.lit(0)).cast("bigint").alias("staged")
     )
 
 
-def add_learned(codes: DataFrame, learned: list[DataFrame | None], now: dt.datetime) -> DataFrame:
-    """The crosswalk ``codes`` with the unseen keys of the crosswalks that feeds returned."""
-    keys = [c for c in codes.columns if c != "lastupd"]
-    found = [f.select(*keys) for f in learned if f is not None]
-    return merge_insert_new(codes, reduce(DataFrame.union, found), keys, F.lit(now)) if found else codes
+def learned_keys(outputs: list[FeedOutput], which: str) -> DataFrame | None:
+    """All keys that feeds learned for one crosswalk (``rival_keys`` or ``platform_keys``), each with its policy ``touch``."""
+    found = [getattr(o, which) for o in outputs if getattr(o, which) is not None]
+    found = [k if "touch" in k.columns else k.withColumn("touch", F.lit(False)) for k in found]
+    return reduce(DataFrame.unionByName, found) if found else None
 
 
 @dataclass
 class RunResult:
-    """Everything one run produces; nothing is written here."""
+    """Everything one run produces; nothing is written here but intermediate results.
+
+    ``rivalcodes``, ``platformcodes`` and ``links`` hold only rows that are new or changed; ``minima``
+    the lowest accepted price per source, product and day; ``taught`` the competitor codes that the offers confirm."""
 
     offers: DataFrame
     report: DataFrame
     rejects: DataFrame
+    quarantined: DataFrame
     notes: DataFrame
+    minima: DataFrame
+    taught: DataFrame
     rivalcodes: DataFrame
     platformcodes: DataFrame
     stocks: DataFrame | None
@@ -197,76 +233,104 @@ class RunResult:
 
     def prices(self) -> DataFrame:
         """The price history with this run's minima merged in (computed on call)."""
-        history = self.store.prices if self.store.prices is not None else self.offers.sparkSession.createDataFrame(
-            [], "dateprice date, kodpost bigint, product_id bigint, price decimal(18,2)"
-        )
-        return publish.publish_prices(self.offers, self.store.products, self.store.costs, self.store.formats, history)
+        if self.store.prices is None:
+            return self.minima
+        return publish.merge_least_by_day(self.store.prices, self.minima, [*tenant_keys(self.minima), *PRICE_KEY], "price", "dateprice")
 
 
-def run_batch(lines: DataFrame, sheets: DataFrame, store: Store, settings: Settings) -> RunResult:
+def run_batch(delivered: Deliveries, store: Store, settings: Settings, tenants: DataFrame | None = None,
+              ledger: DataFrame | None = None) -> RunResult:
     """Mapping files, all price feeds, then code learning, price publishing,
     optional stocks and source freshness, over one staged batch.
 
-    The staged offers are materialised once since four publishing steps
-    read them.
+    What several steps read (offers, minima, learned keys) is written once.
     """
-    batch = route_batch(lines, sheets, store, keep=True)
-    store, map_notes = apply_mapping_files(batch, store, settings)
+    batch = route_batch(delivered, store, True, tenants, ledger)
+    known_codes = store.rivalcodes
+    store, mapped = apply_mapping_files(batch, store, settings)
     staged = apply_feeds(batch, store, settings)
-    # Staged rows feed four publishing steps and the per-delivery report, so
-    # they are computed once and written.
     staged.offers = materialize(staged.offers)
-    offers = staged.offers.select(*OFFER_NAMES)
-    rivalcodes = publish.learn_rival_codes(offers, store.products, store.formats, store.links, store.rivalcodes, settings.now)
-    platform_lists = batch.routed.where(F.col("format") == "iacsv").select("path", "modified")
-    iacsv = staged.offers.join(platform_lists, ["path", "modified"], "left_semi")
-    platformcodes = publish.learn_platform_codes(iacsv, store.products, store.platforms, store.platformcodes, settings.now)
-    outputs = staged.per_format.values()
-    rivalcodes = add_learned(rivalcodes, [o.rivalcodes for o in outputs], settings.now)
-    platformcodes = add_learned(platformcodes, [o.platformcodes for o in outputs], settings.now)
-    stocks = publish.publish_stocks(offers, store.formats, store.links) if settings.collect_stocks else None
-    links = publish.publish_freshness(offers, store.formats, store.links)
+    offers = staged.offers.drop("modified", "format")
+    by = tenant_keys(offers)
+    taught = materialize(publish.learned_rival_keys(offers, store.products, store.formats, store.links))
+    now = F.lit(settings.now)
+
+    def changes(old: DataFrame, learned: DataFrame, keys: list[str]) -> DataFrame:
+        return weigh_learned(old, learned, [*by, *keys], now).where("changed").drop("changed")
+
+    outputs = list(staged.per_format.values())
+    confirmed = taught.unionByName(mapped.rival_keys).withColumn("touch", F.lit(True))
+    from_feeds = learned_keys(outputs, "rival_keys")
+    # The platform price lists' keys come from their staged rows, so that their lines are parsed once.
+    listed = publish.learned_platform_keys(staged.offers.where("format = 'iacsv'"), store.products, store.platforms).withColumn("touch", F.lit(True))
+    from_others = learned_keys([o for f, o in staged.per_format.items() if f != "iacsv"], "platform_keys")
+    if tenants is None:
+        collecting = offers if settings.collect_stocks else None
+    else:
+        on = batch.routed.where("collect_stocks").select("tenant").distinct()
+        collecting = offers.join(F.broadcast(on), "tenant", "left_semi")
     return RunResult(
         offers=offers,
         report=ingest_report(batch, staged),
         rejects=staged.rejects,
-        notes=staged.notes.unionByName(map_notes),
-        rivalcodes=rivalcodes,
-        platformcodes=platformcodes,
-        stocks=stocks,
-        links=links,
+        quarantined=reports.quarantine_offers(offers, store.formats, store.products, store.costs),
+        notes=staged.notes.unionByName(mapped.notes),
+        minima=materialize(publish.daily_min_prices(offers, store.products, store.costs, store.formats)),
+        taught=taught,
+        rivalcodes=changes(known_codes, confirmed if from_feeds is None else confirmed.unionByName(from_feeds), publish.RIVAL_KEY),
+        platformcodes=changes(store.platformcodes, listed if from_others is None else listed.unionByName(from_others), publish.PLATFORM_KEY),
+        stocks=None if collecting is None else publish.publish_stocks(collecting, store.formats, store.links),
+        links=publish.advanced_sources(offers, store.formats, store.links if store.freshness is None else store.freshness),
         store=store,
         # Mapping workbooks and deliveries of a registered format are
         # consumed; unmatched ones and unknown formats stay for the next run.
-        consumed=batch.routed.where(F.col("format").isin(list(FEEDS))).select("path", "modified").unionByName(
-            batch.mapping.select("path", "modified")),
+        consumed=batch.routed.where(F.col("format").isin(list(FEEDS))).select(*by, "path", "modified").unionByName(
+            batch.mapping.select(*by, "path", "modified")),
         unmatched=batch.unrouted.select("path", "modified", F.lit("no matching mask").alias("reason")).unionByName(
-            staged.unknown_format.select("path", "modified", F.lit("unknown format").alias("reason"))),
+            staged.unknown_format.select("path", "modified", F.lit("unknown format").alias("reason")).distinct()),
     )
 
 
-def commit_run(result: RunResult, store: Store, path: str, batch_id: str, when: dt.datetime) -> None:
+def commit_run(result: RunResult, path: str, batch_id: str, when: dt.datetime) -> None:
     """Write one run's results under ``path``, data first and ledgers last.
 
     - ``prices_storage``: the batch's minima folded into the touched days.
-    - ``rivalcodes``, ``platformcodes``, ``rivalconnections``: new snapshots
-      under ``<table>/batch=<id>``.
+    - ``rivalcodes``, ``platformcodes``, ``rivalconnections``: the rows the batch added or changed,
+      under ``<table>/batch=<id>`` (see :func:`pricelens.plans.store.read_state`).
     - ``stocks_storage``: blended once per batch id (when stocks were collected).
-    - ``offers_rejected``, ``delivery_notes``, ``deliveries_unmatched`` and
+    - ``offers_rejected``, ``offers_quarantined``, ``delivery_notes``, ``deliveries_unmatched`` and
       ``ingest_report``: what the batch set aside and staged, for inspection.
     - ``ledger``: the consumed deliveries, written only after all of the above.
 
-    Committing a batch again replaces its own rows and leaves all others.
+    Nothing is published (prices, connections, stocks) unless the batch staged offers; keys from mapping workbooks
+    are kept in any case. Committing a batch again replaces its own rows and leaves all others.
     """
-    # Levels compare across the whole run, as in price publishing.
-    fold_batch(result.offers, f"{path}/prices_storage", store.products, store.costs, store.formats, within=())
     per_batch = {
-        "rivalcodes": result.rivalcodes, "platformcodes": result.platformcodes, "rivalconnections": result.links,
-        "offers_rejected": result.rejects, "delivery_notes": result.notes, "deliveries_unmatched": result.unmatched,
-        "ingest_report": result.report,
+        "rivalcodes": result.rivalcodes, "platformcodes": result.platformcodes, "offers_rejected": result.rejects,
+        "delivery_notes": result.notes, "deliveries_unmatched": result.unmatched, "ingest_report": result.report,
     }
+    staged = not result.offers.isEmpty()
+    if staged:
+        fold_minima(result.minima, f"{path}/prices_storage")
+        per_batch |= {"rivalconnections": result.links, "offers_quarantined": result.quarantined}
     for table, df in per_batch.items():
-        overwrite_partitions(materialize(df).withColumn("batch", F.lit(batch_id)), f"{path}/{table}", "batch")
-    if result.stocks is not None:
+        overwrite_partitions(materialize(df.withColumn("batch", F.lit(batch_id))), f"{path}/{table}", "batch")
+    if staged and result.stocks is not None:
         apply_stock_batch(result.stocks, f"{path}/stocks_storage", f"{path}/batches", batch_id)
     record_consumed(result.consumed, f"{path}/ledger", when)
+
+
+def step_report(result: RunResult, tenants: DataFrame) -> DataFrame:
+    """Rows that each step of a run gave every tenant: ``tenant, step, rows``.
+
+    ``staged`` counts offers, ``rival_codes`` competitor codes that they confirm, ``prices`` accepted keys of the price history, ``stocks`` rows
+    of stock and ``freshness`` sources moved forward. A step that is off has no row; a tenant without offers has
+    ``staged`` only, with 0.
+    """
+    steps = {"staged": result.offers, "rival_codes": result.taught, "prices": result.minima, "stocks": result.stocks, "freshness": result.links}
+    counts = reduce(DataFrame.unionByName, [
+        df.groupBy("tenant").agg(F.count(F.lit(1)).alias("rows")).withColumn("step", F.lit(step)) for step, df in steps.items() if df is not None])
+    on = tenants.select("tenant", "collect_stocks", F.explode(F.array(*map(F.lit, steps))).alias("step")).where("collect_stocks or step != 'stocks'")
+    busy = result.offers.select("tenant").distinct().withColumn("busy", F.lit(True))
+    return on.join(counts, ["tenant", "step"], "left").join(busy, "tenant", "left").where("busy or step = 'staged'").select(
+        "tenant", "step", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

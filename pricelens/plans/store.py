@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pricelens.operators.merge import merge_blend, merge_changes
 from pricelens.session import checkpoint_dir
+from pricelens.tables import STOCK_KEY, tenant_keys
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -44,10 +46,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace only the ``partition`` values present in ``df`` (dynamic overwrite).
 
-    ``df`` must not read ``path`` any more: callers pass a materialised frame.
+    ``df`` must not read ``path`` any more: callers pass a materialised frame. The rows of a value are
+    gathered first, in pieces of even size, so that not every task writes a file for every value.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -67,6 +70,21 @@ def applied_batches(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return ledger.where(F.col("kind") == kind).select("batch_id").distinct()
 
 
+def read_state(initial: DataFrame, path: str, keys: list[str], below: str | None = None) -> DataFrame:
+    """A table as batches have left it: ``initial`` with the changes kept under ``path`` by batch, the newest of each key.
+
+    With ``below``, only batches before it count: what that batch read when it first ran, also if
+    it has written changes since.
+    """
+    spark = initial.sparkSession
+    kinds = ", ".join(f"{n} {t}" for n, t in initial.dtypes)
+    changes = read_or_empty(spark, path, kinds + ", batch string").withColumn("_order", F.col("batch").cast("long"))
+    if below is not None:
+        changes = changes.where(F.col("_order") < int(below))
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*initial.columns), "_order").alias("row")).select("row.*")
+    return merge_changes(initial, newest, keys)
+
+
 STOCK_SCHEMA = "af_prodid string, af_mfid string, idrival bigint, idrivalfilial bigint, stock int, date date"
 
 
@@ -79,22 +97,21 @@ def apply_stock_batch(batch_stocks: DataFrame, store_path: str, ledger_path: str
     beside the history and recorded, so a run that stopped while it replaced
     them is completed from there and never blends its own result again.
     """
-    from pricelens.operators.merge import merge_blend
-    from pricelens.tables import STOCK_KEY
-
     spark = batch_stocks.sparkSession
     recorded = lambda kind: not applied_batches(spark, ledger_path, kind).where(F.col("batch_id") == batch_id).isEmpty()
     if recorded("stocks"):
         return False
+    keys = [*tenant_keys(batch_stocks), *STOCK_KEY]
+    schema = STOCK_SCHEMA + "".join(f", {k} string" for k in tenant_keys(batch_stocks))
     blended_path = f"{store_path.rstrip('/')}_blended"
     if not recorded("stocks blended"):
-        batch = materialize(batch_stocks.select(*STOCK_KEY, "stock"))
-        old = read_or_empty(spark, store_path, STOCK_SCHEMA).select(*STOCK_KEY, "stock")
+        batch = materialize(batch_stocks.select(*keys, "stock"))
+        old = read_or_empty(spark, store_path, schema).select(*keys, "stock")
         touched = old.join(batch.select("date").distinct(), "date", "left_semi")
-        blended = merge_blend(touched, batch, STOCK_KEY, "stock").withColumn("batch", F.lit(batch_id))
+        blended = merge_blend(touched, batch, keys, "stock").withColumn("batch", F.lit(batch_id))
         overwrite_partitions(blended, blended_path, "batch")
         append_ledger(spark, ledger_path, batch_id, "stocks blended")
-    blended = read_or_empty(spark, blended_path, STOCK_SCHEMA + ", batch string").where(F.col("batch") == batch_id).drop("batch")
+    blended = read_or_empty(spark, blended_path, schema + ", batch string").where(F.col("batch") == batch_id).drop("batch")
     overwrite_partitions(blended, store_path, "date")
     append_ledger(spark, ledger_path, batch_id, "stocks")
     return True
@@ -103,7 +120,12 @@ def apply_stock_batch(batch_stocks: DataFrame, store_path: str, ledger_path: str
 def record_consumed(deliveries: DataFrame, ledger_path: str, when: dt.datetime) -> None:
     """Append consumed deliveries ``(path, modified)`` to the intake ledger with
     their processing time, unless they are in it; call only after the run's results are written."""
-    known = materialize(read_or_empty(deliveries.sparkSession, ledger_path, "path string, modified timestamp, processed timestamp"))
-    new = deliveries.select("path", "modified").distinct().join(known, ["path", "modified"], "left_anti")
-    new.withColumn("processed", F.lit(when)).write.mode(
-        "append").parquet(ledger_path)
+    keys = [*tenant_keys(deliveries), "path", "modified"]
+    known = materialize(read_ledger(deliveries.sparkSession, ledger_path, bool(tenant_keys(deliveries))))
+    new = deliveries.select(*keys).distinct().join(known, keys, "left_anti")
+    new.withColumn("processed", F.lit(when)).write.mode("append").parquet(ledger_path)
+
+
+def read_ledger(spark: SparkSession, ledger_path: str, by_tenant: bool = False) -> DataFrame:
+    """Deliveries recorded as consumed, with the tenant that consumed them where runs are by tenant."""
+    return read_or_empty(spark, ledger_path, "path string, modified timestamp, processed timestamp" + ", tenant string" * by_tenant)

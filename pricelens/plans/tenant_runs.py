@@ -1,0 +1,35 @@
+"""Full runs for several tenants at once, with tables of their own."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from pricelens.plans.publish import PLATFORM_KEY, RIVAL_KEY
+from pricelens.plans.run import Deliveries, Settings, Store, commit_run, run_batch, step_report
+from pricelens.plans.store import materialize, read_ledger, read_state
+from pricelens.plans.tenants import for_each_tenant
+from pricelens.streaming.prices import seed_history
+
+
+def run_tenants(delivered: Deliveries, store: Store, settings: Settings, tenants: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """One run over ``delivered`` for every tenant (see :data:`pricelens.plans.tenants.TENANT_SCHEMA`); what each step wrote.
+
+    All tenants start from the tables of ``store``; what they have written under ``path`` since comes on top, each
+    tenant's own rows only. Deliveries that a tenant has consumed before are left out, so that running
+    the same ones again changes no table. A stopped run is repeated with the same ``batch_id``: it reads the
+    tables as they were before that batch.
+    """
+    spark = tenants.sparkSession
+    start = {n: for_each_tenant(getattr(store, n), tenants) for n in ("rivalcodes", "platformcodes", "links", "prices")}
+    seed_history(start["prices"], f"{path}/prices_storage")
+    own = replace(
+        store, prices=None,
+        rivalcodes=read_state(start["rivalcodes"], f"{path}/rivalcodes", ["tenant", *RIVAL_KEY], batch_id),
+        platformcodes=read_state(start["platformcodes"], f"{path}/platformcodes", ["tenant", *PLATFORM_KEY], batch_id),
+        freshness=read_state(start["links"], f"{path}/rivalconnections", ["tenant", "kodpost"], batch_id))
+    result = run_batch(delivered, own, settings, tenants, materialize(read_ledger(spark, f"{path}/ledger", True)))
+    report = materialize(step_report(result, tenants))
+    commit_run(result, path, batch_id, settings.now)
+    return report

@@ -10,7 +10,7 @@ see each other's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.dims import bounded_broadcast
@@ -20,6 +20,27 @@ from pricelens.plans.publish import daily_min_prices
 TENANT_SCHEMA = "tenant string, workdir string, gc_sklitcode int, row_sum_threshold double, collect_stocks boolean"
 
 
+def assign_tenants(routed: DataFrame, settings: DataFrame) -> DataFrame:
+    """Give routed deliveries their tenants: all those with the longest folder that holds the delivery.
+
+    A folder that several tenants share belongs to each of them. Adds ``tenant`` and its settings ``threshold``,
+    ``own_supplier`` and ``collect_stocks``; deliveries in no tenant's folder are absent.
+    """
+    s = bounded_broadcast(settings.select(
+        "tenant", F.col("workdir").alias("_folder"), F.col("row_sum_threshold").alias("threshold"),
+        F.col("gc_sklitcode").alias("own_supplier"), "collect_stocks"))
+    hits = routed.select("path").distinct().join(s, F.col("path").startswith(F.col("_folder")), "inner")
+    longest = Window.partitionBy("path").orderBy(F.desc(F.length("_folder")))
+    own = hits.withColumn("_rank", F.rank().over(longest)).where("_rank = 1").drop("_rank", "_folder")
+    return routed.join(own, "path", "inner")
+
+
+def for_each_tenant(table: DataFrame, settings: DataFrame) -> DataFrame:
+    """A table that all tenants start from, once for each, with ``tenant`` in front."""
+    names = [r["tenant"] for r in settings.select("tenant").distinct().collect()]  # configuration
+    return table.select(F.explode(F.array(*map(F.lit, sorted(names)))).alias("tenant"), "*")
+
+
 def attach_tenants(df: DataFrame, settings: DataFrame, path: str = "path") -> DataFrame:
     """Tag rows with their tenant and its settings.
 

@@ -1,32 +1,31 @@
 """Feeds of spreadsheet price lists, read from decoded sheet rows.
 
 Every workbook layout reads ``sheet_rows(path, modified, sheet_idx, sheet,
-row, date1904, cells)``: positional access is ``try_element_at(cells, i)``
-and matrix layouts unpivot with ``posexplode``, neither of which shuffles.
-Header and banner cells are one row per sheet (or per sheet column) and are
-joined back on the sheet's key.
+row, date1904, cells)`` by cell position. Matrix layouts take the header rows of a sheet
+to each of its rows once, pair them with the row's cells and only then turn cells into
+rows, so nothing is shuffled for single cells and no cell carries its whole row along.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.cleaning import (
-    before_first_dot, clean_manuscript_code, normalize_code, numeric_code, parse_date, serial_to_date,
+    before_first_dot, clean_manuscript_code, normalize_code, numeric_code, parse_date, parse_int, serial_to_date,
     strip_unicode, text_after, to_money,
 )
 from pricelens.operators.crosswalk import resolve_rival_codes, resolve_through_source
-from pricelens.operators.dims import barcodes, bounded_broadcast, goods
-from pricelens.operators.merge import merge_touch
+from pricelens.operators.dims import barcodes, bounded_broadcast, goods, keys_of_platform, on_platform
+from pricelens.operators.merge import merge_insert_new, merge_touch
 from pricelens.plans.reports import configured_column_range
 from pricelens.sources.feed import (
-    FeedOutput, cell, cell_kind, cell_price, cell_text, routed_rows, split_outcome, staged,
+    FeedOutput, cell, cell_kind, cell_price, cell_text, delivery_columns, rejects, routed_rows, split_outcome, staged, tenant_keys,
 )
 
-SHEET_KEY = ["path", "modified", "sheet_idx"]
 # Sheet of a code-mapping workbook that holds the mapping.
 MAPPING_SHEET = "втяжка"
 # Caption of minimum-price columns in regional report matrices.
@@ -37,21 +36,15 @@ def _rows(sheets: DataFrame, routed: DataFrame, fmt: str, start_row: int) -> Dat
     return routed_rows(sheets, routed, fmt).where(F.col("row") >= start_row)
 
 
-def _position():
-    # Row position of a sheet row, unique within a delivery: a sheet has at most 2^20 rows.
-    return F.col("sheet_idx").cast("bigint") * F.lit(1 << 20) + F.col("row")
-
-
-def _cell_position():
-    # Position of the cell in ``col``, unique within a delivery: a row has at most 2^14 cells.
-    return _position() * F.lit(1 << 14) + F.col("col")
+def _sheet_key(rows: DataFrame) -> list[str]:
+    return [*tenant_keys(rows), "path", "modified", "sheet_idx"]
 
 
 def _simple(sheets: DataFrame, routed: DataFrame, fmt: str, start_row: int, price_col: int,
             code, id1, run_date, dateprice=None, extra_reason=None) -> tuple[DataFrame, DataFrame]:
     rows = _rows(sheets, routed, fmt, start_row)
     parsed = rows.select(
-        "path", "modified", "mask", _position().alias("_pos"),
+        *delivery_columns(rows), "sheet_idx", "row",
         code.alias("code"), id1.alias("id1"), cell_price(price_col).alias("_num"),
         (dateprice if dateprice is not None else F.lit(run_date)).alias("dateprice"),
         *( [extra_reason.alias("_extra")] if extra_reason is not None else [] ),
@@ -59,9 +52,9 @@ def _simple(sheets: DataFrame, routed: DataFrame, fmt: str, start_row: int, pric
     reason = F.when(F.col("_num").isNull(), "bad_price")
     if extra_reason is not None:
         reason = F.when(F.col("_extra").isNotNull(), F.col("_extra")).otherwise(reason)
-    good, bad = split_outcome(parsed, reason, "_pos")
-    out = good.select("code", to_money(F.col("_num")).alias("price"), "id1", "mask", "dateprice",
-                      F.lit(1).alias("lvl"), "path", "modified")
+    good, bad = split_outcome(parsed, reason)
+    out = good.select("code", to_money(F.col("_num")).alias("price"), "id1", "dateprice",
+                      F.lit(1).alias("lvl"), *delivery_columns(good))
     return out, bad
 
 
@@ -99,16 +92,16 @@ def feed_april(sheets: DataFrame, routed: DataFrame, products: DataFrame, run_da
         return F.coalesce(cell_kind(i).isin("text", "empty"), F.lit(False))
 
     parsed = rows.select(
-        "path", "modified", "mask", _position().alias("_pos"),
+        *delivery_columns(rows), "sheet_idx", "row",
         strip_unicode(cell_text(5)).alias("_barcode"), strip_unicode(cell_text(4)).alias("id1"),
         cell_price(2).alias("_num"), ok_kind(4).alias("_k4"), ok_kind(5).alias("_k5"),
     )
     reason = F.when(~(F.col("_k4") & F.col("_k5")), "bad_cell").when(F.col("_num").isNull(), "bad_price")
-    good, bad = split_outcome(parsed, reason, "_pos")
+    good, bad = split_outcome(parsed, reason)
     b = barcodes(products).select(F.col("code").alias("_barcode"), F.col("pid").alias("_parent"))
     parents = products.select(F.col("id").alias("_parent"), F.col("code").alias("code"))
     out = good.join(b, "_barcode", "inner").join(parents, "_parent", "inner").select(
-        "code", to_money(F.col("_num")).alias("price"), "id1", "mask", "path", "modified",
+        "code", to_money(F.col("_num")).alias("price"), "id1", *delivery_columns(good),
         F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"),
     )
     return FeedOutput(staged(out), bad)
@@ -117,9 +110,9 @@ def feed_april(sheets: DataFrame, routed: DataFrame, products: DataFrame, run_da
 def _rival_feed(sheets, routed, fmt, start_row, ext_expr, price_col, formats, links, rivalcodes, products, run_date,
                 pair_format=None):
     rows = _rows(sheets, routed, fmt, start_row)
-    parsed = rows.select("path", "modified", "mask", _position().alias("_pos"),
+    parsed = rows.select(*delivery_columns(rows), "sheet_idx", "row",
                          ext_expr.alias("extcode"), cell_price(price_col).alias("_num"))
-    good, bad = split_outcome(parsed, F.when(F.col("_num").isNull(), "bad_price"), "_pos")
+    good, bad = split_outcome(parsed, F.when(F.col("_num").isNull(), "bad_price"))
     if pair_format is None:
         hits = resolve_rival_codes(good, formats, links, rivalcodes, products, match_id1=False)
         id1 = F.lit(None).cast("string")
@@ -133,7 +126,7 @@ def _rival_feed(sheets, routed, fmt, start_row, ext_expr, price_col, formats, li
         hits = resolve_through_source(paired, links, rivalcodes, products)
         id1 = F.col("id1")
     out = hits.select(F.col("_p_code").alias("code"), to_money(F.col("_num")).alias("price"), id1.alias("id1"),
-                      "mask", "path", "modified", F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"))
+                      *delivery_columns(hits), F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"))
     return FeedOutput(staged(out), bad)
 
 
@@ -150,106 +143,99 @@ def feed_manuscript(sheets, routed, formats, links, rivalcodes, products, run_da
                        formats, links, rivalcodes, products, run_date, pair_format="manuscript")
 
 
-def _configured_slice(rows: DataFrame, formats: DataFrame, fmt: str) -> DataFrame:
-    """Explode each row's cells in the configured column range of its mask:
-    adds ``col`` (0-based) and ``c`` (the cell)."""
-    rng = bounded_broadcast(
-        configured_column_range(formats).where(F.col("format") == fmt).select(F.col("mask"), "lo", "hi")
-    )
-    start = F.greatest(F.col("lo"), F.lit(1))
-    j = rows.join(rng, "mask", "inner").where((F.col("hi") >= F.col("lo")) & (F.col("hi") >= start))
-    sliced = F.slice(F.col("cells"), start, F.col("hi") - start + 1)
-    return j.select("*", F.posexplode_outer(sliced).alias("_p", "c")).where(F.col("c").isNotNull()).withColumn(
-        "col", F.col("_p") + start - 1
-    ).drop("_p")
+def _sheet_values(rows: DataFrame, **values: tuple[int, Column]) -> DataFrame:
+    """One row for each sheet, with expressions evaluated in fixed rows; null where a sheet has no such row."""
+    return rows.groupBy(*_sheet_key(rows)).agg(*[F.max(F.when(F.col("row") == r, e)).alias(n) for n, (r, e) in values.items()])
+
+
+def _number_cells(rows: DataFrame, wanted: Callable[[Column], Column] | None = None, headers: dict[str, int] | None = None,
+                  right: str | None = None, start_row: int = 0, **fields: Column) -> DataFrame:
+    """One row for each number cell from ``start_row`` on that is ``wanted`` by its header texts and ``col``.
+
+    Each has ``col`` (0-based), ``num``, the texts of the ``headers`` rows in its column ('' for an empty
+    cell, null past the row's end), the text of the cell to its ``right`` if asked for, and ``fields`` of its row.
+    """
+    data = rows.where(F.col("row") >= start_row)
+    if headers:
+        key = _sheet_key(rows)
+        texts = F.transform("cells", lambda c: c["text"])
+        heads = rows.where(F.col("row").isin(*headers.values())).groupBy(*key).agg(
+            *[F.max(F.when(F.col("row") == r, texts)).alias(f"_{n}") for n, r in headers.items()])
+        data = data.join(heads, key, "left")
+
+    def paired(c: Column, i: Column) -> Column:
+        beside = [F.get(f"_{n}", i).alias(n) for n in headers or {}]
+        beside += [F.get("cells", i + 1)["text"].alias(right)] if right else []
+        return F.struct(i.alias("col"), c["kind"].alias("kind"), c["num"].alias("num"), *beside)
+
+    numbers = F.filter(F.transform("cells", paired), lambda x: (x["kind"] == "number") & (wanted(x) if wanted else F.lit(True)))
+    where = [c for c in (*_sheet_key(rows), "mask", "row", "sheet") if c in rows.columns]
+    return data.select(*where, *[e.alias(n) for n, e in fields.items()], numbers.alias("_numbers")).select(
+        *where, *fields, F.inline("_numbers")).drop("kind")
+
+
+def _with_column_range(rows: DataFrame, formats: DataFrame, fmt: str) -> DataFrame:
+    """Rows of masks with configured price columns, from ``lo`` to ``hi`` (1-based)."""
+    ranges = configured_column_range(formats).where(F.col("format") == fmt).select("mask", "lo", "hi")
+    return rows.join(bounded_broadcast(ranges), "mask", "inner")
+
+
+def _configured(x: Column) -> Column:
+    return x["col"].between(F.col("lo") - 1, F.col("hi") - 1)
 
 
 def numeric_cells(sheets: DataFrame) -> DataFrame:
     """One row per number cell with the text of row 0 in the same column
     ('' for an empty header cell, null when row 0 is shorter)."""
-    cells = sheets.select(
-        "path", "modified", "sheet_idx", "row", "sheet", F.posexplode("cells").alias("col", "c")
-    ).where(F.col("c.kind") == "number")
-    head = sheets.where(F.col("row") == 0).select(*SHEET_KEY, F.posexplode("cells").alias("col", "h"))
-    head = head.select(*SHEET_KEY, "col", F.col("h.text").alias("header"))
-    return cells.join(head, [*SHEET_KEY, "col"], "left").select(
-        "path", "modified", "sheet_idx", "row", "col", "sheet", F.col("c.num").alias("num"), "header"
-    )
+    return _number_cells(sheets, headers={"header": 0}).select("path", "modified", "sheet_idx", "row", "col", "sheet", "num", "header")
 
 
 def feed_iafivemin(sheets, routed, formats, run_date) -> FeedOutput:
     """Report matrices: price columns from configuration (``id2`` range), date
     from the banner at (0, 0) after ``создан``; a sheet with an unreadable
-    banner yields only rejects."""
+    banner is rejected as a whole."""
     rows = routed_rows(sheets, routed, "iafivemin")
-    banner = rows.where(F.col("row") == 0).select(
-        *SHEET_KEY,
-        parse_date(text_after(cell_text(0), "создан", 7), "d.M.yyyy H:m:s").alias("dateprice"),
-    )
-    data = rows.where(F.col("row") >= 7).join(banner, SHEET_KEY, "left")
-    bad_sheets = data.where(F.col("dateprice").isNull()).select(
-        "path", "modified", F.lit(0).alias("position"), F.lit("bad_banner_date").alias("reason")
-    ).distinct()
-    ok = data.where(F.col("dateprice").isNotNull())
-    cells = _configured_slice(ok, formats, "iafivemin").where(F.col("c.kind") == "number")
-    out = cells.select(
-        normalize_code(cell_text(0)).alias("code"), to_money(F.col("c.num")).alias("price"),
-        F.col("sheet").alias("id1"), (F.col("col") + 1).cast("string").alias("id2"), "mask", "dateprice", "path", "modified",
-        F.lit(1).alias("lvl"),
-    )
-    return FeedOutput(staged(out), bad_sheets)
+    banner = _sheet_values(rows, dateprice=(0, parse_date(text_after(cell_text(0), "создан", 7), "d.M.yyyy H:m:s")))
+    dated = rows.join(banner.where("dateprice is not null"), _sheet_key(rows), "inner")
+    cells = _number_cells(_with_column_range(dated, formats, "iafivemin"), _configured, start_row=7,
+                          dateprice=F.col("dateprice"), code=normalize_code(cell_text(0)))
+    out = cells.select("code", to_money(F.col("num")).alias("price"), F.col("sheet").alias("id1"), (F.col("col") + 1).cast("string").alias("id2"),
+                       "dateprice", *delivery_columns(cells), F.lit(1).alias("lvl"))
+    return FeedOutput(staged(out), rejects(banner.where("dateprice is null"), F.lit("bad_banner_date"), None))
 
 
 def feed_top1000(sheets, routed, formats, run_date) -> FeedOutput:
     """Top-seller matrices: price columns from configuration (``id1`` range),
-    date serial at (3, 2), and column 14 listing several own codes split on ``;``."""
+    date serial at (3, 2), and column 14 listing several own codes split on
+    ``;``; a sheet without a readable date is rejected as a whole."""
     rows = routed_rows(sheets, routed, "top1000")
-    banner = rows.where(F.col("row") == 3).select(
-        *SHEET_KEY,
-        F.when(cell_kind(2).isin("number", "date"), serial_to_date(cell(2).getField("num"), F.col("date1904"))).alias("dateprice"),
-    )
-    data = rows.where(F.col("row") >= 7).join(banner, SHEET_KEY, "left")
-    bad_sheets = data.where(F.col("dateprice").isNull()).select(
-        "path", "modified", F.lit(3).alias("position"), F.lit("bad_sheet_date").alias("reason")
-    ).distinct()
-    ok = data.where(F.col("dateprice").isNotNull() & (F.coalesce(cell_text(14), F.lit("")) != ""))
-    cells = _configured_slice(ok, formats, "top1000").where(F.col("c.kind") == "number")
-    exploded = cells.select("*", F.explode(F.split(cell_text(14), ";", -1)).alias("_item"))
-    out = exploded.select(
-        normalize_code(F.col("_item")).alias("code"), to_money(F.col("c.num")).alias("price"),
-        (F.col("col") + 1).cast("string").alias("id1"), "mask", "dateprice", "path", "modified", F.lit(1).alias("lvl"),
-    )
-    return FeedOutput(staged(out), bad_sheets)
-
-
-def _column_headers(rows: DataFrame, header_rows: dict[str, int]) -> DataFrame:
-    """Text of fixed header rows per sheet column: ``path, modified, sheet_idx, col, <name>...``."""
-    out = None
-    for name, r in header_rows.items():
-        h = rows.where(F.col("row") == r).select(*SHEET_KEY, F.posexplode("cells").alias("col", "h")).select(
-            *SHEET_KEY, "col", F.col("h.text").alias(name)
-        )
-        out = h if out is None else out.join(h, [*SHEET_KEY, "col"], "full")
-    return out
+    serial = F.when(cell_kind(2).isin("number", "date"), serial_to_date(cell(2).getField("num"), F.col("date1904")))
+    banner = _sheet_values(rows, dateprice=(3, serial))
+    listed = rows.join(banner.where("dateprice is not null"), _sheet_key(rows), "inner").where(F.coalesce(cell_text(14), F.lit("")) != "")
+    cells = _number_cells(_with_column_range(listed, formats, "top1000"), _configured, start_row=7,
+                          dateprice=F.col("dateprice"), codes=F.split(cell_text(14), ";", -1))
+    out = cells.select("*", F.explode("codes").alias("_item")).select(
+        normalize_code(F.col("_item")).alias("code"), to_money(F.col("num")).alias("price"), (F.col("col") + 1).cast("string").alias("id1"),
+        "dateprice", *delivery_columns(cells), F.lit(1).alias("lvl"))
+    return FeedOutput(staged(out), rejects(banner.where("dateprice is null"), F.lit("bad_sheet_date"), None))
+
+
+def _dated_columns(rows, headers, first_col, step, start_row, pattern, code, **fields) -> FeedOutput:
+    """Matrices with a source name (``id1``) and a date in two header rows of each price column."""
+    cells = _number_cells(rows, lambda x: (x["col"] >= first_col) & ((x["col"] - first_col) % step == 0), headers, start_row=start_row,
+                          code=normalize_code(code), **fields)
+    parsed = cells.withColumns({"price": to_money(F.col("num")), "dateprice": parse_date(F.col("stamp"), pattern), "lvl": F.lit(1)})
+    good, bad = split_outcome(parsed, F.when(F.col("dateprice").isNull(), "bad_date"))
+    return FeedOutput(staged(good), bad)
 
 
 def feed_iametr(sheets, routed, run_date) -> FeedOutput:
     """Matrices of pharmacies in every other column from column 11: source
     name in row 0 and timestamp in row 1 of the column, prices from row 3."""
     rows = routed_rows(sheets, routed, "iametr")
-    heads = _column_headers(rows, {"id1": 0, "_stamp": 1})
-    data = rows.where((F.col("row") >= 3) & (cell_kind(0) == "text"))
-    cells = data.select("*", F.posexplode("cells").alias("col", "c")).where(
-        (F.col("col") >= 11) & ((F.col("col") - 11) % 2 == 0) & (F.col("c.kind") == "number")
-    )
-    j = cells.join(heads, [*SHEET_KEY, "col"], "left")
-    parsed = j.select(
-        "path", "modified", "mask", _cell_position().alias("_pos"),
-        normalize_code(cell_text(0)).alias("code"), to_money(F.col("c.num")).alias("price"),
-        "id1", F.col("sheet").alias("id2"), parse_date(F.col("_stamp"), "d.M.yyyy H:m:s").alias("dateprice"),
-    )
-    good, bad = split_outcome(parsed, F.when(F.col("dateprice").isNull(), "bad_date"), "_pos")
-    return FeedOutput(staged(good.withColumn("lvl", F.lit(1))), bad)
+    # Only rows with a text code have prices; the header rows are needed whatever they start with.
+    rows = rows.where((F.col("row") < 3) | (cell_kind(0) == "text"))
+    return _dated_columns(rows, {"id1": 0, "stamp": 1}, 11, 2, 3, "d.M.yyyy H:m:s", cell_text(0), id2=F.col("sheet"))
 
 
 def feed_pharmmarket(sheets, routed, run_date) -> FeedOutput:
@@ -257,19 +243,8 @@ def feed_pharmmarket(sheets, routed, run_date) -> FeedOutput:
     in row 3 and date (``d.M.yyyy``) in row 4 of each column; own code in
     column 2, which must not be empty."""
     rows = routed_rows(sheets, routed, "pharmmarket")
-    heads = _column_headers(rows, {"id1": 3, "_stamp": 4})
-    data = rows.where((F.col("row") >= 6) & (F.coalesce(cell_text(2), F.lit("")) != ""))
-    cells = data.select("*", F.posexplode("cells").alias("col", "c")).where(
-        (F.col("col") >= 6) & (F.col("c.kind") == "number")
-    )
-    j = cells.join(heads, [*SHEET_KEY, "col"], "left")
-    parsed = j.select(
-        "path", "modified", "mask", _cell_position().alias("_pos"),
-        normalize_code(cell_text(2)).alias("code"), to_money(F.col("c.num")).alias("price"),
-        "id1", parse_date(F.col("_stamp"), "d.M.yyyy").alias("dateprice"),
-    )
-    good, bad = split_outcome(parsed, F.when(F.col("dateprice").isNull(), "bad_date"), "_pos")
-    return FeedOutput(staged(good.withColumn("lvl", F.lit(1))), bad)
+    rows = rows.where((F.col("row") < 6) | (F.coalesce(cell_text(2), F.lit("")) != ""))
+    return _dated_columns(rows, {"id1": 3, "stamp": 4}, 6, 1, 6, "d.M.yyyy", cell_text(2))
 
 
 def feed_tsk(sheets: DataFrame, mapping: DataFrame, products: DataFrame, rivalcodes: DataFrame,
@@ -277,191 +252,135 @@ def feed_tsk(sheets: DataFrame, mapping: DataFrame, products: DataFrame, rivalco
     """Code-mapping workbooks: sheet ``втяжка`` from row 1, own code in column 0
     (normalised), competitor code in column 1 up to its first ``.``. Distinct
     matches to goods are upserted into the competitor crosswalk; the result's
-    ``offers`` holds the new crosswalk. Workbooks without the sheet are noted."""
-    m = mapping.select("path", "modified", "idrival")
-    rows = sheets.join(m, ["path", "modified"], "inner")
+    ``offers`` holds the new crosswalk and ``rival_keys`` what was learned. Workbooks without the sheet are noted."""
+    rows = sheets.join(mapping, ["path", "modified"], "inner")
+    by = tenant_keys(rows)
     pairs = rows.where((F.col("sheet") == MAPPING_SHEET) & (F.col("row") >= 1)).select(
-        "idrival", normalize_code(cell_text(0)).alias("code"),
+        *by, "idrival", normalize_code(cell_text(0)).alias("code"),
         F.coalesce(before_first_dot(cell_text(1)), F.lit("")).alias("extcode"),
     ).distinct()
     g = goods(products).select("id", "code")
-    learned = pairs.join(g, "code", "inner").select("id", "extcode", "idrival").distinct()
-    new = merge_touch(rivalcodes.select("id", "extcode", "idrival", "lastupd"), learned,
-                      ["id", "extcode", "idrival"], F.lit(now))
-    has_sheet = rows.groupBy("path", "modified").agg(
+    learned = pairs.join(g, "code", "inner").select(*by, "id", "extcode", "idrival").distinct()
+    new = merge_touch(rivalcodes.select(*by, "id", "extcode", "idrival", "lastupd"), learned,
+                      [*by, "id", "extcode", "idrival"], F.lit(now))
+    has_sheet = rows.groupBy(*by, "path", "modified").agg(
         F.max((F.col("sheet") == MAPPING_SHEET).cast("int")).alias("_has")
     )
-    notes = has_sheet.where(F.col("_has") == 0).select("path", "modified", F.lit("no mapping sheet").alias("note"))
-    return FeedOutput(new, None, notes)
+    notes = has_sheet.where(F.col("_has") == 0).select(*by, "path", "modified", F.lit("no mapping sheet").alias("note"))
+    return FeedOutput(new, None, notes, rival_keys=learned)
 
 
 # ---------------------------------------------------------------- platform-learning workbook feeds
 
-def feed_farmnet(sheets, routed, platforms, platformcodes, products, run_date, now,
-                 platform_name: str = "фармнет") -> tuple[FeedOutput, DataFrame]:
-    """Platform matrices: platform code (integer of column 0), own code in
-    column 1, one source per column from column 4 (name in row 0).
-
-    Every number cell teaches the platform crosswalk (maker ''), inserting
-    only unseen keys; offers with a positive price are resolved by platform
-    code against the crosswalk as it was before this batch. Returns the feed
-    output and the new platform crosswalk.
-    """
-    from pricelens.operators.dims import platform_ids
-    from pricelens.operators.merge import merge_insert_new
-
-    rows = routed_rows(sheets, routed, "farmnet")
-    heads = _column_headers(rows, {"id1": 0})
-    data = rows.where(F.col("row") >= 1)
-    cells = data.select("*", F.posexplode("cells").alias("col", "c")).where(
-        (F.col("col") >= 4) & (F.col("c.kind") == "number")
-    ).join(heads, [*SHEET_KEY, "col"], "left")
-    pcode = F.when(cell_kind(0) == "number", numeric_code(cell(0).getField("num")))
-    base = cells.select("path", "modified", "mask", "id1", pcode.alias("_pcode"), normalize_code(cell_text(1)).alias("_own"),
-                        F.col("c.num").alias("_num"))
-    pids = platform_ids(platforms, platform_name)
-    pid_col = F.explode(F.array(*[F.lit(p).cast("bigint") for p in pids]))
-    catalog = products.select(F.col("id"), F.col("code").alias("_own"))
-    learned = base.where(F.col("_pcode").isNotNull()).join(catalog, "_own", "inner").select(
-        "id", pid_col.alias("pid"), F.col("_pcode").alias("ext_prodid"), F.lit("").alias("ext_mfid")
-    ).distinct()
-    new_codes = merge_insert_new(platformcodes.select("id", "pid", "ext_prodid", "ext_mfid", "lastupd"), learned,
-                                 ["id", "pid", "ext_prodid", "ext_mfid"], F.lit(now))
-    known = platformcodes.where(F.col("pid").isin(pids)).select(F.col("ext_prodid").alias("_pcode"), F.col("id").alias("_pid"))
-    prod = products.select(F.col("id").alias("_pid"), F.col("code").alias("code"))
-    out = (
-        base.where(F.col("_num") > 0).join(known, "_pcode", "inner").join(prod, "_pid", "inner")
-        .select("code", to_money(F.col("_num")).alias("price"), "id1", "mask", "path", "modified",
-                F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"))
-    )
-    return FeedOutput(staged(out)), new_codes
-
-
+FARMNET_PLATFORM = "фармнет"
 # Platform id under which regional report matrices record learned keys.
 REPORT_PLATFORM_ID = 4
+MEDLINE_PLATFORM = "медлайн"
+
 
+def feed_farmnet(sheets, routed, platforms, platformcodes, products, run_date) -> FeedOutput:
+    """Platform matrices: platform code (whole number in column 0), own code in
+    column 1, one source per column from column 4 (name in row 0).
 
-def feed_fefivemin(sheets, routed, platformcodes, products, now) -> tuple[FeedOutput, DataFrame]:
+    Every number cell teaches a platform key (maker ''). Offers with a positive price are resolved by platform
+    code against the crosswalk as it was before this batch. Rows with prices but no platform code are rejected.
+    """
+    rows = routed_rows(sheets, routed, "farmnet")
+    code = F.when(cell_kind(0) == "number", numeric_code(cell(0).getField("num"))).when(
+        cell_kind(0) == "text", parse_int(F.trim(cell_text(0))).cast("string"))
+    cells = _number_cells(rows, lambda x: x["col"] >= 4, {"id1": 0}, start_row=1, ext_prodid=code, own=normalize_code(cell_text(1)))
+    good, bad = split_outcome(cells, F.when(F.col("ext_prodid").isNull(), "bad_platform_code"))
+    by = tenant_keys(rows)
+    catalog = products.select("id", F.col("code").alias("own"))
+    learned = on_platform(good.select(*by, "own", "ext_prodid").distinct().join(catalog, "own", "inner"), platforms, FARMNET_PLATFORM).select(
+        *by, "id", "pid", "ext_prodid", F.lit("").alias("ext_mfid"), F.lit(False).alias("touch"))
+    known = keys_of_platform(platformcodes, platforms, FARMNET_PLATFORM).select(*tenant_keys(platformcodes), "ext_prodid", "id")
+    hits = good.where(F.col("num") > 0).join(known, [*tenant_keys(platformcodes), "ext_prodid"], "inner").join(products.select("id", "code"), "id", "inner")
+    out = hits.select("code", to_money(F.col("num")).alias("price"), "id1", *delivery_columns(hits), F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"))
+    return FeedOutput(staged(out), bad, platform_keys=learned)
+
+
+def feed_fefivemin(sheets, routed, platformcodes, products) -> FeedOutput:
     """Regional report matrices: price columns are those whose row-4 caption
     contains ``Мин цена``; the cell to the right of a price names its source
     (``id2``). Row fields: name (column 0), own codes (column 1, a number is
     zero-padded to its last 6 digits, text is split on ``,``) and maker
     (column 2). The sheet's region (``id1``) is the stripped text after ``:``
-    at (3, 0); the date is the third space-separated token of (0, 0).
+    at (3, 0); the date is the third space-separated token of (0, 0). A sheet without either is rejected as a whole.
 
-    Codes only teach the platform crosswalk (name and maker under the report
-    platform id, unseen keys only); offers resolve by (name, maker) against
-    the crosswalk of any platform as it was before the batch, one staged row
-    per listed code. Returns the feed output and the new crosswalk.
+    Codes only teach platform keys (name and maker under the report platform
+    id); offers resolve by (name, maker) against the crosswalk of any platform
+    as it was before the batch, one staged row per listed code.
     """
-    from pricelens.operators.merge import merge_insert_new
-
     rows = routed_rows(sheets, routed, "fefivemin")
-    banner = rows.where(F.col("row") == 0).select(
-        *SHEET_KEY, parse_date(F.split_part(cell_text(0), F.lit(" "), F.lit(3)), "d.M.yyyy").alias("dateprice"))
-    region = rows.where(F.col("row") == 3).select(
-        *SHEET_KEY,
-        F.when(F.instr(cell_text(0), ":") > 0,
-               strip_unicode(F.split_part(cell_text(0), F.lit(":"), F.lit(2)))).alias("id1"))
-    caps = rows.where(F.col("row") == 4).select(*SHEET_KEY, F.posexplode("cells").alias("col", "h")).where(
-        F.col("h.text").contains(MIN_PRICE_CAPTION)).select(*SHEET_KEY, "col")
-    data = rows.where(F.col("row") >= 5)
-    cells = data.select("*", F.posexplode("cells").alias("col", "c")).where(F.col("c.kind") == "number")
-    cells = cells.join(caps, [*SHEET_KEY, "col"], "left_semi").join(banner, SHEET_KEY, "left").join(region, SHEET_KEY, "left")
-    codes = F.when(cell_kind(1) == "number",
-                   F.array(F.substring(F.concat(F.lit("000000"), numeric_code(cell(1).getField("num"))), -6, 6))
-                   ).otherwise(F.split(strip_unicode(cell_text(1)), ",", -1))
-    base = cells.select(
-        "path", "modified", "mask", "id1", "dateprice",
-        strip_unicode(cell_text(0)).alias("_name"), strip_unicode(cell_text(2)).alias("_maker"),
-        F.col("c.num").alias("_num"), strip_unicode(cell(F.col("col") + 1).getField("text")).alias("id2"),
-        F.explode(codes).alias("_code"),
-    ).withColumn("_code", strip_unicode("_code"))
-    bad = base.where(F.col("dateprice").isNull() | F.col("id1").isNull()).select(
-        "path", "modified", F.lit(0).alias("position"), F.lit("bad_banner").alias("reason")).distinct()
-    ok = base.where(F.col("dateprice").isNotNull() & F.col("id1").isNotNull())
-    prod = products.select(F.col("id"), F.col("code").alias("_code"))
-    learned = ok.where(F.col("_code") != "").join(prod, "_code", "inner").select(
-        "id", F.lit(REPORT_PLATFORM_ID).cast("bigint").alias("pid"),
-        F.col("_name").alias("ext_prodid"), F.col("_maker").alias("ext_mfid")).distinct()
-    new_codes = merge_insert_new(platformcodes.select("id", "pid", "ext_prodid", "ext_mfid", "lastupd"), learned,
-                                 ["id", "pid", "ext_prodid", "ext_mfid"], F.lit(now))
-    pc = platformcodes.select(F.col("ext_prodid").alias("_name"), F.col("ext_mfid").alias("_maker"), F.col("id").alias("_pid"))
-    names = products.select(F.col("id").alias("_pid"), F.col("code").alias("code"))
-    out = ok.join(pc, ["_name", "_maker"], "inner").join(names, "_pid", "inner").select(
-        "code", to_money(F.col("_num")).alias("price"), "id1", "id2", "mask", "dateprice", F.lit(1).alias("lvl"),
-        "path", "modified")
-    return FeedOutput(staged(out), bad), new_codes
-
-
-MEDLINE_PLATFORM = "медлайн"
+    region = F.when(F.instr(cell_text(0), ":") > 0, strip_unicode(F.split_part(cell_text(0), F.lit(":"), F.lit(2))))
+    banner = _sheet_values(
+        rows, dateprice=(0, parse_date(F.split_part(cell_text(0), F.lit(" "), F.lit(3)), "d.M.yyyy")), id1=(3, region))
+    readable = F.col("dateprice").isNotNull() & F.col("id1").isNotNull()
+    codes = F.when(cell_kind(1) == "number", F.array(
+        F.substring(F.concat(F.lit("000000"), numeric_code(cell(1).getField("num"))), -6, 6))).otherwise(F.split(cell_text(1), ",", -1))
+    cells = _number_cells(
+        rows.join(banner.where(readable), _sheet_key(rows), "inner"), lambda x: x["caption"].contains(MIN_PRICE_CAPTION), {"caption": 4},
+        right="id2", start_row=5, dateprice=F.col("dateprice"), id1=F.col("id1"), ext_prodid=strip_unicode(cell_text(0)),
+        ext_mfid=strip_unicode(cell_text(2)), codes=codes)
+    priced = cells.select("*", F.explode("codes").alias("_code")).withColumns({"_code": strip_unicode("_code"), "id2": strip_unicode("id2")})
+    by = tenant_keys(rows)
+    learned = priced.where(F.col("_code") != "").select(*by, "_code", "ext_prodid", "ext_mfid").distinct().join(
+        products.select("id", F.col("code").alias("_code")), "_code", "inner").select(
+        *by, "id", F.lit(REPORT_PLATFORM_ID).cast("bigint").alias("pid"), "ext_prodid", "ext_mfid", F.lit(False).alias("touch"))
+    known = platformcodes.select(*tenant_keys(platformcodes), "ext_prodid", "ext_mfid", "id")
+    hits = priced.join(known, [*tenant_keys(platformcodes), "ext_prodid", "ext_mfid"], "inner").join(products.select("id", "code"), "id", "inner")
+    out = hits.select("code", to_money(F.col("num")).alias("price"), "id1", "id2", "dateprice", F.lit(1).alias("lvl"), *delivery_columns(hits))
+    return FeedOutput(staged(out), rejects(banner.where(~readable), F.lit("bad_banner"), None), platform_keys=learned)
 
 
 def feed_medlineklg(sheets, routed, formats, links, rivalcodes, platforms, platformcodes, products, run_date, now,
-                    own_dealer: str | None) -> tuple[FeedOutput, DataFrame, DataFrame]:
+                    own_dealer: str | None) -> FeedOutput:
     """Platform workbooks listing every dealer's offers (from row 1): price in
     column 1, dealer in column 4, barcode 18, dealer code 28, platform product
     37 and maker 38. Rows of configured dealers (stripped name) and the owner
-    are read; without ``own_dealer``, the owner's name among the dealers, nothing is learned.
+    are read; without ``own_dealer``, the owner's name among the dealers,
+    nothing is learned, and a note says so.
 
     First both crosswalks learn: the owner's rows whose code is catalogued
     are linked, within the same delivery, to configured dealers' rows with the
     same platform product and maker, or the same non-blank barcode; the links
-    give the owner's platform key and the dealer's code (unseen keys only).
-    Then offers resolve through the updated crosswalks, by dealer code and by
-    platform key, and the distinct union is staged. Returns the feed output
-    and the new competitor and platform crosswalks.
+    give the owner's platform key and the dealer's code. Then offers resolve
+    through the crosswalks with these keys, by dealer code and by platform
+    key, and the distinct union is staged.
     """
-    from pricelens.operators.dims import platform_ids
-    from pricelens.operators.merge import merge_insert_new
-
     rows = _rows(sheets, routed, "medlineklg", 1)
-    dealers = formats.where(F.col("format") == "medlineklg").select("mask", F.col("id1").alias("_dealer")).unionByName(
-        routed.where(F.col("format") == "medlineklg").select("mask").distinct().withColumn("_dealer", F.lit(own_dealer).cast("string")))
+    by = tenant_keys(rows)
+    delivery = [*by, "path", "modified"]
+    dealers = bounded_broadcast(formats.where(F.col("format") == "medlineklg").select("mask", F.col("id1").alias("_dealer"), F.lit(True).alias("_known")).distinct())
     t = rows.select(
-        "path", "modified", "mask", _position().alias("_pos"), F.col("cells"),
-        cell_price(1).alias("_num"), cell_text(4).alias("id1"), strip_unicode(cell_text(4)).alias("_dealer"),
+        *delivery_columns(rows), "sheet_idx", "row", cell_price(1).alias("_num"), cell_text(4).alias("id1"), strip_unicode(cell_text(4)).alias("_dealer"),
         cell_text(18).alias("ean"), cell_text(28).alias("extcode"),
-        numeric_code(cell(37).getField("num")).alias("product_id"), numeric_code(cell(38).getField("num")).alias("producer_id"),
-    ).join(bounded_broadcast(dealers.distinct()), ["mask", "_dealer"], "left_semi")
-    good, bad = split_outcome(t, F.when(F.col("product_id").isNull() | F.col("producer_id").isNull(), "bad_platform_ids")
-                              .when(F.col("_num").isNull(), "bad_price"), "_pos")
-    pids = platform_ids(platforms, MEDLINE_PLATFORM)
-    pid_col = F.explode(F.array(*[F.lit(p).cast("bigint") for p in pids]))
-    prod = products.select(F.col("id"), F.col("code").alias("extcode"))
-    us = good.where(F.col("id1") == own_dealer).join(prod, "extcode", "inner").select(
-        F.col("path").alias("u_path"), F.col("modified").alias("u_modified"), "id", F.col("product_id").alias("u_prod"),
-        F.col("producer_id").alias("u_mf"), F.col("ean").alias("u_ean"))
-    f = bounded_broadcast(formats.select(F.col("id1"), "mask", "kodpost"))
-    configured = good.join(f, ["id1", "mask"], "inner").select(
-        F.col("path").alias("c_path"), F.col("modified").alias("c_modified"), F.col("product_id").alias("c_prod"), F.col("producer_id").alias("c_mf"),
-        F.col("ean").alias("c_ean"), F.col("extcode").alias("c_ext"), "kodpost")
+        numeric_code(cell(37).getField("num")).alias("ext_prodid"), numeric_code(cell(38).getField("num")).alias("ext_mfid"),
+    ).join(dealers, ["mask", "_dealer"], "left").where(F.col("_known") | (F.col("_dealer") == F.lit(own_dealer)))
+    good, bad = split_outcome(t, F.when(F.col("ext_prodid").isNull() | F.col("ext_mfid").isNull(), "bad_platform_ids")
+                              .when(F.col("_num").isNull(), "bad_price"))
+    competitors = bounded_broadcast(formats.select("id1", "mask", "kodpost").join(links.select("kodpost", "idrival"), "kodpost", "left"))
+    configured = good.join(competitors, ["id1", "mask"], "inner")
+    us = good.where(F.col("id1") == F.lit(own_dealer)).join(products.select("id", F.col("code").alias("extcode")), "extcode", "inner").select(
+        *delivery, "id", "ext_prodid", "ext_mfid", "ean")
     # Two equi-joins within the same delivery, unioned (never one join on an OR).
-    same = (F.col("u_path") == F.col("c_path")) & (F.col("u_modified") == F.col("c_modified"))
-    by_key = us.join(configured, same & (F.col("u_prod") == F.col("c_prod"))
-                     & (F.col("u_mf") == F.col("c_mf")), "inner")
-    by_ean = us.where(F.coalesce(F.trim("u_ean"), F.lit("")) != "").join(
-        configured, same & (F.col("u_ean") == F.col("c_ean")), "inner")
-    pick = ["id", "u_prod", "u_mf", F.col("c_ext").alias("extcode"), "kodpost"]
-    by_key, by_ean = by_key.select(*pick), by_ean.select(*pick)
+    theirs = configured.select(*delivery, "ext_prodid", "ext_mfid", "ean", F.col("extcode").alias("their_code"), "idrival")
+    pick = [*by, "id", "ext_prodid", "ext_mfid", "their_code", "idrival"]
+    by_key = us.join(theirs.drop("ean"), [*delivery, "ext_prodid", "ext_mfid"], "inner").select(*pick)
+    by_ean = us.where(F.coalesce(F.trim("ean"), F.lit("")) != "").join(theirs.drop("ext_prodid", "ext_mfid"), [*delivery, "ean"], "inner").select(*pick)
     linked = by_key.unionByName(by_ean)
-    new_platform = merge_insert_new(
-        platformcodes.select("id", "pid", "ext_prodid", "ext_mfid", "lastupd"),
-        linked.select("id", pid_col.alias("pid"), F.col("u_prod").alias("ext_prodid"), F.col("u_mf").alias("ext_mfid")),
-        ["id", "pid", "ext_prodid", "ext_mfid"], F.lit(now))
-    l = bounded_broadcast(links.select("kodpost", "idrival"))
-    new_rival = merge_insert_new(
-        rivalcodes.select("id", "extcode", "idrival", "lastupd"),
-        linked.join(l, "kodpost", "inner").select("id", "extcode", "idrival"),
-        ["id", "extcode", "idrival"], F.lit(now))
-    names = products.select(F.col("id").alias("_pid"), F.col("code").alias("code"))
-    with_rival = good.join(f, ["id1", "mask"], "inner").join(l, "kodpost", "inner")
-    rc = new_rival.select("extcode", "idrival", F.col("id").alias("_pid"))
-    by_code = with_rival.join(rc, ["extcode", "idrival"], "inner").join(names, "_pid", "inner")
-    pc = new_platform.where(F.col("pid").isin(pids)).select(
-        F.col("ext_prodid").alias("product_id"), F.col("ext_mfid").alias("producer_id"), F.col("id").alias("_pid"))
-    by_platform = with_rival.join(pc, ["product_id", "producer_id"], "inner").join(names, "_pid", "inner")
-    cols = ["code", to_money(F.col("_num")).alias("price"), "id1", "mask", "path", "modified"]
-    out = by_code.select(*cols).unionByName(by_platform.select(*cols)).distinct()
-    out = out.withColumn("lvl", F.lit(1)).withColumn("dateprice", F.lit(run_date))
-    return FeedOutput(staged(out), bad), new_rival, new_platform
+    platform_keys = on_platform(linked.select(*by, "id", "ext_prodid", "ext_mfid").distinct(), platforms, MEDLINE_PLATFORM).select(
+        *by, "id", "pid", "ext_prodid", "ext_mfid", F.lit(False).alias("touch"))
+    rival_keys = linked.where("idrival is not null and their_code is not null").select(*by, "id", F.col("their_code").alias("extcode"), "idrival").distinct()
+    codes = merge_insert_new(rivalcodes, rival_keys, [*tenant_keys(rivalcodes), "id", "extcode", "idrival"], F.lit(now))
+    keys = merge_insert_new(platformcodes, platform_keys, [*tenant_keys(platformcodes), "id", "pid", "ext_prodid", "ext_mfid"], F.lit(now))
+    sourced = configured.where("idrival is not null")
+    by_code = sourced.join(codes.select(*tenant_keys(codes), "extcode", "idrival", "id"), [*tenant_keys(codes), "extcode", "idrival"], "inner")
+    by_platform = sourced.join(keys_of_platform(keys, platforms, MEDLINE_PLATFORM).select(*tenant_keys(keys), "ext_prodid", "ext_mfid", "id"),
+                               [*tenant_keys(keys), "ext_prodid", "ext_mfid"], "inner")
+    cols = ["id", to_money(F.col("_num")).alias("price"), "id1", *delivery_columns(rows)]
+    hits = by_code.select(*cols).unionByName(by_platform.select(*cols)).distinct().join(products.select("id", "code"), "id", "inner")
+    out = hits.drop("id").distinct().withColumns({"lvl": F.lit(1), "dateprice": F.lit(run_date)})
+    notes = None if own_dealer else rows.select(*delivery).distinct().withColumn("note", F.lit("the owner's dealer name is not set: no codes learned"))
+    return FeedOutput(staged(out), bad, notes, rival_keys, platform_keys)

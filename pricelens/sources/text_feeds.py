@@ -16,7 +16,7 @@ from pricelens.functions.cleaning import (
     number_or_zero, parse_date, parse_decimal_comma, parse_int, to_money, to_quantity,
 )
 from pricelens.operators.crosswalk import resolve_rival_codes
-from pricelens.sources.feed import FeedOutput, routed_rows, split_outcome, staged
+from pricelens.sources.feed import FeedOutput, delivery_columns, routed_rows, setting, split_outcome, staged, tenant_keys
 from pricelens.sources.routing import file_name
 
 # Stock value (stock x price) a platform price-list line must exceed to be staged.
@@ -33,10 +33,15 @@ def _unquote(x):
 
 
 def _fields(line, quoted: bool):
+    """The fields of a line. With ``quoted``, enclosing quotes are removed, and a ``;`` between them belongs to the
+    field; a quote that is never closed is text like any other."""
     parts = F.split(line, ";", -1)
-    if quoted:
-        parts = F.transform(parts, _unquote)
-    return parts
+    if not quoted:
+        return parts
+    # Only a quoted ";" leaves a part that starts with a quote and doesn't end with one.
+    cut = F.exists(parts, lambda x: x.startswith('"') & ~((F.char_length(x) >= 2) & x.endswith('"')))
+    whole = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*)'), F.lit(1))
+    return F.transform(F.when(cut, whole).otherwise(parts), _unquote)
 
 
 def _field(i: int):
@@ -59,11 +64,13 @@ def feed_iacsv(lines: DataFrame, routed: DataFrame, run_date: dt.date,
     # data line only indexes its own fields.
     names = sorted({*CODE_COLUMNS, *EXTCODE_COLUMNS, *HEADER_COLUMNS})
     h = _fields(F.col("line"), True)
+    key = [*tenant_keys(rows), "path", "modified"]
     header = rows.where(F.col("line_no") == 0).select(
-        "path", "modified", *[F.array_position(h, n).cast("int").alias(f"_pos_{n}") for n in names]
+        *key, *[F.array_position(h, n).cast("int").alias(f"_pos_{n}") for n in names]
     )
-    data = rows.where(F.col("line_no") > 0).select("path", "modified", "mask", "line_no", _fields(F.col("line"), True).alias("f"))
-    j = data.join(header, ["path", "modified"], "inner")
+    data = rows.where(F.col("line_no") > 0).select(
+        *delivery_columns(rows), "line_no", setting(rows, "threshold", threshold).alias("threshold"), _fields(F.col("line"), True).alias("f"))
+    j = data.join(header, key, "inner")
 
     def pos(name):
         return F.col(f"_pos_{name}")
@@ -86,12 +93,12 @@ def feed_iacsv(lines: DataFrame, routed: DataFrame, run_date: dt.date,
     keep = (
         (pos("STOCK") > 0) & has_code & (pos("SUP_ID") > 0) & (pos("PRICE_ID") > 0)
         & code.isNotNull() & value("SUP_ID").isNotNull() & value("PRICE_ID").isNotNull()
-        & (stock * price > F.lit(threshold))
+        & (stock * price > F.col("threshold"))
     )
     date_txt = value("DATE")
     level_txt = value("LEVEL")
     parsed = j.where(keep).select(
-        "path", "modified", "mask", "line_no",
+        *delivery_columns(rows), "line_no",
         code.alias("code"),
         to_money(price).alias("price"),
         value("SUP_ID").alias("id1"),
@@ -112,14 +119,14 @@ def feed_iacsv(lines: DataFrame, routed: DataFrame, run_date: dt.date,
     )
     good, bad = split_outcome(parsed, reason, "line_no")
     notes = header.where(F.col("_pos_STOCK") == 0).select(
-        "path", "modified", F.lit("no STOCK column").alias("note")
+        *key, F.lit("no STOCK column").alias("note")
     )
     return FeedOutput(staged(good), bad, notes)
 
 
 def _plain_lines(lines: DataFrame, routed: DataFrame, fmt: str, skip: int) -> DataFrame:
     rows = routed_rows(lines, routed, fmt).where(F.col("line_no") >= skip)
-    return rows.select("path", "modified", "mask", "line_no", _fields(F.col("line"), False).alias("f"))
+    return rows.select(*delivery_columns(rows), "line_no", _fields(F.col("line"), False).alias("f"))
 
 
 def feed_eprica(lines: DataFrame, routed: DataFrame, formats: DataFrame, links: DataFrame,
@@ -128,7 +135,7 @@ def feed_eprica(lines: DataFrame, routed: DataFrame, formats: DataFrame, links:
     competitor of the mask's sources; misses drop out, several hits fan out."""
     rows = _plain_lines(lines, routed, "eprica", 0)
     parsed = rows.select(
-        "path", "modified", "mask", "line_no",
+        *delivery_columns(rows), "line_no",
         _field(0).alias("extcode"),
         parse_decimal_comma(_field(1)).alias("_num"),
         F.size("f").alias("_n"),
@@ -137,7 +144,7 @@ def feed_eprica(lines: DataFrame, routed: DataFrame, formats: DataFrame, links:
     good, bad = split_outcome(parsed, reason, "line_no")
     hits = resolve_rival_codes(good, formats, links, rivalcodes, products, match_id1=False)
     out = hits.select(
-        F.col("_p_code").alias("code"), to_money(F.col("_num")).alias("price"), "mask", "path", "modified",
+        F.col("_p_code").alias("code"), to_money(F.col("_num")).alias("price"), *delivery_columns(hits),
         F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"),
     )
     return FeedOutput(staged(out), bad)
@@ -149,7 +156,7 @@ def feed_mapteka(lines: DataFrame, routed: DataFrame, formats: DataFrame, links:
     banner lines are skipped; competitor code in field 0, price in field 5."""
     rows = _plain_lines(lines, routed, "mapteka", 2)
     parsed = rows.select(
-        "path", "modified", "mask", "line_no",
+        *delivery_columns(rows), "line_no",
         _field(0).alias("extcode"),
         parse_decimal_comma(_field(5)).alias("_num"),
         file_name(F.col("path")).alias("id1"),
@@ -157,7 +164,7 @@ def feed_mapteka(lines: DataFrame, routed: DataFrame, formats: DataFrame, links:
     good, bad = split_outcome(parsed, F.when(F.col("_num").isNull(), "bad_price"), "line_no")
     hits = resolve_rival_codes(good, formats, links, rivalcodes, products, match_id1=True)
     out = hits.select(
-        F.col("_p_code").alias("code"), to_money(F.col("_num")).alias("price"), "id1", "mask", "path", "modified",
+        F.col("_p_code").alias("code"), to_money(F.col("_num")).alias("price"), "id1", *delivery_columns(hits),
         F.lit(run_date).alias("dateprice"), F.lit(1).alias("lvl"),
     )
     return FeedOutput(staged(out), bad)
@@ -168,7 +175,7 @@ def feed_april_krdcsv(lines: DataFrame, routed: DataFrame) -> FeedOutput:
     date in the first 10 characters of field 6 (``d.M.yyyy``), warehouse in field 7."""
     rows = _plain_lines(lines, routed, "april_krdcsv", 2)
     parsed = rows.select(
-        "path", "modified", "mask", "line_no",
+        *delivery_columns(rows), "line_no",
         _field(1).alias("code"),
         parse_decimal_comma(_field(2)).alias("_num"),
         _field(7).alias("id1"),
@@ -181,6 +188,6 @@ def feed_april_krdcsv(lines: DataFrame, routed: DataFrame) -> FeedOutput:
         .when(F.col("dateprice").isNull(), "bad_date")
     )
     good, bad = split_outcome(parsed, reason, "line_no")
-    out = good.select("code", to_money(F.col("_num")).alias("price"), "id1", "mask", "dateprice",
-                      F.lit(1).alias("lvl"), "path", "modified")
+    out = good.select("code", to_money(F.col("_num")).alias("price"), "id1", "dateprice",
+                      F.lit(1).alias("lvl"), *delivery_columns(good))
     return FeedOutput(staged(out), bad)

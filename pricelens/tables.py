@@ -35,6 +35,12 @@ PRICE_KEY = ["dateprice", "kodpost", "product_id"]
 STOCK_KEY = ["date", "idrival", "idrivalfilial", "af_prodid", "af_mfid"]
 
 
+def tenant_keys(df: DataFrame) -> list[str]:
+    """``["tenant"]`` for rows that belong to tenants, else nothing. It is part of every key
+    of such rows, so that tenants never see each other's rows or tables."""
+    return ["tenant"] if "tenant" in df.columns else []
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the store."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "db1_product", "svss", "rivalformats", "rivalconnections", "rivalnames", "platforms",
     "rivalcodes", "platformcodes", "prices_storage", "offers", "feed_lines", "sheet_rows",
+    "dealer_formats", "dealer_sheets", "platform_records", "supplier_records",
 ]
 
 

@@ -40,6 +40,6 @@ def test_touch_and_advance(spark):
     links = spark.createDataFrame([(1, dt.date(2026, 1, 1)), (2, None), (3, dt.date(2026, 5, 1))], "k int, lastupd date")
     adv = spark.createDataFrame([(1, dt.date(2026, 3, 1)), (2, dt.date(2026, 2, 1)), (3, dt.date(2026, 4, 1)), (9, dt.date(2026, 1, 1))],
                                 "k int, lastupd date")
-    once = merge_advance(links, adv, "k", "lastupd")
+    once = merge_advance(links, adv, ["k"], "lastupd")
     assert _set(once) == [(1, dt.date(2026, 3, 1)), (2, dt.date(2026, 2, 1)), (3, dt.date(2026, 5, 1))]
-    assert _set(merge_advance(once, adv, "k", "lastupd")) == _set(once)
+    assert _set(merge_advance(once, adv, ["k"], "lastupd")) == _set(once)
