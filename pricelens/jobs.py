@@ -18,7 +18,7 @@ from pricelens.operators import crosswalk, dims
 from pricelens.operators.corridor import corridor_verdicts as _corridor_verdicts
 from pricelens.operators.levels import prefer_level_one
 from pricelens.plans import configuration, publish, recovery, reports, run, tenants
-from pricelens.plans.tenant_runs import run_tenants as tenants_run
+from pricelens.plans.stored_runs import run_tenants as tenants_run
 from pricelens.session import checkpoint_dir
 from pricelens.streaming import prices as stream
 
@@ -514,3 +514,21 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 def price_spread_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Dispersion of competitor prices per product and day."""
     return reports.price_spread_by_day(_t(spark, folder, "prices_storage"))
+
+
+def trace_published_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files behind every published price."""
+    return reports.trace_published_prices(
+        _t(spark, folder, "offers"), _t(spark, folder, "rivalformats"), _t(spark, folder, "db1_product"), _t(spark, folder, "svss"))
+
+
+def disputed_rival_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Competitor codes for which offers and crosswalk name different products."""
+    return reports.disputed_rival_codes(
+        _t(spark, folder, "offers"), _t(spark, folder, "db1_product"), _t(spark, folder, "rivalformats"), _t(spark, folder, "rivalconnections"),
+        _t(spark, folder, "rivalcodes"))
+
+
+def rival_price_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Each competitor's monthly price level against the cheapest other one."""
+    return reports.rival_price_level(_t(spark, folder, "prices_storage"), _t(spark, folder, "rivalconnections"))

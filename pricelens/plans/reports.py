@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pricelens.functions.cleaning import normalize_code, pad_code, parse_int, source_key
 from pricelens.operators.corridor import corridor_accepts
 from pricelens.operators.dims import bounded_broadcast, goods, goods_with_cost
-from pricelens.operators.sources import SOURCE_KEYS, join_source_lenient, lenient_formats
-from pricelens.tables import OFFER_NAMES, tenant_keys
+from pricelens.operators.levels import FALLBACK_KEYS, SUPPRESS_KEYS
+from pricelens.operators.sources import SOURCE_KEYS, join_source_lenient, lenient_formats, lenient_source_keys, source_competitors
+from pricelens.tables import OFFER_NAMES, PRICE_KEY, tenant_keys
 
 
 # ---------------------------------------------------------------- price history
@@ -185,6 +186,62 @@ def quarantine_offers(offers: DataFrame, formats: DataFrame, products: DataFrame
     return judged.select(*tenant_keys(offers), *OFFER_NAMES, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def trace_published_prices(offers: DataFrame, formats: DataFrame, products: DataFrame, costs: DataFrame) -> DataFrame:
+    """The delivered files behind every price that a batch publishes: ``dateprice, kodpost, product_id, price, path``
+    and ``offers``, the number of offers in the file that set the price.
+
+    Offers are judged as in price publishing. Equal offers of a file are counted first, so that hot codes and sources
+    travel as one row for each file and price; the windows below see no more than these.
+    """
+    counted = offers.where("lvl >= 1").groupBy(*FALLBACK_KEYS, "price", "path", (F.col("lvl") == 1).alias("first")).agg(F.count("*").alias("n"))
+    preferred = counted.where("first")
+    group = Window.partitionBy(*FALLBACK_KEYS)
+    fallback = counted.where("not first").join(preferred.select(*SUPPRESS_KEYS).distinct(), SUPPRESS_KEYS, "left_anti").withColumn(
+        "_least", F.min("price").over(group)).where("price = _least").drop("_least")
+    sourced = join_source_lenient(preferred.unionByName(fallback).where("price > 0"), formats)
+    g = goods_with_cost(products, costs).select(F.col("id").alias("product_id"), F.col("code").alias("_gcode"), "cost")
+    accepted = sourced.join(g, pad_code("code") == g["_gcode"], "inner").where(corridor_accepts(F.col("price"), F.col("cost")))
+    files = accepted.groupBy(*PRICE_KEY, "price", "path").agg(F.sum("n").alias("offers"))
+    return files.withColumn("_least", F.min("price").over(Window.partitionBy(*PRICE_KEY))).where("price = _least").select(
+        *PRICE_KEY, "price", "path", "offers")
+
+
+def disputed_rival_codes(offers: DataFrame, products: DataFrame, formats: DataFrame, links: DataFrame, rivalcodes: DataFrame) -> DataFrame:
+    """Competitor codes for which offers and crosswalk name different products, one row for each product.
+
+    ``known`` tells whether the crosswalk has the mapping, ``offers`` how many offers teach it and ``last_seen``
+    their latest price date. Codes are compared as stored.
+    """
+    sources = [f"_k_{c}" for c in SOURCE_KEYS]
+    carried = lenient_source_keys(offers.where(F.trim("extcode") != "")).groupBy(*sources, "code", "extcode").agg(
+        F.count("*").alias("offers"), F.max("dateprice").alias("last_seen"))
+    competitors = bounded_broadcast(source_competitors(formats, links).drop("kodpost").distinct())
+    evidence = carried.join(competitors, sources, "inner").join(products.select("id", "code"), "code", "inner").select(
+        "idrival", "extcode", "id", F.lit(False).alias("known"), "offers", "last_seen")
+    recorded = rivalcodes.select("idrival", "extcode", "id", F.lit(True).alias("known"), F.lit(0).alias("offers"), F.lit(None).cast("date").alias("last_seen"))
+    keys = evidence.unionByName(recorded).groupBy("idrival", "extcode", "id").agg(
+        F.max("known").alias("known"), F.sum("offers").alias("offers"), F.max("last_seen").alias("last_seen"))
+    code = Window.partitionBy("idrival", "extcode")
+    return keys.withColumn("_disputed", F.min("id").over(code) != F.max("id").over(code)).where("_disputed").drop("_disputed")
+
+
+def rival_price_level(history: DataFrame, links: DataFrame) -> DataFrame:
+    """Each competitor's monthly price level against the cheapest other competitor on the same product and day.
+
+    ``comparisons`` counts these pairs, ``cheaper`` those with a lower price, and ``level`` is 100 times the geometric
+    mean of price by the others' lowest price.
+    """
+    own = history.where("price > 0").join(bounded_broadcast(links.select("kodpost", "idrival")), "kodpost", "inner").groupBy(
+        "dateprice", "product_id", "idrival").agg(F.min("price").alias("price"))
+    # One row for each competitor of a product and day: the cheapest is compared with the next, all others with the cheapest.
+    cheapest = Window.partitionBy("dateprice", "product_id").orderBy("price", "idrival")
+    place, lowest, second = F.row_number().over(cheapest), F.first("price").over(cheapest), F.lead("price").over(cheapest)
+    pairs = own.withColumn("other", F.when(place == 1, second).otherwise(lowest)).where("other is not null")
+    ratio = F.col("price").cast("double") / F.col("other").cast("double")
+    return pairs.groupBy("idrival", F.trunc("dateprice", "month").alias("month")).agg(
+        F.count("*").alias("comparisons"), F.count_if(F.col("price") < F.col("other")).alias("cheaper"), (100 * F.exp(F.avg(F.ln(ratio)))).alias("level"))
+
+
 # ---------------------------------------------------------------- configuration
 
 # Layouts whose price columns come from configuration, and the field naming them.

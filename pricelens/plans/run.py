@@ -317,7 +317,7 @@ def commit_run(result: RunResult, path: str, batch_id: str, when: dt.datetime) -
         overwrite_partitions(materialize(df.withColumn("batch", F.lit(batch_id))), f"{path}/{table}", "batch")
     if staged and result.stocks is not None:
         apply_stock_batch(result.stocks, f"{path}/stocks_storage", f"{path}/batches", batch_id)
-    record_consumed(result.consumed, f"{path}/ledger", when)
+    record_consumed(result.consumed, f"{path}/ledger", when, batch_id)
 
 
 def step_report(result: RunResult, tenants: DataFrame) -> DataFrame:

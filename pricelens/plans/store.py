@@ -117,15 +117,15 @@ def apply_stock_batch(batch_stocks: DataFrame, store_path: str, ledger_path: str
     return True
 
 
-def record_consumed(deliveries: DataFrame, ledger_path: str, when: dt.datetime) -> None:
+def record_consumed(deliveries: DataFrame, ledger_path: str, when: dt.datetime, batch_id: str = "") -> None:
     """Append consumed deliveries ``(path, modified)`` to the intake ledger with
-    their processing time, unless they are in it; call only after the run's results are written."""
+    their processing time and batch, unless they are in it; call only after the run's results are written."""
     keys = [*tenant_keys(deliveries), "path", "modified"]
     known = materialize(read_ledger(deliveries.sparkSession, ledger_path, bool(tenant_keys(deliveries))))
     new = deliveries.select(*keys).distinct().join(known, keys, "left_anti")
-    new.withColumn("processed", F.lit(when)).write.mode("append").parquet(ledger_path)
+    new.withColumns({"processed": F.lit(when), "batch": F.lit(batch_id)}).write.mode("append").parquet(ledger_path)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str, by_tenant: bool = False) -> DataFrame:
     """Deliveries recorded as consumed, with the tenant that consumed them where runs are by tenant."""
-    return read_or_empty(spark, ledger_path, "path string, modified timestamp, processed timestamp" + ", tenant string" * by_tenant)
+    return read_or_empty(spark, ledger_path, "path string, modified timestamp, processed timestamp, batch string" + ", tenant string" * by_tenant)

@@ -1,66 +1,95 @@
-"""A full run commits its results durably: committing the same run again
-changes no price, stocks blend once, and the ledger lists only consumed
-deliveries."""
+"""Full runs on stored tables: a batch that stopped after any of its writes gives the same tables when
+it is run again, the same deliveries change nothing, and tenants have tables of their own."""
 
 import datetime as dt
-import os
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from pricelens import jobs
 from pricelens.plans import run
-from pricelens.plans.store import STOCK_SCHEMA, read_or_empty
-from pricelens.streaming.prices import read_history
-from pricelens.tables import read_table
+from pricelens.plans.store import read_or_empty
+from pricelens.plans.stored_runs import run_stored, run_tenants
+from pricelens.plans.tenants import TENANT_SCHEMA
 
 from tests.support import data_dir
 
 NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+TABLES = ["prices_storage", "rivalcodes", "platformcodes", "rivalconnections", "stocks_storage", "offers_rejected", "offers_quarantined",
+          "delivery_notes", "deliveries_unmatched", "ingest_report", "ledger"]
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+def _tables(spark, path):
+    found = {}
+    for t in TABLES:
+        if [*Path(path, t).rglob("*.parquet")]:
+            df = spark.read.parquet(f"{path}/{t}")
+            found[t] = sorted((tuple(map(str, r)) for r in df.select(*sorted(c for c in df.columns if c != "processed")).collect()))
+    return found
 
 
-def test_commit_run_is_replay_safe(spark):
+def _run(spark, path, batch, settings, inputs):
+    result = run_stored(*inputs, settings, path, batch)
+    run.commit_run(result, path, batch, NOW)
+    return result
+
+
+@pytest.fixture(scope="module")
+def inputs(spark):
     folder = data_dir("sf0.001")
-    t = {n: read_table(spark, folder, n) for n in (
-        "db1_product", "svss", "rivalformats", "rivalconnections", "rivalnames", "platforms", "rivalcodes",
-        "platformcodes", "feed_lines", "sheet_rows")}
-    store = run.Store(products=t["db1_product"], costs=t["svss"], formats=t["rivalformats"], links=t["rivalconnections"],
-                      rivals=t["rivalnames"], platforms=t["platforms"], rivalcodes=t["rivalcodes"],
-                      platformcodes=t["platformcodes"])
-    settings = run.Settings(run_date=dt.date(2027, 1, 1), now=NOW, collect_stocks=True)
-    result = run.run_batch(t["feed_lines"], t["sheet_rows"], store, settings)
-    path = tempfile.mkdtemp(prefix="run-store-")
-    run.commit_run(result, store, path, "1", NOW)
-    prices = _rows(read_history(spark, os.path.join(path, "prices_storage")))
-    stocks = _rows(read_or_empty(spark, os.path.join(path, "stocks_storage"), STOCK_SCHEMA))
-    assert prices and stocks
-    tables = ("rivalcodes", "platformcodes", "rivalconnections", "offers_rejected", "delivery_notes", "deliveries_unmatched",
-              "ingest_report", "ledger")
-    count = lambda: {t: read_or_empty(spark, os.path.join(path, t), "batch string").count() for t in tables}
-    before = count()
-    assert before["rivalcodes"] and before["ingest_report"]
-    run.commit_run(result, store, path, "1", NOW)
-    assert count() == before
-    assert _rows(read_history(spark, os.path.join(path, "prices_storage"))) == prices
-    assert _rows(read_or_empty(spark, os.path.join(path, "stocks_storage"), STOCK_SCHEMA)) == stocks
-    ledger = spark.read.parquet(os.path.join(path, "ledger")).select("path", "modified").distinct()
-    consumed = result.consumed.distinct()
-    assert _rows(ledger) == _rows(consumed)
-    formats = {r.format for r in result.report.select("format").distinct().collect()}
-    assert formats <= set(run.FEEDS)
-    # Prices equal the run's merged history over an empty start.
-    assert _rows(result.prices().where(F.lit(True))) == prices
-
-
-def test_keys_learned_by_feeds_are_added_once(spark):
-    """Made-up keys: a known one keeps its time, a new one found by two feeds comes once."""
-    old = dt.datetime(2026, 1, 1)
-    schema = "id long, pid long, ext_prodid string, ext_mfid string, lastupd timestamp"
-    codes = spark.createDataFrame([(1, 2, "a", "", old)], schema)
-    learned = spark.createDataFrame([(1, 2, "a", "", NOW), (3, 2, "b", "", NOW)], schema)
-    found = run.add_learned(codes, [learned, None, learned], NOW).select("id", F.year("lastupd")).collect()
-    assert sorted(map(tuple, found)) == [(1, 2026), (3, 2027)]
-    assert run.add_learned(codes, [None], NOW) is codes
+    return jobs._all_deliveries(spark, folder), jobs._store(spark, folder, dealers=True)
+
+
+def test_stopped_batch_gives_the_same_tables(spark, monkeypatch, inputs):
+    settings = run.Settings(run_date=dt.date(2027, 1, 1), now=NOW, own_supplier=900, own_dealer=jobs.OWN_DEALER, collect_stocks=True)
+    whole, stopped = (tempfile.mkdtemp(prefix="run-store-") for _ in range(2))
+    result = _run(spark, whole, "1", settings, inputs)
+    expected = _tables(spark, whole)
+    assert {*expected} >= {*TABLES} - {"delivery_notes", "rivalconnections"}  # the small tables hold no substantial list
+    assert {*run.FEEDS} - {"mapteka"} <= {r["format"] for r in result.report.select("format").distinct().collect()}
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(run, "record_consumed", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            _run(spark, stopped, "1", settings, inputs)
+    _run(spark, stopped, "1", settings, inputs)
+    assert _tables(spark, stopped) == expected
+
+    # The same deliveries in another batch are known, so nothing is staged or published.
+    again = _run(spark, whole, "2", settings, inputs)
+    assert again.offers.isEmpty()
+    later = _tables(spark, whole)
+    assert {t: rows for t, rows in later.items() if t != "deliveries_unmatched"} == {t: rows for t, rows in expected.items() if t != "deliveries_unmatched"}
+
+
+def test_tenants_have_their_own_results(spark, inputs):
+    settings = jobs._settings(spark)
+    path = tempfile.mkdtemp(prefix="tenants-")
+    tenants = spark.createDataFrame([*jobs.RUN_TENANTS, ("east", "elsewhere/", None, 0.0, True)], TENANT_SCHEMA)
+    steps = {(r["tenant"], r["step"]): r["rows"] for r in run_tenants(*inputs, settings, tenants, path, "1").collect()}
+    assert steps["east", "staged"] == 0 and [s for t, s in steps if t == "east"] == ["staged"]
+    assert ("south", "stocks") not in steps and steps["north", "stocks"] > 0
+    assert steps["north", "staged"] > steps["south", "staged"] > 0
+    # A tenant alone, without the others, stages and learns the same.
+    alone = run.run_batch(inputs[0], inputs[1], run.Settings(run_date=settings.run_date, now=NOW, threshold=2000.0, own_dealer=jobs.OWN_DEALER))
+    assert (alone.offers.count(), alone.taught.count(), alone.minima.count(), alone.links.count()) == tuple(
+        steps["south", s] for s in ("staged", "rival_codes", "prices", "freshness"))
+    south = read_or_empty(spark, f"{path}/platformcodes", "id long, pid long, ext_prodid string, ext_mfid string, tenant string").where("tenant = 'south'")
+    assert sorted(map(tuple, south.select("id", "pid", "ext_prodid", "ext_mfid").collect())) == sorted(map(tuple, alone.platformcodes.drop("lastupd").collect()))
+    assert south.count() > 0 and spark.read.parquet(f"{path}/stocks_storage").select("tenant").distinct().collect() == [("north",)]
+
+
+def test_keys_learned_by_feeds_keep_their_policy(spark):
+    """Made-up keys: confirmed ones get the new time, others keep theirs; new ones come once."""
+    from pricelens.operators.merge import weigh_learned
+
+    keys = ["id", "code"]
+    old = spark.createDataFrame([(1, "a", None), (2, "b", dt.datetime(2026, 1, 1)), (3, "c", dt.datetime(2026, 1, 1))], "id long, code string, lastupd timestamp")
+    learned = spark.createDataFrame([(1, "a", False), (2, "b", False), (2, "b", True), (4, "d", False), (4, "d", False)], "id long, code string, touch boolean")
+    found = weigh_learned(old, learned, keys, F.lit(NOW)).select("id", F.year("lastupd"), "changed").collect()
+    assert sorted(map(tuple, found)) == [(1, None, False), (2, 2027, True), (3, 2026, False), (4, 2027, True)]
