@@ -17,8 +17,7 @@ from pricelens import tables
 from pricelens.operators import crosswalk, dims
 from pricelens.operators.corridor import corridor_verdicts as _corridor_verdicts
 from pricelens.operators.levels import prefer_level_one
-from pricelens.plans import configuration, publish, recovery, reports, run, tenants
-from pricelens.plans.stored_runs import run_tenants as tenants_run
+from pricelens.plans import configuration, publish, recovery, reports, run, stored_runs, tenants
 from pricelens.session import checkpoint_dir
 from pricelens.streaming import prices as stream
 
@@ -467,7 +466,13 @@ def run_tenants(spark: SparkSession, folder: str) -> DataFrame:
     quarantined offers, ledger) are in a fresh folder under the shared ``spark.checkpoint.dir``.
     """
     settings = spark.createDataFrame(RUN_TENANTS, tenants.TENANT_SCHEMA)
-    return tenants_run(_all_deliveries(spark, folder), _store(spark, folder, dealers=True), _settings(spark), settings, _fresh_folder(spark, "tenants"), "1")
+    return stored_runs.run_tenants(_all_deliveries(spark, folder), _store(spark, folder, dealers=True), _settings(spark), settings, _fresh_folder(spark, "tenants"), "1")
+
+
+def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The price history rebuilt from all deliveries, month by month, in a fresh folder."""
+    return stored_runs.backfill_history(
+        _all_deliveries(spark, folder), _store(spark, folder, dealers=True), _settings(spark), _fresh_folder(spark, "backfill"))
 
 
 def stream_price_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ query is one self-contained statement.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
@@ -29,8 +30,7 @@ def oracle_queries() -> dict[str, str]:
         if "routed_deliveries" in text or "mapping_deliveries" in text:
             text = routing + "\n" + _body(text)
         out[p.stem] = text
-    # A report over another job's result embeds that job's SQL.
+    # A job over another job's result embeds that job's SQL.
     for name, text in out.items():
-        if "(QUARANTINE)" in text:
-            out[name] = text.replace("(QUARANTINE)", "(" + _body(out["quarantine_offers"]) + ")")
+        out[name] = re.sub(r"\(JOB (\w+)\)", lambda m: "(" + _body(out[m[1]]) + ")", text)
     return out

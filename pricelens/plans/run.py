@@ -23,7 +23,7 @@ from pricelens.plans.store import apply_stock_batch, materialize, overwrite_part
 from pricelens.plans.tenants import assign_tenants
 from pricelens.sources import dbf_feeds, sheet_feeds, text_feeds
 from pricelens.sources.feed import REJECT_COLUMNS, FeedOutput
-from pricelens.sources.routing import deliveries, route_files, route_mapping_files, unrouted
+from pricelens.sources.routing import deliveries, delivery_date, route_files, route_mapping_files, unrouted
 from pricelens.streaming.prices import fold_minima
 from pricelens.tables import OFFER_COLUMNS, OFFER_NAMES, PRICE_KEY, tenant_keys
 
@@ -50,9 +50,11 @@ OWN_DEALER = "spark.pricelens.ownDealer"  # the session setting that jobs take `
 
 @dataclass
 class Settings:
-    """Settings of a run. Tenants have their own ``threshold``, ``own_supplier`` and ``collect_stocks``."""
+    """Settings of a run. Tenants have their own ``threshold``, ``own_supplier`` and ``collect_stocks``.
 
-    run_date: dt.date
+    ``run_date`` is the date of prices that carry none; without it, the day of their delivery is."""
+
+    run_date: dt.date | None
     now: dt.datetime
     threshold: float = text_feeds.STOCK_VALUE_THRESHOLD
     own_supplier: int | None = None
@@ -183,6 +185,8 @@ def apply_feeds(batch: Batch, store: Store, settings: Settings, registry: dict[s
     by = "".join(f", {k} string" for k in tenant_keys(batch.routed))
     offers = _append(spark, [o.offers.withColumn("format", F.lit(f)) for f, o in outputs.items()],
                      ", ".join(f"{n} {t}" for n, t in OFFER_COLUMNS) + ", modified timestamp" + by + ", format string")
+    if settings.run_date is None:
+        offers = offers.withColumn("dateprice", F.coalesce("dateprice", delivery_date(F.col("path"))))
     rejected = _append(spark, [o.rejects.withColumn("format", F.lit(f)) for f, o in outputs.items() if o.rejects is not None],
                        "path string, modified timestamp, sheet_idx int, row int, reason string, format string" + by)
     # Several bad cells of a row are one reject.

@@ -23,6 +23,11 @@ def entry_name(path: Column) -> Column:
     return F.try_element_at(F.split(path, "/"), F.lit(ENTRY_SEGMENT))
 
 
+def delivery_date(path: Column) -> Column:
+    """The date of a delivery: the path segment right before its entry; null if it is none."""
+    return F.try_element_at(F.split(path, "/"), F.lit(ENTRY_SEGMENT - 1)).try_cast("date")
+
+
 def file_name(path: Column) -> Column:
     """Last path segment, extension included."""
     return F.substring_index(path, "/", -1)

@@ -68,9 +68,9 @@ def text_lines(spark: SparkSession, files: list[str]) -> DataFrame:
 
 def decode_lines(lines: DataFrame, routed: DataFrame) -> DataFrame:
     """Delivered lines ``(path, modified, line_no, line)``, decoded with the code page of their routed format."""
-    text = F.decode("content", F.lit(DEFAULT_CHARSET))
+    text = F.decode("content", DEFAULT_CHARSET)
     for fmt, charset in TEXT_CHARSETS.items():
-        text = F.when(F.col("format") == fmt, F.decode("content", F.lit(charset))).otherwise(text)
+        text = F.when(F.col("format") == fmt, F.decode("content", charset)).otherwise(text)
     return lines.join(routed.select("path", "modified", "format"), ["path", "modified"], "left").select(
         "path", "modified", "line_no", F.regexp_replace(text, r"\r$", "").alias("line"))
 

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens import jobs
-from pricelens.plans import run
+from pricelens.plans import run, stored_runs
 from pricelens.plans.store import read_or_empty
-from pricelens.plans.stored_runs import run_stored, run_tenants
+from pricelens.plans.stored_runs import backfill_history, run_stored, run_tenants
 from pricelens.plans.tenants import TENANT_SCHEMA
 
 from tests.support import data_dir
@@ -84,6 +84,31 @@ def test_tenants_have_their_own_results(spark, inputs):
     assert south.count() > 0 and spark.read.parquet(f"{path}/stocks_storage").select("tenant").distinct().collect() == [("north",)]
 
 
+def test_rebuild_goes_on_where_it_stopped(spark, monkeypatch, inputs):
+    settings = jobs._settings(spark)
+    whole, stopped = (tempfile.mkdtemp(prefix="rebuild-") for _ in range(2))
+    history = backfill_history(*inputs, settings, whole)
+    commit, months = stored_runs.commit_run, []
+
+    def once(result, path, batch, when):
+        if months:
+            raise RuntimeError("stopped")
+        months.append(batch)
+        commit(result, path, batch, when)
+
+    with monkeypatch.context() as m:
+        m.setattr(stored_runs, "commit_run", once)
+        with pytest.raises(RuntimeError, match="stopped"):
+            backfill_history(*inputs, settings, stopped)
+    assert months == ["202610"]
+    backfill_history(*inputs, settings, stopped)
+    assert _tables(spark, stopped) == _tables(spark, whole)
+    # Prices without a date have the day of their delivery, and earlier months don't know later codes.
+    assert history.where("dateprice >= '2027-01-01'").isEmpty()
+    batches = spark.read.parquet(f"{whole}/rivalcodes").select(F.col("batch").cast("string")).distinct().collect()
+    assert sorted(r[0] for r in batches) == ["202610", "202611", "202612"]
+
+
 def test_keys_learned_by_feeds_keep_their_policy(spark):
     """Made-up keys: confirmed ones get the new time, others keep theirs; new ones come once."""
     from pricelens.operators.merge import weigh_learned
