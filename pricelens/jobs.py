@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pricelens.operators import crosswalk, dims
 from pricelens.operators.corridor import corridor_verdicts as _corridor_verdicts
 from pricelens.operators.levels import prefer_level_one
 from pricelens.plans import configuration, publish, recovery, reports, run, stored_runs, tenants
+from pricelens.plans.store import materialize
 from pricelens.session import checkpoint_dir
 from pricelens.streaming import prices as stream
 
@@ -404,6 +406,7 @@ def apply_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """All routed deliveries through their feeds, appended into one staged set."""
     batch, store = _batch(spark, folder, keep=True)
     store, _ = run.apply_mapping_files(batch, store, _settings(spark))
+    store = replace(store, rivalcodes=materialize(store.rivalcodes))
     return run.apply_feeds(batch, store, _settings(spark)).offers.select(*tables.OFFER_NAMES)
 
 

@@ -252,6 +252,7 @@ def run_batch(delivered: Deliveries, store: Store, settings: Settings, tenants:
     batch = route_batch(delivered, store, True, tenants, ledger)
     known_codes = store.rivalcodes
     store, mapped = apply_mapping_files(batch, store, settings)
+    store = replace(store, rivalcodes=materialize(store.rivalcodes))  # seven feeds look codes up in it
     staged = apply_feeds(batch, store, settings)
     staged.offers = materialize(staged.offers)
     offers = staged.offers.drop("modified", "format")

@@ -81,8 +81,10 @@ def read_state(initial: DataFrame, path: str, keys: list[str], below: str | None
     changes = read_or_empty(spark, path, kinds + ", batch string").withColumn("_order", F.col("batch").cast("long"))
     if below is not None:
         changes = changes.where(F.col("_order") < int(below))
+    if changes.isEmpty():
+        return initial
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*initial.columns), "_order").alias("row")).select("row.*")
-    return merge_changes(initial, newest, keys)
+    return materialize(merge_changes(initial, newest, keys))
 
 
 STOCK_SCHEMA = "af_prodid string, af_mfid string, idrival bigint, idrivalfilial bigint, stock int, date date"

@@ -49,11 +49,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def conform_offers(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project any feed output onto the staged-offer shape; absent columns are
     null. Columns named in ``keep`` that exist are carried along at the end."""
-    cols = []
+    cols, given = [], set(df.columns)
     for name, dtype in OFFER_COLUMNS:
-        if name in df.columns:
+        if name in given:
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    cols += [F.col(k) for k in keep if k in df.columns]
+    cols += [F.col(k) for k in keep if k in given]
     return df.select(*cols)

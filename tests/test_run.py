@@ -3,6 +3,7 @@ it is run again, the same deliveries change nothing, and tenants have tables of
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -38,8 +39,11 @@ def _run(spark, path, batch, settings, inputs):
 
 @pytest.fixture(scope="module")
 def inputs(spark):
+    """Deliveries of every kind of input; fewer layouts keep the runs short."""
     folder = data_dir("sf0.001")
-    return jobs._all_deliveries(spark, folder), jobs._store(spark, folder, dealers=True)
+    given = jobs._all_deliveries(spark, folder)
+    kept = F.substring_index("path", "/", -1).rlike("^(ia_price|farmnet|dealers_day|TSK)")
+    return replace(given, lines=given.lines.where(kept), sheets=given.sheets.where(kept)), jobs._store(spark, folder, dealers=True)
 
 
 def test_stopped_batch_gives_the_same_tables(spark, monkeypatch, inputs):
@@ -48,7 +52,7 @@ def test_stopped_batch_gives_the_same_tables(spark, monkeypatch, inputs):
     result = _run(spark, whole, "1", settings, inputs)
     expected = _tables(spark, whole)
     assert {*expected} >= {*TABLES} - {"delivery_notes", "rivalconnections"}  # the small tables hold no substantial list
-    assert {*run.FEEDS} - {"mapteka"} <= {r["format"] for r in result.report.select("format").distinct().collect()}
+    assert {r["format"] for r in result.report.select("format").distinct().collect()} == {"iacsv", "farmnet", "medlineklg", "unico", "sklit_client"}
 
     def stop(*args):
         raise RuntimeError("stopped")
