@@ -43,7 +43,8 @@ def inputs(spark):
     folder = data_dir("sf0.001")
     given = jobs._all_deliveries(spark, folder)
     kept = F.substring_index("path", "/", -1).rlike("^(ia_price|farmnet|dealers_day|TSK)")
-    return replace(given, lines=given.lines.where(kept), sheets=given.sheets.where(kept)), jobs._store(spark, folder, dealers=True)
+    store = jobs._store(spark, folder, dealers=True)
+    return replace(given, lines=given.lines.where(kept), sheets=given.sheets.where(kept)), replace(store, prices=store.prices.where("dateprice > '2026-12-20'"))
 
 
 def test_stopped_batch_gives_the_same_tables(spark, monkeypatch, inputs):
