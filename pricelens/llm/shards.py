@@ -58,6 +58,7 @@ def write_shards(shuffled: DataFrame, path: str) -> None:
     """Write the result of ``shuffle_records`` to ``path``, one folder per shard, in order of their slots.
 
     Each task writes its buckets straight to the shards, a run of consecutive slots to
-    each, so the records aren't moved again. A record stays a struct, so its columns may have any names.
+    each, so the records aren't moved again. A record stays a struct, so its columns may have any names. Shards are
+    written once and read often, so they are compressed well.
     """
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    shuffled.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
