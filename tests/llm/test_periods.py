@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from pricelens.llm.periods import LEAST_WORDS, find_runs, periodic_runs
 
