@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators.merge import merge_changes, weigh_learned
+from pricelens.operators.merge import weigh_learned
 from pricelens.plans import publish, reports
 from pricelens.plans.store import apply_stock_batch, materialize, overwrite_partitions, record_consumed
 from pricelens.plans.tenants import assign_tenants
@@ -25,7 +25,7 @@ from pricelens.sources import dbf_feeds, sheet_feeds, text_feeds
 from pricelens.sources.feed import REJECT_COLUMNS, FeedOutput
 from pricelens.sources.routing import deliveries, delivery_date, route_files, route_mapping_files, unrouted
 from pricelens.streaming.prices import fold_minima
-from pricelens.tables import OFFER_COLUMNS, OFFER_NAMES, PRICE_KEY, tenant_keys
+from pricelens.tables import OFFER_COLUMNS, tenant_keys
 
 
 @dataclass
@@ -235,12 +235,6 @@ class RunResult:
     consumed: DataFrame
     unmatched: DataFrame
 
-    def prices(self) -> DataFrame:
-        """The price history with this run's minima merged in (computed on call)."""
-        if self.store.prices is None:
-            return self.minima
-        return publish.merge_least_by_day(self.store.prices, self.minima, [*tenant_keys(self.minima), *PRICE_KEY], "price", "dateprice")
-
 
 def run_batch(delivered: Deliveries, store: Store, settings: Settings, tenants: DataFrame | None = None,
               ledger: DataFrame | None = None) -> RunResult:
