@@ -57,8 +57,14 @@ def platforms_named(platforms: DataFrame, name: str) -> DataFrame:
 
 
 def on_platform(keys: DataFrame, platforms: DataFrame, name: str) -> DataFrame:
-    """Learned keys with the ``pid`` of the platform they belong to (each, if several have the name)."""
-    return keys.withColumn("platform", F.lit(name)).join(platforms_named(platforms, name), "platform", "inner").drop("platform")
+    """Learned keys with the ``pid`` of the platform they belong to (each, if several have the name).
+
+    The ids are read once like a scalar subquery; only a list beyond any configuration's size is joined."""
+    named = platforms_named(platforms, name)
+    ids = [r["pid"] for r in named.limit(CONFIG_ROW_LIMIT + 1).collect()]
+    if len(ids) > CONFIG_ROW_LIMIT:
+        return keys.withColumn("platform", F.lit(name)).join(named, "platform", "inner").drop("platform")
+    return keys.select("*", F.explode(F.array(*map(F.lit, sorted(ids))).cast("array<bigint>")).alias("pid"))
 
 
 def keys_of_platform(platformcodes: DataFrame, platforms: DataFrame, name: str) -> DataFrame:
