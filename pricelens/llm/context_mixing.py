@@ -1,31 +1,29 @@
-"""Language-model scores from hashed contexts of words and of bytes.
-
-A text is read as its lower-cased words and one end. A word's probability mixes what followed
-the last two words in training, what followed the last word, how often the word occurred at
-all, and how it is spelled. Every occurrence in the running text is counted. The counts
-are spread over tasks by the hash of context and word; tasks become more, not fuller, as the corpus grows.
-
-A word is spelled byte by byte, in few binary choices each. Three predictors count how often
-a choice went either way after the choices before it in the byte and a hashed
-context: the last two bytes, the last four, and the word so far. Their predictions are added in
-the logistic domain with weights that a gate selects by how often each context was
-seen, and a table of observed outcomes refines the sum. Spelling matters for rare words, so each
-different word of the training texts is counted once. The first two contexts are limited by the
-alphabet and shared by all tasks; words are dealt out by their first bytes, so that each task has all
-counts after its own beginnings.
-
-Last, each text adapts the model to itself: contexts of words get the weight, and words
-that it has used before become likelier, to the degree that this pays off over the whole text.
-The weights and the refinement of the spelling, some thousand numbers, are learned online from a bounded
-sample of words. All is frozen before scoring, so a text's score doesn't depend on
-its neighbours or on the order of the rows.
+"""Language-model scores by online logistic context mixing.
+
+A text is read as its lower-cased words, each closed by a blank, and one end. Hashed contexts predict it
+in binary choices. First: is it the word that mostly followed the last two words, and if not, the
+one that mostly followed the last word? Otherwise it is drawn from all words by their exact counts, or
+spelled byte by byte, in few choices each. Three predictors count how often a choice of the spelling went either way: after the last three bytes of the word,
+after the word so far, and, for its first bytes, after these and the word before. Their predictions are added in the logistic
+domain with weights that a gate selects by how often each context was seen, and a table of
+observed outcomes refines the sum. The code lengths of all choices add up to the text's score.
+
+Every occurrence in every training text is counted. Tasks predict each slice of their texts before they count
+it, which is where weights and outcomes are learned online. Then the tables of all tasks
+are added up and frozen, so a text's score doesn't depend on its neighbours. Tables grow with the
+training texts up to ``max_slot_bits``. Beyond that, contexts share slots more often: rare words look
+as if they had been seen before, and the gate learns to give such contexts less weight. The exact counts of words,
+which are joined to the texts and not shared, grow with the corpus without a limit.
+
+Last, each text adapts the model to itself: it spells all words or draws known ones by their counts, and words that it
+has used before become likelier, to the degree that this pays off over the whole text.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,63 +33,56 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.batches import portions
+from pricelens.llm.batches import portions, split_words
 from pricelens.plans.store import materialize
 
 CONTEXTS = 3
-SHARED = 2  # of them are short contexts, whose number the alphabet limits
-SLOT_BITS = 22  # slots per predictor
+LOCAL = 2  # of them lie within the word
+GATES = 4**CONTEXTS
+MIN_SLOT_BITS = 16
+MAX_SLOT_BITS = 22  # a task that counts takes 40 bytes a slot, one that scores 16
+BYTES_PER_SLOT = 2  # of training text
+HEAD = 2  # bytes of a word that are also predicted from the word before it
 PARTS = 64  # in which tables travel
-BLOCK = 1 << 14
-PORTION = 1 << 20  # a longer word is spelled in portions of this many bytes
-SLICE_BYTES = 6_000_000  # of texts that a task reads at a time
-SAMPLE_BYTES = 400_000
-START_BYTES = 4  # words that begin with the same bytes are spelled in one task
-TASK_WORDS = 200_000  # different words that a task spells
-TASK_KEYS = 4_000_000  # sequences of words that a task counts
-KEY_BYTES = 5  # of a hash, to tell sequences in one task apart
+PIECE = 1 << 16  # a longer word is spelled in pieces of this many bytes
+CHUNK = 1 << 17  # bytes of different words that are spelled at a time
+BLOCK = 1 << 16  # choices that are predicted at a time
+SLICE_BYTES = 3_000_000  # of texts that a task reads at a time
+FIRST_STEPS = 16
 DISCOUNT = 0.75  # taken off the count of a word and left to the spelling
-TRUST = (5.0, 100.0, 10_000.0)  # occurrences of a context that weigh as much as the shorter context
+TEXT_PER_TABLE = 16  # bytes of text that a task counts for each byte of its tables
 REUSE = (0.01, 0.1, 0.3, 0.6, 0.95)  # shares of a text's words that may repeat earlier ones
+LEVELS = np.array([0, 1, 2, 2, *[3] * 12], np.int16)  # how often a context was seen, in four steps
 
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_ODD = 0x9E3779B97F4A7C15
-_INVERSE = pow(_ODD, -1, 1 << 64)
+VOTES = np.minimum(np.ceil(np.log2(np.arange(256) + 1)), 7).astype(np.int64)
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_LOG = np.log(np.arange(1 << 15) + 0.2).astype(np.float32)
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(31)) * _ODD
+    return x ^ x >> np.uint64(29)
 
 
-def contexts(data: np.ndarray) -> np.ndarray:
-    """For each predictor and byte, the hashed context before the byte."""
-    n = len(data)
-    b = np.r_[np.zeros(4, np.uint64), data.astype(np.uint64) + np.uint64(1)]
-    start = np.maximum.accumulate(np.where(np.r_[True, data[:-1] == 32], np.arange(n), 0))
-    before = np.arange(n) - start  # bytes of the word so far
-    last = [b[4 - k : n + 4 - k] * (before >= k) << np.uint64(9 * (k - 1)) for k in range(1, 5)]
-    # The hash of the word so far is a difference of running sums, shifted back to the word's start.
-    sums = np.r_[np.uint64(0), np.cumsum(b[4:] * _powers(_ODD, n))]
-    word = (sums[:n] - sums[start]) * _powers(_INVERSE, n)[start]
-    two = last[0] | last[1]
-    four = two | last[2] | last[3]
-    hashed = [(x + np.uint64(k + 1)) * np.uint64(_ODD) for k, x in enumerate((two, four, word))]
-    return np.stack([((x ^ x >> np.uint64(29)) * np.uint64(_ODD) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for x in hashed])
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
 @dataclass(frozen=True)
 class ByteCode:
-    """A Huffman code that turns bytes into few binary choices: per step, each byte's node (-1: done) and bit."""
+    """A Huffman code that turns bytes into few binary choices: each byte's number of choices, and their nodes and bits by step."""
 
+    length: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
 
     @classmethod
-    def of(cls, words: list[bytes]) -> ByteCode:
-        seen = np.bincount(np.frombuffer(b" ".join([*words, b""]), np.uint8), minlength=256) + 0.01
-        heap = [(n, i, [i]) for i, n in enumerate(seen)]
+    def of(cls, seen: np.ndarray) -> ByteCode:
+        heap = [(n + 0.01, i, [i]) for i, n in enumerate(seen.tolist())]
         heapq.heapify(heap)
         paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
         for node in range(255):
@@ -100,139 +91,265 @@ class ByteCode:
                 for byte in side:
                     paths[byte].append((node, bit))
             heapq.heappush(heap, (n + m, 256 + node, zero + one))
-        steps = np.full((max(map(len, paths)), 256, 2), -1)
+        length = np.array([len(p) for p in paths])
+        steps = np.zeros((256, length.max(), 2), np.int64)
         for byte, path in enumerate(paths):
-            steps[: len(path), byte] = path[::-1]
-        return cls(steps[:, :, 0].copy(), steps[:, :, 1].copy())
-
-    def choices(self, data: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step, for the bytes not done: position, bit, node, and the slot of each predictor."""
-        at = np.arange(len(data))
-        for nodes, bits in zip(self.nodes, self.bits):
-            node = nodes.take(data)
-            left = np.flatnonzero(node >= 0)
-            if len(left) < len(data):
-                if not len(left):
-                    return
-                at, data, node, slots = at.take(left), data.take(left), node.take(left), slots.take(left, 1)
-            yield at, bits.take(data), node, slots ^ (node * 0x9E375 & (1 << SLOT_BITS) - 1)
-
-
-def read_words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_LOWER).split()
-
-
-def spellings(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words, each closed by a blank, joined to arrays of about ``PORTION`` bytes, with the number of each byte's word."""
-    data, owner, size = [], [], 0
-    for i, word in enumerate(words):
-        for at in range(0, len(word) + 1, PORTION):
-            data.append((word[at:] + b" ")[:PORTION])
-            owner.append(i)
-            size += len(data[-1])
-            if size >= PORTION:
-                yield np.frombuffer(b"".join(data), np.uint8), np.repeat(owner, [len(x) for x in data])
-                data, owner, size = [], [], 0
-    if data:
-        yield np.frombuffer(b"".join(data), np.uint8), np.repeat(owner, [len(x) for x in data])
-
-
-def count_bits(data: np.ndarray, code: ByteCode, counts: np.ndarray, predictors: Sequence[int] = range(CONTEXTS)) -> None:
-    """Add the outcomes of all choices to ``counts[i, 2 * slot + bit]`` for the i-th of ``predictors``."""
-    slots, one = contexts(data), counts.dtype.type(1)
-    for at in range(0, len(data), BLOCK):
-        for _, bit, _, index in code.choices(data[at : at + BLOCK], slots[:, at : at + BLOCK]):
-            for i, k in enumerate(predictors):
-                np.add.at(counts[i], index[k] << 1 | bit, one)
+            steps[byte, : len(path)] = path[::-1]
+        return cls(length, steps[:, :, 0].copy(), steps[:, :, 1].copy())
 
 
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _within(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... for each of the sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 @dataclass
-class Mixer:
-    """Frozen predictors: ``table`` packs a slot's log odds (in 1/256) and how often it was seen (0 to 3)."""
+class Spelling:
+    """The choices that spell some pieces, one piece after another: ``first`` has where each piece's choices begin, and the end."""
+
+    first: np.ndarray
+    bit: np.ndarray
+    node: np.ndarray
+    place: np.ndarray  # hash of the word so far and the node
+    slots: np.ndarray  # of the predictors within the word
+    reach: np.ndarray  # choices of each piece's first bytes
+
+    @classmethod
+    def of(cls, pieces: list[bytes], code: ByteCode, slot_bits: int) -> Spelling:
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        n, before = len(data), _within(sizes)
+        start = np.arange(n) - before
+        b = np.r_[np.zeros(3, np.uint64), data.astype(np.uint64) + np.uint64(1)]
+        near = sum(b[3 - k : n + 3 - k] * (before >= k) << np.uint64(9 * (k - 1)) for k in range(1, 4))
+        # The hash of the word so far is a difference of running sums, shifted back to the word's start.
+        sums = np.r_[np.uint64(0), np.cumsum(b[3:] * _powers(_ODD, n))]
+        word = (sums[:n] - sums[start]) * _powers(_INVERSE, n)[start]
+        length = code.length[data]
+        at, step = np.repeat(np.arange(n), length), _within(length)
+        byte = data[at]
+        node = code.nodes[byte, step]
+        salt = node.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        place = _mix(word[at] + salt)
+        slots = np.stack([_mix(near[at] + salt) * _ODD, place * _ODD]) >> np.uint64(64 - slot_bits)
+        ends, stops = np.r_[0, np.cumsum(sizes)], np.r_[0, np.cumsum(length)]
+        reach = stops[ends[:-1] + np.minimum(sizes, HEAD)] - stops[ends[:-1]]
+        return cls(stops[ends], code.bits[byte, step], node, place, slots.astype(np.int64), reach)
 
-    code: ByteCode
-    table: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
 
-    @staticmethod
-    def pack(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        seen = zeros + ones
-        level = (seen > 0).astype(np.int16) + (seen > 2) + (seen > 20)
-        odds = np.log((ones + 0.2) / (zeros + 0.2))
-        return (np.clip(np.rint(odds * 256), -8000, 8000).astype(np.int16) << 2) | level.astype(np.int16)
+@dataclass
+class Passage:
+    """Tokens of some texts, and the different pairs of neighbouring words among them."""
+
+    pieces: list[bytes]
+    owner: np.ndarray  # word that each piece belongs to
+    heads: np.ndarray  # whether it is the word's first piece
+    tokens: np.ndarray  # numbers of words; an end has the number after all words
+    sizes: np.ndarray  # tokens of each text
+    names: np.ndarray  # hash of each token's word, above 0
+    after: np.ndarray  # hashes of the last word and of the last two words before each token
+    pair: np.ndarray  # number of each token's pair; pairs are sorted by their second word
+    pair_word: np.ndarray
+    pair_after: np.ndarray
 
     @classmethod
-    def learn(cls, code: ByteCode, counts: np.ndarray, words: list[bytes]) -> Mixer:
-        """Freeze the counts, then learn weights and refinement online from ``words``, which must be among those counted.
+    def of(cls, words: list[bytes], tokens: np.ndarray, sizes: np.ndarray) -> Passage:
+        """``tokens`` are the numbers of the words of all texts joined, ``sizes`` how many each text has."""
+        tokens = np.insert(tokens.astype(np.int64), np.cumsum(sizes), len(words))
+        sizes = sizes.astype(np.int64) + 1
+        position = _within(sizes)
+        each = np.fromiter(map(xxhash.xxh64_intdigest, [*words, b"\n"]), np.uint64, len(words) + 1)[tokens]
+        one = _mix(np.where(position > 0, np.roll(each, 1), np.uint64(1)))
+        two = _mix(one + np.where(position > 1, np.roll(each, 2), np.uint64(2)) * _ODD)
+        # Sorted by the word's number, then by the hash of the word before it.
+        _, at, pair = np.unique(tokens.astype(np.uint64) << np.uint64(36) | one >> np.uint64(28), return_index=True, return_inverse=True)
+        whole = [*(w + b" " for w in words), b"\n"]
+        n = np.fromiter((-(-len(w) // PIECE) for w in whole), np.int64, len(whole))
+        pieces = [w[i : i + PIECE] for w in whole for i in range(0, len(w), PIECE)] if n.max() > 1 else whole
+        return cls(pieces, np.repeat(np.arange(len(whole)), n), _within(n) == 0, tokens, sizes, (each >> np.uint64(32)).astype(np.uint32) | np.uint32(1),
+                   np.stack([one, two]), pair, tokens[at], one[at])
+
+    def spellings(self, code: ByteCode, slot_bits: int) -> Iterator[tuple[Spelling, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Pieces in chunks: their choices, the word of each choice, which of them don't depend on the word before, and (pair, choice) for the others."""
+        ends = np.cumsum([len(p) for p in self.pieces])
+        cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(CHUNK, ends[-1], CHUNK), "right"), len(ends)])
+        used = np.searchsorted(self.pair_word, np.arange(self.owner[-1] + 2))
+        for a, b in zip(cuts, cuts[1:]):
+            owner, spelled = self.owner[a:b], Spelling.of(self.pieces[a:b], code, slot_bits)
+            head = spelled.reach * self.heads[a:b]
+            n = np.diff(spelled.first)
+            tail = np.flatnonzero(_within(n) >= np.repeat(head, n))
+            times = (used[owner + 1] - used[owner]) * self.heads[a:b]
+            pairs, length = np.repeat(used[owner], times) + _within(times), np.repeat(head, times)
+            yield (spelled, np.repeat(owner, n), tail, np.repeat(pairs, length),
+                   np.repeat(np.repeat(spelled.first[:-1], times), length) + _within(length))
+
+
+def _slots(place: np.ndarray, after: np.ndarray, slot_bits: int) -> np.ndarray:
+    x = (place ^ after) * _ODD
+    return ((x ^ x >> np.uint64(32)) * _ODD >> np.uint64(64 - slot_bits)).astype(np.int64)
+
+
+def pack(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """A context's log odds (in 1/256) and, in the last two bits, how often it was seen."""
+    most = len(_LOG) - 1
+    odds = _LOG[np.minimum(ones, most)] - _LOG[np.minimum(zeros, most)]
+    return (odds * 256).astype(np.int16) << 2 | LEVELS[np.minimum(zeros + ones, len(LEVELS) - 1)]
+
+
+def _squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+def _bucket(x: np.ndarray) -> np.ndarray:
+    return (np.clip(x, -8, 8) * 2 + 16.5).astype(np.int64)
+
+
+def first_weights() -> np.ndarray:
+    """Before anything is learned, the longest context that was seen gets most of the weight."""
+    levels = np.arange(GATES)[None] >> 2 * np.arange(CONTEXTS)[::-1, None] & 3
+    trust = levels * 4.0 ** np.arange(CONTEXTS)[:, None]
+    return (trust / np.maximum(trust.sum(0), 1)).astype(np.float32)
+
+
+def _combine(packed: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The weighted sum of log odds, the gate, and each predictor's log odds."""
+    gate = (packed[0] & 3).astype(np.int64)
+    for p in packed[1:]:
+        gate = gate << 2 | p & 3
+    odds = [(p >> 2) * np.float32(1 / 256) for p in packed]
+    return sum(w.take(gate) * o for w, o in zip(weights, odds)), gate, odds
+
+
+def expected(text: Passage, names: np.ndarray, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token, from its last two words and its last word: whether it is the word expected there, and the kind of both expectations."""
+    slot_bits = names.shape[1].bit_length() - 1
+    slots = (text.after * _ODD >> np.uint64(64 - slot_bits)).astype(np.int64)
+    name = [n.take(s) for n, s in zip(names, slots)]
+    one, two = (VOTES.take(np.minimum(v.take(s), len(VOTES) - 1)) for v, s in zip(votes, slots))
+    return name[1] == text.names, name[0] == text.names, (two * 8 + one) * 2 + (name[0] == name[1])
+
+
+def vote(names: np.ndarray, votes: np.ndarray, slots: np.ndarray, new: np.ndarray, n: np.ndarray) -> None:
+    """Let different ``slots`` receive ``n`` votes for the word ``new``: votes for the expected word add up, those for another one cancel."""
+    left = np.where(names[slots] == new, votes[slots] + n, votes[slots] - n)
+    names[slots] = np.where(left < 0, new, names[slots])
+    votes[slots] = np.abs(left)
+
+
+class Learner:
+    """Counts of a task's texts, and weights and outcomes learned online from predicting each slice before it is counted."""
+
+    def __init__(self, code: ByteCode, slot_bits: int):
+        self.code, self.slot_bits = code, slot_bits
+        self.counts = np.zeros((CONTEXTS, 2 << slot_bits), np.int32)
+        self.names, self.votes = np.zeros((2, 1 << slot_bits), np.uint32), np.zeros((2, 1 << slot_bits), np.int32)
+        self.weights, self.seen = first_weights(), np.zeros(GATES)
+        self.hits, self.met = np.zeros((2, 255 * 33)), np.zeros((2, 2, 128))
+
+    def _look_up(self, k: int, slots: np.ndarray) -> np.ndarray:
+        both = self.counts[k].view(np.int64).take(slots).view(np.int32)
+        return pack(both[::2], both[1::2])
+
+    def add(self, text: Passage) -> None:
+        by_two, by_one, kind = expected(text, self.names, self.votes)
+        self.met[0] += np.bincount(by_two * 128 + kind, minlength=256).reshape(2, -1)
+        self.met[1] += np.bincount((by_one * 128 + kind)[~by_two], minlength=256).reshape(2, -1)
+        for k in range(2):
+            slots = (text.after[k] * _ODD >> np.uint64(64 - self.slot_bits))
+            both, n = np.unique(slots << np.uint64(32) | text.names, return_counts=True)
+            slots = (both >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((n, slots))
+            last = order[np.r_[slots[1:] != slots[:-1], True]]
+            vote(self.names[k], self.votes[k], slots[last], both[last].astype(np.uint32), n[last].astype(np.int32))
+        times = np.bincount(text.pair, minlength=len(text.pair_word)).astype(np.int32)
+        of_word = np.bincount(text.tokens, minlength=text.owner[-1] + 1).astype(np.int32)
+        for spelled, word, tail, pair, choice in text.spellings(self.code, self.slot_bits):
+            near = [self._look_up(k, s) for k, s in enumerate(spelled.slots)]
+            self._learn([*(p[tail] for p in near), np.zeros(len(tail), np.int16)], spelled.bit[tail], spelled.node[tail])
+            for at in range(0, len(pair), BLOCK):
+                c, p = choice[at : at + BLOCK], pair[at : at + BLOCK]
+                slots, bit = _slots(spelled.place[c], text.pair_after[p], self.slot_bits), spelled.bit[c]
+                self._learn([*(x[c] for x in near), self._look_up(LOCAL, slots)], bit, spelled.node[c])
+                np.add.at(self.counts[LOCAL], slots << 1 | bit, times[p])
+            for k, s in enumerate(spelled.slots):
+                np.add.at(self.counts[k], s << 1 | spelled.bit, of_word[word])
+
+    def parts(self) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        """Number, counts, expected words and votes of each part of the tables; last, as part -1, the sums that all tables share."""
+        cut = lambda x: np.split(x, PARTS, axis=1)
+        for i, part in enumerate(zip(cut(self.counts), cut(self.names), cut(self.votes))):
+            yield i, *(x.tobytes() for x in part)
+        yield -1, np.concatenate([(self.weights * self.seen).ravel(), self.seen, self.hits.ravel(), self.met.ravel()]).tobytes(), b"", b""
+
+    def _learn(self, packed: list[np.ndarray], bit: np.ndarray, node: np.ndarray) -> None:
+        x, gate, odds = _combine(packed, self.weights)
+        error = bit - _squash(x)
+        n = np.bincount(gate, minlength=GATES)
+        self.seen += n
+        rate = 0.3 / (n + 100) / (1 + self.seen / 1e6)
+        for w, o in zip(self.weights, odds):
+            w += rate * np.bincount(gate, error * o, minlength=GATES)
+        self.hits += np.bincount(bit * self.hits.shape[1] + node * 33 + _bucket(x), minlength=self.hits.size).reshape(2, -1)
+
+
+def _split_sums(sums: np.ndarray) -> list[np.ndarray]:
+    shapes = [(CONTEXTS, GATES), (GATES,), (2, 255 * 33), (2, 2, 128)]
+    ends = np.cumsum([int(np.prod(x)) for x in shapes])
+    return [part.reshape(x) for part, x in zip(np.split(sums, ends[:-1]), shapes)]
 
-        The outcome to be predicted is taken out of the counts first, as a new word has none in them.
+
+class Mixer:
+    """Frozen tables of all tasks: packed predictions of the spelling, and expected words with their votes."""
+
+    def __init__(self, code: ByteCode, slot_bits: int, table: np.ndarray, names: np.ndarray, votes: np.ndarray, sums: np.ndarray):
+        self.code, self.slot_bits, self.table, self.names, self.votes = code, slot_bits, table, names, votes
+        weighed, seen, hits, met = _split_sums(sums)  # ``met[k]``: misses, then hits, of an expectation by kind
+        self.weights = np.where(seen > 0, weighed / np.maximum(seen, 1), first_weights()).astype(np.float32)
+        centre = np.tile(_squash((np.arange(33) - 16) / 2.0), 255)
+        self.refined = ((hits[1] + 50 * centre) / (hits.sum(0) + 50)).astype(np.float32)
+        kind = np.arange(128)
+        votes_by_kind = np.stack([kind >> 4, kind >> 1 & 7])
+        rates = np.full((2, 8), 0.2)  # of expected words that came, by votes; few outcomes lean on those with fewer votes
+        for v in range(1, 8):
+            for k in range(2):
+                own = votes_by_kind[k] == v
+                rates[k, v] = (met[k, 1, own].sum() + 4 * rates[k, v - 1]) / (met[k][:, own].sum() + 4)
+        trust = (met[:, 1] + 4 * np.take_along_axis(rates, votes_by_kind, 1)) / (met.sum(1) + 4)
+        self.trust = np.where(votes_by_kind > 0, np.minimum(trust, 0.9999), 0)  # chance that an expected word comes
+
+    def _bits(self, packed: list[np.ndarray], bit: np.ndarray, node: np.ndarray) -> np.ndarray:
+        x = _combine(packed, self.weights)[0]
+        one = np.clip((_squash(x) + self.refined.take(node * 33 + _bucket(x))) / 2, 1e-5, 1 - 1e-5)
+        return np.log2(np.where(bit, one, 1 - one))
+
+    def log2_chances(self, text: Passage, drawn: tuple[np.ndarray, float] | None = None) -> np.ndarray:
+        """The log2 probability of each token.
+
+        ``drawn`` has the chance of each word, and last of an end, to be drawn from the words counted exactly, and the chance that it is spelled instead.
+        With it, there are two rows: without and with such draws.
         """
-        zeros, ones = counts[:, ::2], counts[:, 1::2]
-        own = cls(code, cls.pack(zeros, ones), np.full((4**CONTEXTS, CONTEXTS), 0.4, np.float32), np.zeros((256, 33), np.float32))
-        hits = np.full((2, 256, 33), 0.0)
-        centre = np.tile(_squash((np.arange(33) - 16) / 2.0), (256, 1))
-        for step, (data, _) in enumerate(spellings(words)):
-            slots = contexts(data)
-            for at in range(0, len(data), 1024):
-                rate = 0.02 + 0.3 / (1 + at / 20_000 + 10 * step)
-                for _, bit, node, index in code.choices(data[at : at + 1024], slots[:, at : at + 1024]):
-                    z = np.stack([zeros[k][index[k]] for k in range(CONTEXTS)]) - (bit == 0)
-                    o = np.stack([ones[k][index[k]] for k in range(CONTEXTS)]) - (bit == 1)
-                    odds, gate = own._inputs([cls.pack(np.maximum(a, 0), np.maximum(b, 0)) for a, b in zip(z, o)])
-                    x = (own.weights[gate].T * odds).sum(0)
-                    error = bit - _squash(x)
-                    n = np.bincount(gate, minlength=len(own.weights)) + 4
-                    for k in range(CONTEXTS):
-                        own.weights[:, k] += rate * np.bincount(gate, error * odds[k], minlength=len(n)) / n
-                    if at > 50_000:
-                        np.add.at(hits, (bit, node, cls._bucket(x)), 1)
-        own.refined = ((hits[1] + 20 * centre) / (hits.sum(0) + 20)).astype(np.float32)
-        return own
-
-    @staticmethod
-    def _bucket(x: np.ndarray) -> np.ndarray:
-        return (np.clip(x, -8, 8) * 2 + 16.5).astype(np.int64)
-
-    @staticmethod
-    def _inputs(packed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        gate = np.zeros(len(packed[0]), np.int64)
-        for p in packed:
-            gate = gate << 2 | p & 3
-        return np.stack([(p >> 2).astype(np.float32) for p in packed]) * np.float32(1 / 256), gate
-
-    def code_lengths(self, data: np.ndarray) -> np.ndarray:
-        """Bits that each byte takes."""
-        slots, out = contexts(data), np.empty(len(data))
-        by_predictor = np.ascontiguousarray(self.weights.T / np.float32(256), np.float32)
-        refined = self.refined.ravel()
-        for start in range(0, len(data), BLOCK):
-            chance = np.ones(min(BLOCK, len(data) - start))
-            for at, bit, node, index in self.code.choices(data[start : start + BLOCK], slots[:, start : start + BLOCK]):
-                packed = [self.table[k].take(index[k]) for k in range(CONTEXTS)]
-                gate = packed[0] & 3
-                for p in packed[1:]:
-                    gate = gate << 2 | p & 3
-                x = sum(by_predictor[k].take(gate) * (p >> 2) for k, p in enumerate(packed))
-                one = (_squash(x) + refined.take(node * 33 + self._bucket(x))) / 2
-                chance[at] *= np.where(bit, one, 1 - one)
-            out[start : start + BLOCK] = -np.log2(np.maximum(chance, 1e-300))
-        return out
-
-
-def _number(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
-    """The different words of the texts, and the number of each word in all texts joined."""
-    numbers: dict[bytes, int] = {}
-    every = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for w in t), np.int64)
-    return list(numbers), every
-
-
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+        of_word, of_pair = np.zeros(text.owner[-1] + 1), np.zeros(len(text.pair_word))
+        for spelled, word, tail, pair, choice in text.spellings(self.code, self.slot_bits):
+            near = [self.table[k].take(s) for k, s in enumerate(spelled.slots)]
+            low = word[0]
+            own = np.bincount(word[tail] - low, self._bits([*(p[tail] for p in near), np.zeros(len(tail), np.int16)], spelled.bit[tail], spelled.node[tail]))
+            of_word[low : low + len(own)] += own
+            for at in range(0, len(pair), BLOCK):
+                c, p = choice[at : at + BLOCK], pair[at : at + BLOCK]
+                far = self.table[LOCAL].take(_slots(spelled.place[c], text.pair_after[p], self.slot_bits))
+                own = np.bincount(p - p[0], self._bits([*(x[c] for x in near), far], spelled.bit[c], spelled.node[c]))
+                of_pair[p[0] : p[0] + len(own)] += own
+        spelled = of_word[text.tokens] + of_pair[text.pair]
+        by_two, by_one, kind = expected(text, self.names, self.votes)
+        with np.errstate(divide="ignore"):
+            if drawn is not None:
+                chances, left = drawn
+                spelled = np.stack([spelled, np.logaddexp2(np.log2(chances)[text.tokens], np.log2(left) + spelled)])
+            for k, hit in ((1, by_one), (0, by_two)):
+                share = self.trust[k][kind]
+                spelled = np.logaddexp2(np.log2(share * hit), np.log2(1 - share) + spelled)
+        return spelled
 
 
 def adapted(chance: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -260,10 +377,11 @@ def adapted(chance: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return np.logaddexp2.reduce(sums) - np.log2(len(sums))
 
 
+
 def read_slices(rows: DataFrame) -> DataFrame:
     """Texts in slices of bounded size, one row each: the different ``words`` and, for all texts joined, the ``tokens`` (numbers of words).
 
-    ``n`` has how often each word occurs in training texts, and ``last`` how often it ends one.
+    ``n`` has how often each word occurs in training texts.
     """
     kind = dict(rows.dtypes)["doc_id"]
 
@@ -271,182 +389,143 @@ def read_slices(rows: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in portions(whole, whole["text"], SLICE_BYTES):
-                texts = [read_words(t) for t in batch["text"].to_pylist()]
-                words, every = _number(texts)
-                sizes, train = np.array([len(t) for t in texts]), ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-                ending = every[(np.cumsum(sizes) - 1)[train & (sizes > 0)]]
+                words, sizes = split_words(pc.ascii_lower(batch["text"]))
+                words = words.dictionary_encode()
+                tokens, train = words.indices.to_numpy(), ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
                 columns = {
-                    "doc_ids": batch["doc_id"], "held_out": batch["held_out"], "sizes": pa.array(sizes, pa.int32()), "tokens": pa.array(every, pa.int32()),
-                    "words": pa.array(words, pa.binary()), "n": pa.array(np.bincount(every[np.repeat(train, sizes)], minlength=len(words)), pa.int64()),
-                    "last": pa.array(np.bincount(ending, minlength=len(words)), pa.int64())}
+                    "doc_ids": batch["doc_id"], "held_out": batch["held_out"], "sizes": pa.array(sizes, pa.int32()), "tokens": pa.array(tokens, pa.int32()),
+                    "words": words.dictionary.cast(pa.binary()),
+                    "n": pa.array(np.bincount(tokens[np.repeat(train, sizes)], minlength=len(words.dictionary)), pa.int64())}
                 yield pa.RecordBatch.from_pydict({"slice": pa.array([number], pa.int64())} | {
                     k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in columns.items()})
                 number += 1
 
     return rows.mapInArrow(run, f"slice long, doc_ids array<{kind}>, held_out array<boolean>, sizes array<int>, tokens array<int>, "
-                                "words array<binary>, n array<long>, last array<long>")
-
-
-def _sequences(hashes: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hashed sequences of two and of three words that end at a token, and the tokens at which they do."""
-    position = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    second, third = np.flatnonzero(position > 0), np.flatnonzero(position > 1)
-    each = hashes.view(np.uint64)[tokens]
-    mixed = lambda a, b: (x := (a ^ a >> np.uint64(31)) * np.uint64(_ODD) + b) ^ x >> np.uint64(29)
-    pair = mixed(each[second - 1], each[second]) * np.uint64(_ODD)
-    ended = np.zeros(len(tokens), np.uint64)
-    ended[second] = pair
-    return pair, mixed(ended[third - 1], each[third] + np.uint64(1)) * np.uint64(_ODD), second, third
+                                "words array<binary>, n array<long>")
 
 
 def _lists(batch: pa.RecordBatch, i: int, *names: str) -> list[np.ndarray]:
     return [batch[name][i].values.to_numpy(zero_copy_only=False) for name in names]
 
 
-def count_sequences(slices: DataFrame, parts: int) -> DataFrame:
-    """How often the word sequences of each slice occur in all training texts, and how often they end one.
-
-    Returns ``slice``, ``part``, ``n`` and ``last`` (packed 32-bit numbers); parts in order have the slice's different sequences in order of their hashes.
-    """
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, number in enumerate(batch["slice"].to_pylist()):
-                tokens, sizes, held_out = _lists(batch, i, "tokens", "sizes", "held_out")
-                pair, triple, second, third = _sequences(_hashes(batch["words"][i].values.to_pylist()), tokens, sizes)
-                keys, at = np.unique(np.r_[pair, triple], return_inverse=True)
-                train, ends = np.repeat(~held_out.astype(bool), sizes), np.zeros(len(tokens), bool)
-                ends[(np.cumsum(sizes) - 1)[sizes > 0]] = True
-                n = np.bincount(at[train[np.r_[second, third]]], minlength=len(keys)).astype(np.int32)
-                last = np.bincount(at[: len(pair)][(train & ends)[second]], minlength=len(keys)).astype(np.int32)
-                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
-                packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a < b:
-                        yield pa.RecordBatch.from_pylist([{
-                            "slice": number, "part": part, "keys": packed[a:b].tobytes(), "n": n[a:b].tobytes(), "last": last[a:b].tobytes()}])
-
-    def answer(table: pa.Table) -> pa.Table:
-        raw = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-        keys = np.zeros((len(raw), 8), np.uint8)
-        keys[:, :KEY_BYTES] = raw
-        found, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        cuts = np.cumsum([len(k) // KEY_BYTES for k in table["keys"].to_pylist()])[:-1]
-        out = {"slice": table["slice"], "part": table["part"]}
-        for name in ("n", "last"):
-            own = np.frombuffer(b"".join(table[name].to_pylist()), np.int32)
-            total = np.minimum(np.bincount(at, own, minlength=len(found)), 2**31 - 1).astype(np.int32)[at]
-            out[name] = pa.array([x.tobytes() for x in np.split(total, cuts)], pa.binary())
-        return pa.table(out)
-
-    asked = slices.select("slice", "tokens", "sizes", "held_out", "words").mapInArrow(ask, "slice long, part long, keys binary, n binary, last binary")
-    return asked.groupBy("part").applyInArrow(answer, "slice long, part long, n binary, last binary")
-
-
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-            total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
-    for part, counts in total.items():
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([np.minimum(counts, 2**31 - 1).astype(np.int32).tobytes()])})
-
-
-def spell(words: DataFrame, seed: int) -> DataFrame:
-    """Add to each of the different ``words`` the log2 probability of its spelling, ``spelled``, learned from those with ``n`` above 0."""
-    start = F.xxhash64(F.lit(seed), F.substring("word", 1, START_BYTES))
-    known = words.where("n > 0").select("word")
-    size, distinct = words.agg(F.coalesce(F.sum(F.when(F.col("n") > 0, F.octet_length("word") + 1)), F.lit(0)), F.count("*")).first()
-    # All words with the same beginning or none: so the sample has all counts after its beginnings.
-    drawn = known.where(F.pmod(start, F.lit(max(1, size // SAMPLE_BYTES))) == 0).orderBy(F.xxhash64(F.lit(seed), "word"), "word")
-    sample = [bytes(r.word) for r in drawn.where(F.octet_length("word") < SAMPLE_BYTES // 10).limit(SAMPLE_BYTES // 4).collect()]
-    code = ByteCode.of(sample)
+def byte_code(words: DataFrame) -> ByteCode:
+    """The code that suits the bytes of all ``n`` occurrences of each of ``words``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, any_word = np.zeros((SHARED, 2 << SLOT_BITS), np.int32), False
+        seen = np.zeros(256)
         for batch in batches:
-            any_word |= batch.num_rows > 0
-            for data, _ in spellings(batch["word"].to_pylist()):
-                count_bits(data, code, counts, range(SHARED))
-        for i, part in enumerate(np.split(counts.reshape(-1), PARTS) if any_word else []):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([i], pa.int32()), "counts": pa.array([part.tobytes()])})
-
-    counts = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int32)
-    shared_counts = counts[:SHARED].reshape(PARTS, -1)
-    shape = "part int, counts binary"
-    for r in known.mapInArrow(count, shape).repartition("part").mapInArrow(_add_parts, shape).toLocalIterator():  # a fixed size in all
-        shared_counts[r.part] = np.frombuffer(r.counts, np.int32)
-    for data, _ in spellings(sample):
-        count_bits(data, code, counts[SHARED:], range(SHARED, CONTEXTS))
-    mixer = Mixer.learn(code, counts, sample)
-    shared = words.sparkSession.sparkContext.broadcast(replace(mixer, table=mixer.table[:SHARED].copy()))
+            text, n = batch["word"].to_pylist(), batch["n"].to_numpy()
+            seen += np.bincount(np.frombuffer(b"".join(text), np.uint8), np.repeat(n, [len(w) for w in text]), minlength=256)
+            seen[32] += n.sum()
+        yield pa.RecordBatch.from_pydict({"byte": pa.array(np.arange(256), pa.int32()), "n": pa.array(seen)})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, every = np.zeros((CONTEXTS - SHARED, 2 << SLOT_BITS), np.int32), []
-        for batch in batches:
-            every.append(batch)
-            for data, _ in spellings(batch["word"].filter(pc.greater(batch["n"], 0)).to_pylist()):
-                count_bits(data, code, own, range(SHARED, CONTEXTS))
-        if every:
-            mixer = replace(shared.value, table=[*shared.value.table, *Mixer.pack(own[:, ::2], own[:, 1::2])])
-        for batch in every:
-            spelled = np.zeros(batch.num_rows)
-            for data, owner in spellings(batch["word"].to_pylist()):
-                spelled -= np.bincount(owner, mixer.code_lengths(data), minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled)], [*batch.schema.names, "spelled"])
+    seen = np.zeros(256)
+    for r in words.select("word", "n").mapInArrow(count, "byte int, n double").groupBy("byte").agg(F.sum("n").alias("n")).collect():  # 256 rows
+        seen[r.byte] = r.n
+    return ByteCode.of(seen)
 
-    return words.repartition(max(1, distinct // TASK_WORDS), start).mapInArrow(run, "word binary, n long, last long, spelled double")
 
+def learn(slices: DataFrame, code: ByteCode, slot_bits: int, tasks: int) -> Mixer:
+    """Count the training texts of all slices in ``tasks`` tasks, and add up their tables."""
 
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id", seed: int = 42) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                tokens, sizes, held_out = _lists(batch, i, "tokens", "sizes", "held_out")
+                train = ~held_out.astype(bool)
+                # The first texts are taken in small steps, so that there is something to learn from soon.
+                for chosen in np.array_split(np.flatnonzero(train), 1 if learner else FIRST_STEPS):
+                    if len(chosen):
+                        learner = learner or Learner(code, slot_bits)
+                        inside = np.zeros(len(sizes), bool)
+                        inside[chosen] = True
+                        used, own = np.unique(tokens[np.repeat(inside, sizes)], return_inverse=True)
+                        learner.add(Passage.of(batch["words"][i].values.take(pa.array(used)).to_pylist(), own, sizes[chosen]))
+        for part in learner.parts() if learner else ():
+            yield pa.RecordBatch.from_pylist([dict(zip(("part", "counts", "names", "votes"), part), task=TaskContext.get().partitionId())], schema=sent)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = total = None
+        for batch in batches:
+            for r in batch.to_pylist():
+                counts = np.frombuffer(r["counts"], np.float64 if r["part"] < 0 else np.int32)
+                names, votes = np.frombuffer(r["names"], np.uint32), np.frombuffer(r["votes"], np.int32)
+                if r["part"] != number:
+                    if total:
+                        yield freeze(number, *total)
+                    number, total = r["part"], (counts.astype(np.float64 if r["part"] < 0 else np.int64), names.copy(), votes.copy())
+                else:
+                    total[0][:] += counts
+                    vote(total[1], total[2], np.arange(len(names)), names, votes)
+        if total:
+            yield freeze(number, *total)
+
+    def freeze(part: int, counts: np.ndarray, names: np.ndarray, votes: np.ndarray) -> pa.RecordBatch:
+        frozen = counts if part < 0 else pack(counts[::2], counts[1::2])
+        return pa.RecordBatch.from_pylist([{
+            "part": part, "counts": frozen.tobytes(), "names": names.tobytes(), "votes": np.minimum(votes, 255).astype(np.uint8).tobytes(), "task": 0}], schema=sent)
+
+    sent = pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("names", pa.binary()), ("votes", pa.binary()), ("task", pa.int32())])
+    shape = "part int, counts binary, names binary, votes binary, task int"
+    counted = slices.select("tokens", "sizes", "held_out", "words").coalesce(tasks).mapInArrow(count, shape)
+    table, sums = np.zeros((CONTEXTS, PARTS, (1 << slot_bits) // PARTS), np.int16), np.zeros(CONTEXTS * GATES + GATES + 2 * 255 * 33 + 512)
+    names, votes = np.zeros((2, *table.shape[1:]), np.uint32), np.zeros((2, *table.shape[1:]), np.uint8)
+    # Tables have a fixed size, however many texts there are. Tasks are added in order, so that a repeated task gives the same.
+    for r in counted.repartition("part").sortWithinPartitions("part", "task").mapInArrow(add, shape).collect():
+        if r.part < 0:
+            sums = np.frombuffer(r.counts, np.float64)
+        else:
+            for own, sent_part in ((table, r.counts), (names, r.names), (votes, r.votes)):
+                own[:, r.part] = np.frombuffer(sent_part, own.dtype).reshape(len(own), -1)
+    return Mixer(code, slot_bits, *(x.reshape(len(x), -1) for x in (table, names, votes)), sums)
+
+
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id", max_slot_bits: int = MAX_SLOT_BITS) -> DataFrame:
     """Score every whole text with a model of the texts that are not held out.
 
     Returns, for each input row, ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (smoothed unigram log10 probability) and ``score`` (the model's log10
     probability of the text), both of the same token sequence. Null and empty texts are a sole end. A null
-    ``held_out`` counts as false. Without training texts every bit has even odds.
+    ``held_out`` counts as false. Very long texts are read whole, in a slice of their own. Without training texts every choice has even odds.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     slices = materialize(read_slices(rows))
-    ends, tokens = slices.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda x: ~x))), F.lit(0)), F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()
-    used = slices.select("slice", F.posexplode(F.arrays_zip("words", "n", "last")).alias("at", "w")).select("slice", "at", F.col("w.words").alias("word"), "w.n", "w.last")
-    words = materialize(spell(materialize(used.groupBy("word").agg(F.sum("n").alias("n"), F.sum("last").alias("last"))), seed))
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    ends = slices.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda x: ~x))), F.lit(0))).first()[0]
+    used = slices.select("slice", F.posexplode(F.arrays_zip("words", "n")).alias("at", "w")).select("slice", "at", F.col("w.words").alias("word"), "w.n")
+    words = materialize(used.groupBy("word").agg(F.sum("n").alias("n")))
+    n_words, distinct, size = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum(F.col("n") * (F.octet_length("word") + 1)), F.lit(0))).first()
     total = n_words + ends
     norm = total + 0.5 * (distinct + (ends > 0) + 1)
-    closing = max(ends, 1) / (max(n_words, 1) + max(ends, 1))  # chance that a text ends after a word
     value = lambda c: np.log10((c + 0.5) / norm)
-    unseen = DISCOUNT * distinct / n_words if n_words else 1.0
-
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        batch = left.combine_chunks().to_batches()[0]
-        tokens, sizes = _lists(batch, 0, "tokens", "sizes")
-        facts = batch["facts"][0].values
-        facts = facts.take(pc.sort_indices(facts.field("at"))) if facts is not None else pa.array([], batch["facts"].type.value_type)
-        n, last, spelled = (facts.field(k).to_numpy(zero_copy_only=False) for k in ("n", "last", "spelled"))
-        with np.errstate(divide="ignore"):
-            single = np.logaddexp2(np.log2(np.maximum(n - DISCOUNT, 0) / max(n_words, 1)), np.log2(unseen) + spelled)[tokens]
-            pair, triple, second, third = _sequences(_hashes(batch["words"][0].values.to_pylist()), tokens, sizes)
-            at = np.unique(np.r_[pair, triple], return_inverse=True)[1]
-            right = right.sort_by("part")
-            seen, ended = (np.frombuffer(b"".join(right[k].to_pylist()), np.int32)[at] for k in ("n", "last"))
-            followed = np.zeros(len(tokens))  # how often the last two words up to a token had a next one
-            followed[second] = (seen - ended)[: len(pair)]
-            chance = np.tile(single, (len(TRUST), 1))
-            for own, trust in zip(chance, TRUST):
-                for where, count, context in ((second, seen[: len(pair)], (n - last)[tokens[second - 1]]), (third, seen[len(pair) :], followed[third - 1])):
-                    own[where] = np.logaddexp2(np.log2(count), np.log2(trust) + own[where]) - np.log2(context + trust)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        score = adapted(chance, tokens, sizes) + np.log2(closing) + sizes * np.log2(1 - closing)
-        return pa.table({
-            "doc_id": batch["doc_ids"][0].values, "held_out": batch["held_out"][0].values, "n_tokens": pa.array(sizes + 1, pa.int64()),
-            "n_known": pa.array(np.bincount(owner, n[tokens] > 0, minlength=len(sizes)) + (ends > 0), pa.int64()),
-            "train_tokens": pa.array(np.full(len(sizes), total), pa.int64()),
-            "base_score": pa.array(value(ends) + np.bincount(owner, value(n)[tokens], minlength=len(sizes))), "score": pa.array(score * np.log10(2))})
-
-    facts = used.select("slice", "at", "word").join(words, "word").groupBy("slice").agg(F.collect_list(F.struct("at", "n", "last", "spelled")).alias("facts"))
-    whole = slices.drop("n", "last").join(facts, "slice", "left")
-    counted = count_sequences(slices, max(1, 2 * tokens // TASK_KEYS))
+    unseen = DISCOUNT * (distinct + (ends > 0)) / total if total else 1.0
+
+    slot_bits = min(max(MIN_SLOT_BITS, (size // BYTES_PER_SLOT).bit_length()), max_slot_bits)
+    context = docs.sparkSession.sparkContext
+    # A task reads much more text than the tables that it sends.
+    tasks = max(context.defaultParallelism, size // (TEXT_PER_TABLE * 40 << slot_bits))
+    shared = context.broadcast(learn(slices, byte_code(words), slot_bits, tasks))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                tokens, sizes = _lists(batch, i, "tokens", "sizes")
+                n = np.zeros(len(batch["words"][i].values), np.int64)
+                if batch["facts"][i].is_valid:
+                    facts = batch["facts"][i].values
+                    n[facts.field("at").to_numpy()] = facts.field("n").to_numpy()
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                passage = Passage.of(batch["words"][i].values.to_pylist(), tokens, sizes)
+                drawn = np.maximum(np.r_[n, ends] - DISCOUNT, 0) / max(total, 1)
+                score = adapted(shared.value.log2_chances(passage, (drawn, unseen)), passage.tokens, passage.sizes)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_ids"][i].values, "held_out": batch["held_out"][i].values, "n_tokens": pa.array(sizes + 1, pa.int64()),
+                    "n_known": pa.array(np.bincount(owner, n[tokens] > 0, minlength=len(sizes)) + (ends > 0), pa.int64()),
+                    "train_tokens": pa.array(np.full(len(sizes), total), pa.int64()),
+                    "base_score": pa.array(value(ends) + np.bincount(owner, value(n)[tokens], minlength=len(sizes))), "score": pa.array(score * np.log10(2))})
+
+    facts = used.select("slice", "at", "word").join(words.where("n > 0"), "word").groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("facts"))
     kind = dict(rows.dtypes)["doc_id"]
-    return whole.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(
+    return slices.drop("n").join(facts, "slice", "left").mapInArrow(
         run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -23,7 +23,7 @@ def rows():
 def test_scores(spark, rows):
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id long, text string, score double").repartition(3)
     found = cm.score_texts(docs, F.col("doc_id") % 5 == 1).collect()
-    tokens = lambda t: [w.decode() for w in cm.read_words(t)] + [None]
+    tokens = lambda t: (t or "").encode().lower().split() + [None]
     counts = Counter(w for i, t in rows if i is None or i % 5 != 1 for w in tokens(t))
     norm = counts.total() + 0.5 * (len(counts) + 1)
     want = sorted((repr(i), i is not None and i % 5 == 1, len(tokens(t)), sum(counts[w] > 0 for w in tokens(t)), counts.total(),
@@ -45,7 +45,7 @@ def test_rare_words_keep_their_counts_in_a_large_vocabulary(spark):
     assert known > new + 300  # ten times as likely for each word
 
 
-def test_order_of_words_matters_and_partitions_do_not(spark):
+def test_order_of_words_matters_and_partitions_hardly(spark):
     rng = random.Random(4)
     names = [rng.choice("bdfgklm") + rng.choice("aeiou") + rng.choice("nrst") + str(i) for i in range(60)]
     follow = {w: rng.sample(names, 3) for w in names}
@@ -64,20 +64,42 @@ def test_order_of_words_matters_and_partitions_do_not(spark):
     score = lambda d: {r.doc_id: r.score for r in cm.score_texts(d, held_out).collect()}
     one, many = score(docs.coalesce(1)), score(docs.repartition(7))
     assert all(one[i] > 0.7 * one[1000 + i] for i in range(40))
-    assert many == pytest.approx(one)
-
-
-def test_spelled_words_are_a_distribution_and_independent():
-    words = [b"abc", b"abd", b"x" * 500, b""]
-    code = cm.ByteCode.of(words)
-    counts = np.zeros((cm.CONTEXTS, 2 << cm.SLOT_BITS), np.int32)
-    for data, _ in cm.spellings(words):
-        cm.count_bits(data, code, counts)
-    mixer = cm.Mixer.learn(code, counts, words)
-    bits = lambda some: sum(mixer.code_lengths(d).sum() for d, _ in cm.spellings(some))
-    assert bits(words) == pytest.approx(sum(bits([w]) for w in words))
-    after = [np.frombuffer(b"ab" + bytes([b]), np.uint8) for b in range(256)]
-    assert sum(2 ** -mixer.code_lengths(d)[-1] for d in after) == pytest.approx(1)
+    assert many == pytest.approx(one, rel=0.15)  # weights are learned in each task's order
+
+
+def mixer_of(*texts):
+    """A model of some lists of words, and its log2 probabilities of the tokens of a text."""
+    code = cm.ByteCode.of(np.bincount(np.frombuffer(b" ".join(w for t in texts for w in t), np.uint8), minlength=256))
+    learner = cm.Learner(code, 16)
+    for text in texts:
+        learner.add(passage(text))
+    *_, (_, sums, _, _) = learner.parts()
+    table = np.stack([cm.pack(c[::2], c[1::2]) for c in learner.counts])
+    return cm.Mixer(code, 16, table, learner.names, learner.votes, np.frombuffer(sums))
+
+
+def passage(*texts):
+    words = sorted({w for t in texts for w in t})
+    return cm.Passage.of(words, np.array([words.index(w) for t in texts for w in t], np.int64), np.array([len(t) for t in texts]))
+
+
+def test_chances_are_a_distribution_and_independent():
+    mixer = mixer_of([b"abc", b"abd", b"abc", b"x" * 70_000], [b"abc", b"abd", b"abc"], [])
+    some = [[b"abc", b"abd", b"new"], [], [b"x" * 70_000, b"abc"]]
+    together = mixer.log2_chances(passage(*some))
+    assert together == pytest.approx(np.concatenate([mixer.log2_chances(passage(t)) for t in some]))
+    # The choices of a byte after the same beginning cover all bytes.
+    spelled = cm.Spelling.of([b"ab" + bytes([b]) for b in range(256)], mixer.code, 16)
+    packed = [mixer.table[k].take(s) for k, s in enumerate(spelled.slots)]
+    bits = mixer._bits([*packed, np.zeros(len(spelled.bit), np.int16)], spelled.bit, spelled.node)
+    last = np.concatenate([np.arange(e - mixer.code.length[b], e) for b, e in enumerate(spelled.first[1:])])
+    assert sum(2 ** np.bincount(np.repeat(np.arange(256), mixer.code.length), bits[last])) == pytest.approx(1)
+
+
+def test_expected_words_are_voted_for():
+    names, votes = np.array([5, 5, 5, 0], np.uint32), np.array([3, 3, 1, 0])
+    cm.vote(names, votes, np.arange(4), np.array([5, 6, 6, 7], np.uint32), np.array([2, 1, 4, 1]))
+    assert names.tolist() == [5, 5, 6, 7] and votes.tolist() == [5, 2, 3, 1]
 
 
 def test_adapted_probabilities_equal_a_walk():
