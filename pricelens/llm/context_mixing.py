@@ -10,7 +10,8 @@ observed outcomes refines the sum. The code lengths of all choices add up to the
 
 Every occurrence in every training text is counted. Tasks predict each slice of their texts before they count
 it, which is where weights and outcomes are learned online. Then the tables of all tasks
-are added up and frozen, so a text's score doesn't depend on its neighbours. Tables grow with the
+are added up and frozen, so a text's score doesn't depend on the texts scored beside it. Weights do depend a little on how
+training texts were dealt to tasks. Tables grow with the
 training texts up to ``max_slot_bits``. Beyond that, contexts share slots more often: rare words look
 as if they had been seen before, and the gate learns to give such contexts less weight. The exact counts of words,
 which are joined to the texts and not shared, grow with the corpus without a limit.
@@ -45,10 +46,10 @@ BYTES_PER_SLOT = 2  # of training text
 HEAD = 2  # bytes of a word that are also predicted from the word before it
 PARTS = 64  # in which tables travel
 PIECE = 1 << 16  # a longer word is spelled in pieces of this many bytes
-CHUNK = 1 << 17  # bytes of different words that are spelled at a time
-BLOCK = 1 << 16  # choices that are predicted at a time
-SLICE_BYTES = 3_000_000  # of texts that a task reads at a time
-FIRST_STEPS = 16
+CHUNK = 1 << 15  # bytes of different words that are spelled at a time
+BLOCK = 1 << 15  # choices that are predicted at a time
+SLICE_BYTES = 6_000_000  # of texts that a task reads at a time
+FIRST_STEPS = 6
 DISCOUNT = 0.75  # taken off the count of a word and left to the spelling
 TEXT_PER_TABLE = 16  # bytes of text that a task counts for each byte of its tables
 REUSE = (0.01, 0.1, 0.3, 0.6, 0.95)  # shares of a text's words that may repeat earlier ones
@@ -237,6 +238,21 @@ def vote(names: np.ndarray, votes: np.ndarray, slots: np.ndarray, new: np.ndarra
     votes[slots] = np.abs(left)
 
 
+def squeeze(counts: np.ndarray) -> bytes:
+    """Counts as one byte each, after a list of the places and values of those that don't fit."""
+    flat = counts.ravel()
+    large = np.flatnonzero(flat >= 255)
+    return np.r_[len(large), large, flat[large]].astype(np.int64).tobytes() + np.minimum(flat, 255).astype(np.uint8).tobytes()
+
+
+def expand(data: bytes) -> np.ndarray:
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    large = np.frombuffer(data, np.int64, 2 * n, 8)
+    counts = np.frombuffer(data, np.uint8, offset=8 + 16 * n).astype(np.int64)
+    counts[large[:n]] = large[n:]
+    return counts
+
+
 class Learner:
     """Counts of a task's texts, and weights and outcomes learned online from predicting each slice before it is counted."""
 
@@ -278,9 +294,10 @@ class Learner:
     def parts(self) -> Iterator[tuple[int, bytes, bytes, bytes]]:
         """Number, counts, expected words and votes of each part of the tables; last, as part -1, the sums that all tables share."""
         cut = lambda x: np.split(x, PARTS, axis=1)
-        for i, part in enumerate(zip(cut(self.counts), cut(self.names), cut(self.votes))):
-            yield i, *(x.tobytes() for x in part)
-        yield -1, np.concatenate([(self.weights * self.seen).ravel(), self.seen, self.hits.ravel(), self.met.ravel()]).tobytes(), b"", b""
+        for i, (counts, names, votes) in enumerate(zip(cut(self.counts), cut(self.names), cut(self.votes))):
+            yield i, squeeze(counts), names.tobytes(), squeeze(votes)
+        sums = np.concatenate([(self.weights * self.seen).ravel(), self.seen, self.hits.ravel(), self.met.ravel()])
+        yield -1, sums.tobytes(), b"", squeeze(np.zeros(0, np.int32))
 
     def _learn(self, packed: list[np.ndarray], bit: np.ndarray, node: np.ndarray) -> None:
         x, gate, odds = _combine(packed, self.weights)
@@ -449,12 +466,12 @@ def learn(slices: DataFrame, code: ByteCode, slot_bits: int, tasks: int) -> Mixe
         number = total = None
         for batch in batches:
             for r in batch.to_pylist():
-                counts = np.frombuffer(r["counts"], np.float64 if r["part"] < 0 else np.int32)
-                names, votes = np.frombuffer(r["names"], np.uint32), np.frombuffer(r["votes"], np.int32)
+                counts = np.frombuffer(r["counts"], np.float64).copy() if r["part"] < 0 else expand(r["counts"])
+                names, votes = np.frombuffer(r["names"], np.uint32).copy(), expand(r["votes"])
                 if r["part"] != number:
                     if total:
                         yield freeze(number, *total)
-                    number, total = r["part"], (counts.astype(np.float64 if r["part"] < 0 else np.int64), names.copy(), votes.copy())
+                    number, total = r["part"], (counts, names, votes)
                 else:
                     total[0][:] += counts
                     vote(total[1], total[2], np.arange(len(names)), names, votes)
