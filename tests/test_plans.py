@@ -40,3 +40,15 @@ def test_catalogue_filter_is_pushed_to_the_scan(spark):
     text = plan_text(jobs.goods_with_cost(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(class), IsNotNull(type), EqualTo(class,14745601), EqualTo(type,14745601)" in text
     assert "ReadSchema: struct<id:bigint,code:string,class:int,type:int>" in text
+
+
+def test_copies_meet_before_they_are_counted(spark):
+    """Counting where rows are read would keep every different row of a file split in memory."""
+    offers = spark.read.parquet(f"{data_dir('sf0.001')}/offers.parquet")
+    twice = offers.unionByName(offers)
+    text = plan_text(jobs.reports.offer_duplicates(twice))
+    order = [line for line in text.split("\n\n")[0].splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert "Exchange" in order[-1] and "Aggregate" in order[0], order
+    distinct = offers.groupBy(*offers.columns).count()
+    found = jobs.reports.offer_duplicates(twice)
+    assert found.exceptAll(distinct.selectExpr(*offers.columns, "2 * count as copies")).isEmpty() and found.count() == distinct.count()
