@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.llm import context_mixing as cm
+from pricelens.plans.store import materialize
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +131,19 @@ def test_nothing_to_learn_from(spark):
     r = cm.score_texts(docs, F.lit(True)).first()
     assert (r.train_tokens, r.n_known, r.base_score) == (0, 0, 0) and math.isfinite(r.score)
     assert cm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_slices_are_stored_one_by_one(spark, monkeypatch):
+    """A reader holds a group of stored rows in memory, and each row is a whole slice of texts."""
+    stored = []
+
+    def keep(df, **options):
+        stored.append(materialize(df, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(cm, "materialize", keep)
+    monkeypatch.setattr(cm, "SLICE_BYTES", 100)
+    docs = spark.createDataFrame([(i, "some words " * 9) for i in range(20)], "doc_id long, text string").coalesce(1)
+    cm.score_texts(docs, F.lit(False))
+    files = [pq.ParquetFile(f.removeprefix("file:")) for f in stored[0].inputFiles()]
+    assert sum(f.num_row_groups for f in files) == stored[0].count() > 1
