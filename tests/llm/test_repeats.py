@@ -22,9 +22,10 @@ def expected(texts, length):
     return out
 
 
-@pytest.mark.parametrize("crowded", [3000, 1])
-def test_removed_bytes_equal_a_table_of_all_strings(spark, monkeypatch, crowded):
+@pytest.mark.parametrize("crowded, shard", [(3000, 2 << 20), (3000, 500), (1, 2 << 20)])
+def test_removed_bytes_equal_a_table_of_all_strings(spark, monkeypatch, crowded, shard):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard)
     monkeypatch.setattr(repeats, "PORTION", 500)
     rng = random.Random(6)
     fresh = lambda n: "".join(rng.choice("abcdeéß \n") for _ in range(n))

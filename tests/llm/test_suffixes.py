@@ -16,6 +16,7 @@ def test_suffix_arrays_and_common_prefixes():
         order = suffix_array(data)
         want = sorted(range(len(t)), key=lambda i: t[i:])
         assert order.tolist() == want, t
+        assert order.dtype == np.int32  # half the memory and much of the time of long numbers
         before, length = common_prefixes(data, order, 1000)
         for a, b in zip(want, want[1:]):
             n = 0
